@@ -49,4 +49,4 @@ MONTH_NAMES = (
 
 def month_name(day: Column | str) -> Column:
     """The full English month name of a date; a lookup is far cheaper than a date formatter."""
-    return F.element_at(F.lit(list(MONTH_NAMES)), F.month(day))
+    return F.get(F.lit(list(MONTH_NAMES)), F.month(day) - 1)

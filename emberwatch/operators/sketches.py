@@ -55,7 +55,8 @@ def heavy_hitters(df: DataFrame, item: Column, min_share: float) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Without a group, a task that has no rows would send on a blank sketch, which Spark rejects.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
