@@ -9,6 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -26,6 +27,10 @@ from emberwatch.sources.scratch import materialize
 # Enough for a split point between any two steps of a score from 0.0 to 10.0.
 SPLIT_CANDIDATES = 128
 
+MAX_ITERATIONS = 1000
+# Newton's method squares the error at each step, so what remains after one this small is noise.
+_LAST_STEP = 1e-6
+
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _COLUMNS = {
     "featuresCol": "_features",
@@ -75,9 +80,7 @@ class TrainingSet:
         return self
 
 
-def fit_logistic(
-    training: TrainingSet, c: float = 1.0, max_iterations: int = 1000, balanced: bool = True
-) -> PipelineModel:
+def fit_logistic(training: TrainingSet, c: float = 1.0, balanced: bool = True) -> PipelineModel:
     """Logistic regression on standardized features.
 
     It minimizes ``c`` times the weighted logistic loss plus half the squared coefficients; the
@@ -92,13 +95,47 @@ def fit_logistic(
     estimator = LogisticRegression(
         regParam=1 / (c * training.rows),
         standardization=False,
-        maxIter=max_iterations,
-        tol=1e-13,
+        maxIter=MAX_ITERATIONS,
         **_COLUMNS,
     )
     return _fit(training, weighted, [standardize, _assembler(list(scaled))], estimator)
 
 
+@dataclass(frozen=True)
+class LogisticSolution:
+    """The intercept followed by one coefficient per standardized feature."""
+
+    terms: list[float]
+    iterations: int
+    converged: bool
+
+
+def solve_logistic(training: TrainingSet, c: float = 1.0) -> LogisticSolution:
+    """The terms of the balanced ``fit_logistic`` at full precision, for reporting.
+
+    MLlib stops once the loss is flat, which settles the predictions but leaves the coefficients a
+    few digits short. Two or three Newton steps from there, one aggregation each, close the gap.
+    """
+    *preparation, fitted = fit_logistic(training, c).stages
+    cells = PipelineModel(preparation).transform(_weighted(training, training.cells))
+    x = ["1", *(f"`{name}`" for name in preparation[-1].getInputCols())]
+    slopes = [f"sum(_weight * (_p - _label) * {a})" for a in x]
+    curvatures = [f"sum(_weight * _p * (1 - _p) * {min(a, b)} * {max(a, b)})" for a in x for b in x]
+    penalty = np.diag([0.0] + [1 / c] * len(training.features))
+
+    terms = np.array([fitted.intercept, *fitted.coefficients])
+    iterations, converged = fitted.summary.totalIterations, False
+    while not converged and iterations < MAX_ITERATIONS:
+        margin = " + ".join(f"double('{term!r}') * {a}" for term, a in zip(terms.tolist(), x))
+        predicted = cells.withColumn("_p", 1 / (1 + F.exp(-F.expr(margin))))
+        sums = np.array(predicted.selectExpr(*slopes, *curvatures).first()).reshape(-1, len(x))
+        step = np.linalg.solve(sums[1:] + penalty, sums[0] + penalty @ terms)
+        terms -= step
+        iterations += 1
+        converged = bool(np.abs(step).max() < _LAST_STEP)
+    return LogisticSolution(terms.tolist(), iterations, converged)
+
+
 def fit_tree(training: TrainingSet, seed: int, max_depth: int = 6) -> PipelineModel:
     """A decision tree by Gini impurity, with balanced class weights."""
     estimator = DecisionTreeClassifier(

@@ -49,6 +49,16 @@ def running_sum(column: Column | str) -> Scan:
     )
 
 
+def running_max(column: Column | str) -> Scan:
+    """The highest value of a column over the group's rows up to and including this one."""
+    return Scan(
+        within=lambda rows: F.max(column).over(rows.rowsBetween(_FIRST, 0)),
+        summary=lambda order: F.max(column),
+        across=lambda peaks, slices: F.max(peaks).over(slices.rowsBetween(_FIRST, -1)),
+        combine=F.greatest,
+    )
+
+
 def whole_group(aggregate: Callable, column: Column | str) -> Scan:
     """``F.sum``, ``F.min`` or ``F.max`` of a column over the whole group."""
     return Scan(

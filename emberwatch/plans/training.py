@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberwatch.functions.numbers import count_of, ratio
-from emberwatch.operators.classifiers import fit_forest, fit_logistic, fit_tree, with_probability
+from emberwatch.operators.classifiers import fit_forest, fit_tree, solve_logistic, with_probability
 from emberwatch.operators.curves import scorecard
 from emberwatch.operators.features import ROWS, balanced_weights, weight_of
 from emberwatch.operators.frames import small_frame, stack_results, union_all
@@ -35,7 +35,6 @@ from emberwatch.sources.scratch import materialize
 
 MODEL_COMPARISON = "model_comparison"
 
-MAX_ITERATIONS = 1000
 FOLDS = 5
 TUNED_DEPTHS = (12, 8, 4)
 TUNED_SIZES = (200, 50)
@@ -94,14 +93,12 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     training = Cohort.of(stored_employees(read_raw(spark, data_dir))).training_set()
     terms = {}
     if training.has_both_classes:
-        model = fit_logistic(training, max_iterations=MAX_ITERATIONS).stages[-1]
-        iterations = model.summary.totalIterations
-        if iterations < MAX_ITERATIONS:
-            log.info("logistic regression converged after %d iterations", iterations)
+        solution = solve_logistic(training)
+        if solution.converged:
+            log.info("logistic regression converged after %d iterations", solution.iterations)
         else:
-            log.warning("logistic regression did not converge in %d iterations", iterations)
-        terms = {"Intercept": model.intercept}
-        terms.update(zip(FEATURE_LABELS, model.coefficients.toArray().tolist()))
+            log.warning("logistic regression did not converge in %d iterations", solution.iterations)
+        terms = dict(zip(("Intercept", *FEATURE_LABELS), solution.terms))
     return small_frame(
         spark,
         [(term, coefficient, math.exp(coefficient)) for term, coefficient in terms.items()],

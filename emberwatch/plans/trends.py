@@ -18,7 +18,7 @@ from emberwatch.operators.evaluation import confusion_counts, with_metrics
 from emberwatch.operators.joins import salted_join
 from emberwatch.operators.ordering import latest_per_key
 from emberwatch.operators.scoring import is_flagged
-from emberwatch.operators.slices import Slices, following, previous, running_sum
+from emberwatch.operators.slices import Slices, following, running_max, running_sum
 from emberwatch.operators.timelines import as_of_join, episodes, months_back, trailing_sums
 from emberwatch.plans.logged_scores import MODEL, SCORE
 from emberwatch.plans.rules import (
@@ -37,6 +37,7 @@ CHECKIN_ORDER = ("taken_at", "checkin_id")
 
 FATIGUE_PERIOD = timedelta(days=28)
 FORECAST_CUTOFF = datetime(2025, 4, 1, tzinfo=UTC)
+FORECAST_FEATURES = (BURN_RATE, "mean_so_far", "peak_so_far", "burn_rate_by_peak")
 
 
 def _deliveries(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
@@ -195,22 +196,24 @@ def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecast_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The check-ins below the threshold, with their history so far and what came next."""
+    """The complete check-ins below the threshold, with their history and what came next."""
     checkins, slices = _histories(spark, data_dir, *MEASURES)
     history = slices.scan(
         checkins,
         so_far=running_sum(F.lit(1)),
-        burn_so_far=running_sum(in_units(BURN_RATE, 2)),
-        burn_before=previous(BURN_RATE),
+        hundredths_so_far=running_sum(in_units(BURN_RATE, 2)),
+        peak_so_far=running_max(BURN_RATE),
         next_taken_at=following("taken_at"),
         next_high_risk=following(is_high_risk().cast("int")),
     )
-    return history.where(~is_high_risk()).select(
-        *checkins.columns,
-        F.coalesce("burn_before", BURN_RATE).alias("previous_burn_rate"),
-        (F.rint(ratio("burn_so_far", "so_far")) / 100).alias("usual_burn_rate"),
-        "next_taken_at",
-        "next_high_risk",
+    derived = {
+        "mean_so_far": F.rint(ratio("hundredths_so_far", "so_far")) / 100,
+        "burn_rate_by_peak": F.col(BURN_RATE) * F.col("peak_so_far"),
+    }
+    return (
+        history.where(~is_high_risk())
+        .withColumns(derived)
+        .select(EMPLOYEE, *CHECKIN_ORDER, *FORECAST_FEATURES, "next_taken_at", "next_high_risk")
     )
 
 
@@ -220,13 +223,13 @@ def forecast_next_checkin(
     """Predict which employees below the threshold will be at high risk at their next check-in.
 
     A logistic regression learns from the outcomes known before the cutoff and scores the
-    check-ins from then on. It sees a check-in's measures and the employee's previous and mean
-    burn rate. Its classes are not reweighted, so the probabilities can be read as real chances.
+    check-ins from then on. It sees the current burn rate and the employee's mean and peak so far:
+    whoever has been high before is likely to return there. The classes are not reweighted, so
+    the probabilities can be read as real chances.
     """
-    features = [*MEASURES, "previous_burn_rate", "usual_burn_rate"]
     candidates = materialize(_forecast_candidates(spark, data_dir))
     settled = candidates.where(F.col("next_taken_at") < cutoff)
-    training = TrainingSet.of(settled, features, "next_high_risk")
+    training = TrainingSet.of(settled, FORECAST_FEATURES, "next_high_risk")
     current = candidates.where(F.col("taken_at") >= cutoff)
     if training.has_both_classes:
         scored = with_probability(fit_logistic(training, balanced=False), current, "probability")

@@ -17,6 +17,8 @@ from emberwatch.session import shuffle_partitions
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, the parser takes NUL for this character and drops it from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
