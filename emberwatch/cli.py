@@ -10,6 +10,7 @@ from decimal import Decimal
 from emberwatch.jobs import JOBS
 from emberwatch.operators.classifiers import TrainingError
 from emberwatch.operators.validation import GateError
+from emberwatch.plans.cohort import MODELS
 from emberwatch.session import start_session
 from emberwatch.sources.inputs import SchemaError
 from emberwatch.sources.store import Workspace
@@ -33,6 +34,7 @@ def burn_rate(text: str) -> Decimal:
 _OPTIONS = {
     "threshold": {"type": burn_rate, "help": "burn rate from which an employee is at high risk"},
     "seed": {"type": int, "help": "seed of every random draw"},
+    "model": {"choices": list(MODELS), "help": "classifier behind the predictions"},
     "strict": {"action": "store_true", "help": "fail if the clean table does not pass a gate"},
     "catalog_name": {"help": "catalog view to point at the new table"},
     "cutoff": {"type": instant, "help": "train on outcomes before this time"},

@@ -54,7 +54,7 @@ def with_segments(df: DataFrame, columns: Sequence[str], k: int, seed: int) -> D
 
 
 def _best_clustering(points: DataFrame, k: int, seed: int) -> DataFrame:
-    """Run k-means to convergence from several starts; keep the tightest without an empty cluster."""
+    """Run k-means from several starts, and keep the tightest result with no empty cluster."""
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
 
     def start(number: int):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.functions.numbers import count_of, decimal_literal, known, ratio
-from emberwatch.operators.frames import aggregate_rows, rows_of, union_all
+from emberwatch.operators.frames import rows_of, small_frame, union_all
 from emberwatch.operators.joins import lookup
 from emberwatch.operators.slices import running_sum, scan_tally, whole_group
 from emberwatch.sources.scratch import materialize
@@ -90,35 +90,22 @@ def spread(df: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR)
     tally = value_tally(df, columns)
     value, rows = F.col("value"), F.col("rows")
     is_low, is_high = value < F.col("lower_bound"), value > F.col("upper_bound")
-    counts = {
-        "n": F.sum(rows),
-        "low_outliers": F.sum(F.when(is_low, rows)),
-        "high_outliers": F.sum(F.when(is_high, rows)),
-    }
     figures = {
         **{name: F.max(name) for name in (*QUARTILES, "iqr", "lower_bound", "upper_bound")},
-        "whisker_low": F.min(F.least(F.when(~is_low, value), "q1")),
-        "whisker_high": F.max(F.greatest(F.when(~is_high, value), "q3")),
+        "whisker_low": F.least(F.min(F.when(~is_low, value)), F.max("q1")),
+        "whisker_high": F.greatest(F.max(F.when(~is_high, value)), F.max("q3")),
     }
-    found = (
-        tally.join(F.broadcast(_fences(tally, factor)), "metric")
+    fenced = tally.join(F.broadcast(_fences(tally, factor)), "metric")
+    every_metric = small_frame(df.sparkSession, zip(columns), "metric string")
+    return (
+        union_all([fenced, every_metric])
         .groupBy("metric")
-        .agg(*(figure.alias(name) for name, figure in {**counts, **figures}.items()))
-    )
-
-    def of(metric: str, name: str) -> Column:
-        return F.when(F.col("metric") == metric, F.col(name))
-
-    return aggregate_rows(
-        found,
-        (
-            {
-                "metric": metric,
-                **{name: count_of(of(metric, name)) for name in counts},
-                **{name: F.max(of(metric, name)).cast("double") for name in figures},
-            }
-            for metric in columns
-        ),
+        .agg(
+            count_of(rows).alias("n"),
+            *(figure.cast("double").alias(name) for name, figure in figures.items()),
+            count_of(F.when(is_low, rows)).alias("low_outliers"),
+            count_of(F.when(is_high, rows)).alias("high_outliers"),
+        )
     )
 
 
@@ -147,7 +134,11 @@ def histogram(
     """
     tally = value_tally(df, [column])
     ends = scan_tally(
-        tally, ["metric"], "value", low=whole_group(F.min, "value"), high=whole_group(F.max, "value")
+        tally,
+        ["metric"],
+        "value",
+        low=whole_group(F.min, "value"),
+        high=whole_group(F.max, "value"),
     )
     low, high = F.col("low"), F.col("high")
     margin = F.when(low == high, decimal_literal(0.5)).otherwise(decimal_literal(0))
@@ -178,7 +169,7 @@ def histogram(
 
 
 def standings(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group and value: its size ``peers``, and ``peers_below`` and ``peers_above`` the value."""
+    """Per group and value: all ``peers``, and the ``peers_below`` and ``peers_above`` it."""
     tally = df.groupBy(*by, value).agg(F.count("*").alias("rows"))
     return cumulative(tally, by, value).select(
         *by,
@@ -197,7 +188,9 @@ def with_standing(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return lookup(df, materialize(standings(df, by, value)), [*by, value])
 
 
-def drift(df: DataFrame, baseline: DataFrame, columns: Sequence[str], by: Sequence[str]):
+def drift(
+    df: DataFrame, baseline: DataFrame, columns: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     """Per group and ``metric``: ``n``, ``mean``, ``baseline_mean`` and ``ks_distance``.
 
     The Kolmogorov-Smirnov distance is the widest gap between the two cumulative shares. It lies

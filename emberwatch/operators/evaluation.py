@@ -110,5 +110,10 @@ def bootstrap_intervals(
     low = F.when(varies, F.least(F.greatest(hits_at(-z), F.lit(0)), hits)).otherwise(hits)
     high = F.when(varies, F.greatest(F.least(hits_at(z), n), hits)).otherwise(hits)
     return rates.select(
-        *by, "metric", n, p.alias("estimate"), (low / n).alias("ci_low"), (high / n).alias("ci_high")
+        *by,
+        "metric",
+        n,
+        p.alias("estimate"),
+        (low / n).alias("ci_low"),
+        (high / n).alias("ci_high"),
     )

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,10 +14,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A few rows, such as a model's coefficients, as a frame that needs no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
 
 
-def rows_of(rows: Iterable[Mapping]):
+def rows_of(rows: Iterable[Mapping]) -> Column:
     """A generator expression with one output row per mapping of names to columns or constants."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in r.items())) for r in rows]
     return F.inline(F.array(*structs))
@@ -36,10 +37,3 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def stack_results(frames: Mapping[object, DataFrame], label: str) -> DataFrame:
     """The frames under one another, with each one's key in a leading ``label`` column."""
     return union_all(df.select(F.lit(key).alias(label), "*") for key, df in frames.items())
-
-
-def unpivot_as_text(
-    df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str
-) -> DataFrame:
-    """Unpivot columns of any types; nulls stay null and the other values become text."""
-    return df.select(*keep, rows_of({name: c, value: F.col(c).cast("string")} for c in columns))

@@ -52,8 +52,9 @@ def salted_join(
     tasks = shuffle_partitions(rows.sparkSession)
     key = F.xxhash64(*keys)
     hot = heavy_hitters(rows, key, max(MIN_HOT_SHARE, 0.5 / tasks)).select("item").collect()
+    # Spark estimates sizes from compressed files, and would broadcast millions of rows unhinted.
     if not hot:
-        return rows.join(table, list(keys), how)
+        return rows.join(table.hint("merge"), list(keys), how)
 
     salts = min(4 * tasks, MAX_SALTS)
     is_hot = key.isin([row.item for row in hot])
@@ -62,4 +63,4 @@ def salted_join(
     dealt = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return dealt.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)

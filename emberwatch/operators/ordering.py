@@ -25,7 +25,8 @@ def top_k(df: DataFrame, by: str, ties: Sequence[str], k: int) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that comes last by ``order``. Each task sends on one row per key."""
     others = [column for column in df.columns if column not in (*keys, *order)]
-    latest = df.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
+    # This aggregation sorts by its keys. Ids share long prefixes, so a leading hash sorts faster.
+    latest = df.groupBy(F.hash(*keys), *keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(df.columns)
 
 

@@ -131,7 +131,7 @@ def deal(
     for each thousandfold growth beyond fifty million rows.
     """
     ticket = F.xxhash64(F.lit(seed), key)
-    tickets = df.select(F.col(label).alias("label"), ticket.alias("ticket"), F.col(key).alias("key"))
+    tickets = df.select(label, ticket, key).toDF("label", "ticket", "key")
 
     part = F.lit(0)
     for c, first_ticket, first_key in _first_rows(tickets, quotas):

@@ -130,18 +130,22 @@ class Slices:
 
     def label(self, df: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column, which never decreases along a group's order."""
+        labelled = df.withColumn(SLICE, F.lit(0))
         if not self.cuts:
-            return df.withColumn(SLICE, F.lit(0))
-        parts = [_group_hash(self.group), *(_sortable(df, name) for name in self.order)]
-        key = F.struct(*(part.alias(f"col{i}") for i, part in enumerate(parts, 1)))
-        cuts = F.expr(f"array({', '.join(map(_struct_literal, self.cuts))})")
-        halvings = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-        cuts_passed = F.aggregate(
-            F.lit(halvings),
-            F.lit(0),
-            lambda at, step: F.when(F.get(cuts, at + step - 1) <= key, at + step).otherwise(at),
-        )
-        return df.withColumn(SLICE, F.coalesce(F.when(self.is_cut, cuts_passed), F.lit(0)))
+            return labelled
+        types = [_sql_type(value) for value in self.cuts[0]]
+        key_type = f"struct<{', '.join(f'part{i}: {name}' for i, name in enumerate(types))}>"
+        key = F.struct(_group_hash(self.group), *(_sortable(df, name) for name in self.order))
+        labelled = labelled.withColumn("_cut_key", F.when(self.is_cut, key.cast(key_type)))
+        cuts = F.expr(f"array({', '.join(map(_struct_literal, self.cuts))})::array<{key_type}>")
+        # A binary search for the number of cuts passed. Spelling out its steps keeps it in
+        # generated code, where a higher-order function would be interpreted.
+        passed = F.col(SLICE)
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = passed + 2**power
+            is_beyond = F.col("_cut_key") >= F.get(cuts, further - 1)
+            labelled = labelled.withColumn(SLICE, F.when(is_beyond, further).otherwise(passed))
+        return labelled.drop("_cut_key")
 
     def scan(self, df: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. The rows of the cut groups are read a second time."""
@@ -193,6 +197,10 @@ def _sortable(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("long" if isinstance(data_type, IntegralType) else "double")
 
 
+def _sql_type(value: int | float) -> str:
+    return "bigint" if isinstance(value, int) else "double"
+
+
 def _struct_literal(cut: tuple) -> str:
-    values = (f"{'bigint' if isinstance(value, int) else 'double'}('{value!r}')" for value in cut)
+    values = (f"{_sql_type(value)}('{value!r}')" for value in cut)
     return f"struct({', '.join(values)})"

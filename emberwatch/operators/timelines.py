@@ -1,7 +1,7 @@
 """Operators on each key's history of events, safe when one key holds a large share of them.
 
-Each takes ``Slices`` whose group is the key and whose order is a timestamp followed by columns
-that make an event unique.
+Where one takes ``Slices``, their group is the key and their order is a timestamp followed by
+columns that make an event unique.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from emberwatch.functions.dates import micros
 from emberwatch.operators.frames import rows_of, union_all
+from emberwatch.operators.joins import salted_join
 from emberwatch.operators.slices import Slices, following, previous, running_sum
 from emberwatch.sources.scratch import materialize
 
+MAX_KINDS_SIDE_BY_SIDE = 8
+
 
 def trailing_sums(
     events: DataFrame, slices: Slices, period: timedelta, **sums: Column
@@ -94,36 +97,45 @@ def episodes(events: DataFrame, slices: Slices, condition: Column, **figures: Co
 def as_of_join(
     events: DataFrame,
     states: DataFrame,
-    keys: Sequence[str],
+    key: str,
     event_order: tuple[str, str],
     state_order: tuple[str, str],
+    per: str | None = None,
 ) -> DataFrame:
-    """Give each event the columns of its key's latest state at or before the event's time.
+    """Pair each event with its key's latest state at or before the event's time.
 
-    Both orders name a timestamp and a whole number that breaks ties. Events without such a state
-    are left out. The two sides are merged into one timeline, so no event is ever paired with
-    more than one state.
+    With ``per``, a non-null column of ``states``, an event is paired with the latest state of
+    each kind. Both orders name a timestamp and a whole number that breaks ties. Events without a
+    state are left out. The two sides are merged into one timeline, so an event never meets a
+    state that has been superseded.
     """
+    state = F.col("_state")
+    group, lanes = [key], [state]
+    if per:
+        kinds = states.select(per).distinct().limit(MAX_KINDS_SIDE_BY_SIDE + 1).collect()
+        if len(kinds) > MAX_KINDS_SIDE_BY_SIDE:
+            # Too many kinds to follow at once: each gets its own copy of the key's timeline.
+            group = [key, per]
+            events = salted_join(events, states.select(*group).distinct(), [key])
+        elif kinds:
+            lanes = [F.when(state[per] == kind, state) for (kind,) in kinds]
 
     def on_timeline(df: DataFrame, order: tuple[str, str], step: int, payload: str) -> DataFrame:
-        values = F.struct(*(name for name in df.columns if name not in keys))
+        values = F.struct(*(name for name in df.columns if name not in group))
         at, tie = F.col(order[0]).alias("_at"), F.col(order[1]).alias("_tie")
-        keyed = df.dropna(subset=list(keys))
-        return keyed.select(*keys, at, F.lit(step).alias("_step"), tie, values.alias(payload))
-
-    timeline = materialize(
-        union_all(
-            [
-                on_timeline(states, state_order, 0, "_state"),
-                on_timeline(events, event_order, 1, "_event"),
-            ]
-        )
-    )
-    slices = Slices.plan(timeline, keys, ["_at", "_step", "_tie"])
+        keyed = df.where(F.isnotnull(key))
+        return keyed.select(*group, at, F.lit(step).alias("_step"), tie, values.alias(payload))
+
+    state_rows = on_timeline(states, state_order, 0, "_state")
+    timeline = materialize(union_all([state_rows, on_timeline(events, event_order, 1, "_event")]))
+    latest = {f"_latest_{i}": previous(lane) for i, lane in enumerate(lanes)}
     return (
-        slices.scan(timeline, _latest=previous("_state"))
-        .where(F.isnotnull("_event") & F.isnotnull("_latest"))
-        .select(*keys, "_event.*", "_latest.*")
+        Slices.plan(timeline, group, ["_at", "_step", "_tie"])
+        .scan(timeline, **latest)
+        .where(F.isnotnull("_event"))
+        .select(*group, "_event", F.explode(F.array(*latest)).alias("_latest"))
+        .where(F.isnotnull("_latest"))
+        .select(*group, "_event.*", "_latest.*")
     )
 
 

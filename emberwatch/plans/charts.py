@@ -46,7 +46,13 @@ TREND_POINTS = 100
 NUMERIC_COLUMNS = (DESIGNATION, *MEASURES)
 
 # The charts of mean burn rate per group, by chart number.
-MEAN_CHARTS = {2: "gender", 3: "company_type", 4: "wfh_setup_available", 5: DESIGNATION, 7: WORKLOAD}
+MEAN_CHARTS = {
+    2: "gender",
+    3: "company_type",
+    4: "wfh_setup_available",
+    5: DESIGNATION,
+    7: WORKLOAD,
+}
 
 
 def _histogram(rows: DataFrame, threshold: Decimal) -> DataFrame:
@@ -145,12 +151,13 @@ def _key_figures(charts: dict[str, DataFrame]) -> DataFrame:
     has_rows = F.col("n") > 0
     line = charts["6_trend_line"].where(has_rows & (F.col("point_no") == 0))
     line_terms = line.unpivot([], ["slope", "intercept"], "term", "value")
+    correlations = charts["8_correlations"].where(has_rows)
     boxes = charts["9_boxes"].where(has_rows)
     quartiles = boxes.unpivot("metric", list(distributions.QUARTILES), "quartile", "value")
     by_chart = {
         1: figures(charts["1_histogram"], "bin_no", "employee_count"),
         6: figures(line_terms, "term", "value"),
-        8: figures(charts["8_correlations"].where(has_rows), F.concat_ws(":", "col_a", "col_b"), "r"),
+        8: figures(correlations, F.concat_ws(":", "col_a", "col_b"), "r"),
         9: figures(quartiles, F.concat_ws(":", "metric", "quartile"), "value"),
     }
     for number, column in MEAN_CHARTS.items():

@@ -20,7 +20,16 @@ from emberwatch.operators.features import (
 )
 from emberwatch.operators.frames import small_frame
 from emberwatch.operators.scoring import Scorer
-from emberwatch.plans.rules import RISK_THRESHOLD, SEED, TEST_SHARE, eligible_rows, read_raw
+from emberwatch.plans.rules import (
+    FOREST,
+    LOGISTIC,
+    RISK_THRESHOLD,
+    SEED,
+    TEST_SHARE,
+    TREE,
+    eligible_rows,
+    read_raw,
+)
 from emberwatch.schema import (
     BURN_RATE,
     CATEGORIES,
@@ -38,7 +47,7 @@ TARGET = "target"
 # What the models see. The id has no signal and the burn rate defines the class, so neither is here.
 MODEL_INPUTS = (*map(code_name, CATEGORIES), *NUMERIC_FEATURES)
 
-# The names of the features and of the models in reports.
+# The names of the features in reports.
 FEATURE_LABELS = (
     "Gender",
     "CompanyType",
@@ -47,7 +56,6 @@ FEATURE_LABELS = (
     "ResourceAllocation",
     "MentalFatigueScore",
 )
-LOGISTIC, TREE, FOREST = "Logistic Regression", "Decision Tree", "Random Forest"
 
 MODELS: dict[str, Callable[[TrainingSet, int], PipelineModel]] = {
     LOGISTIC: lambda training, seed: fit_logistic(training),
@@ -58,7 +66,8 @@ MODELS: dict[str, Callable[[TrainingSet, int], PipelineModel]] = {
 
 def with_target(eligible: DataFrame, threshold: Decimal = RISK_THRESHOLD) -> DataFrame:
     """The id, features, burn rate and ``risk``, and the ``target``: 1 for high risk, else 0."""
-    labelled = with_risk_label(eligible.select(EMPLOYEE, *FEATURES, BURN_RATE), BURN_RATE, threshold)
+    employees = eligible.select(EMPLOYEE, *FEATURES, BURN_RATE)
+    labelled = with_risk_label(employees, BURN_RATE, threshold)
     return with_binary_target(labelled, "risk", HIGH_RISK, TARGET)
 
 

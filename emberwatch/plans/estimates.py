@@ -1,4 +1,4 @@
-"""Cheap routine monitors, built on sketches with a known error instead of sorts and exact counts."""
+"""Cheap routine monitors, built on sketches with a known error instead of on sorts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

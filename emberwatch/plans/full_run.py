@@ -1,6 +1,8 @@
 """The whole analysis, from the raw table to the watchlist, as stages that survive a stop."""
 
+from collections.abc import Callable, Mapping
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +11,10 @@ from emberwatch.functions.numbers import count_of, rounded_ratio
 from emberwatch.operators.frames import union_all
 from emberwatch.operators.interpretation import feature_importances
 from emberwatch.plans.charts import CHART_FIGURES, write_charts
-from emberwatch.plans.cohort import FEATURE_LABELS, FOREST, Cohort, with_target
+from emberwatch.plans.cohort import FEATURE_LABELS, Cohort, with_target
 from emberwatch.plans.predictions import (
     PREDICTIONS_EXPORT,
-    SAVED_FOREST,
+    SAVED_MODEL,
     WATCHLIST_EXPORT,
     read_predictions,
     score_held_out,
@@ -31,7 +33,7 @@ from emberwatch.plans.preparation import (
 )
 from emberwatch.plans.quality import QUALITY_REPORT, write_quality_report
 from emberwatch.plans.questions import BUSINESS_ANSWERS, write_business_answers
-from emberwatch.plans.rules import RISK_THRESHOLD, SEED
+from emberwatch.plans.rules import FOREST, RISK_THRESHOLD, SEED
 from emberwatch.plans.run import Run, log
 from emberwatch.plans.training import MODEL_COMPARISON, compare, fit_all
 from emberwatch.schema import ACTUAL
@@ -47,13 +49,14 @@ def run_raw_to_watchlist(
     output_dir: str | None = None,
     threshold: Decimal = RISK_THRESHOLD,
     seed: int = SEED,
+    model: str = FOREST,
 ) -> DataFrame:
     """Run everything from the raw table to the watchlist, and return the run's key counts.
 
-    Started again on the same folder, it skips the stages that finished with the same input,
-    threshold and seed, and ends with the same results as an unbroken run.
+    Started again on the same folder, it skips the stages that finished with the same input
+    files and settings, and ends with the same results as an unbroken run.
     """
-    run = Run.start(spark, data_dir, output_dir, threshold, seed)
+    run = Run.start(spark, data_dir, output_dir, threshold, seed, model)
     out = run.out
     _finish(run, {QUALITY_REPORT: write_quality_report, CLEAN_TABLE: write_clean_table})
     _finish(
@@ -83,27 +86,27 @@ def run_raw_to_watchlist(
     return _key_counts(run)
 
 
-def _finish(run: Run, stages: dict) -> None:
+def _finish(run: Run, stages: Mapping[str, Callable[[Run], object]]) -> None:
     """Run independent stages side by side. Each is named after the result that it commits last."""
     pending = [name for name in stages if not run.out.is_current(name)]
     for name in stages:
         log.info("stage %s: %s", name, "running" if name in pending else "already finished")
-    side_by_side(run.spark, (lambda name=name: stages[name](run) for name in pending))
+    side_by_side(run.spark, (partial(stages[name], run) for name in pending))
 
 
 def _write_models(run: Run, employees: DataFrame) -> None:
     """Train and compare the models, and store the one set of scores behind both exports."""
     cohort = Cohort.held_out(with_target(employees, run.threshold), run.seed)
     models = fit_all(cohort, run.seed)
-    forest = cohort.scorer(models[FOREST])
-    importances = feature_importances(run.spark, forest.model, FEATURE_LABELS)
+    scorer = cohort.scorer(models[run.model])
+    importances = feature_importances(run.spark, models[FOREST], FEATURE_LABELS)
     scored, *_ = side_by_side(
         run.spark,
         [
-            lambda: score_held_out(cohort, forest),
+            lambda: score_held_out(cohort, scorer),
             lambda: run.report(MODEL_COMPARISON, compare(cohort, models)),
             lambda: run.report("forest_importances", importances),
-            lambda: run.out.commit(SAVED_FOREST, forest.save),
+            lambda: run.out.commit(SAVED_MODEL, scorer.save),
         ],
     )
     run.out.replace(HELD_OUT_SCORES, scored)

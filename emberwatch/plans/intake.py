@@ -74,9 +74,8 @@ def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, "source_lines")
     header_ok = F.replace("header", F.lit('"')) == ",".join(WORKFORCE_RAW.names)
-    files = materialize(
-        deliveries.file_headers(lines).select("file_name", "header_no", header_ok.alias("header_ok"))
-    )
+    headers = deliveries.file_headers(lines)
+    files = materialize(headers.select("file_name", "header_no", header_ok.alias("header_ok")))
     first_field = F.replace(F.substring_index("line_text", ",", 1), F.lit('"'))
     ids = deliveries.records(lines, files).select(
         "file_name", F.nullif(first_field, F.lit("")).alias(EMPLOYEE)
@@ -103,4 +102,5 @@ def merge_workforce_changes(
     name = "merged_workforce"
     table = run.out.read(name) if run.out.is_current(name) else run.raw
     changes = read_table(spark, data_dir, "workforce_changes")
-    return run.out.replace(name, merge_changes(table, changes, EMPLOYEE, CHANGE_ORDER, "is_deleted"))
+    merged = merge_changes(table, changes, EMPLOYEE, CHANGE_ORDER, deleted="is_deleted")
+    return run.out.replace(name, merged)

@@ -40,6 +40,10 @@ RISK_THRESHOLD = Decimal("0.70")
 TEST_SHARE = 0.25
 SEED = 42
 
+# The three classifiers as reports name them. The forest is the operational one unless a job is
+# told otherwise.
+LOGISTIC, TREE, FOREST = "Logistic Regression", "Decision Tree", "Random Forest"
+
 # What a sound record looks like: the id format, the closed range of each number and the standard
 # spellings of each attribute.
 ID_PATTERN = "EMP[0-9]+"

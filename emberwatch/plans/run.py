@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwatch.plans.rules import RISK_THRESHOLD, SEED, read_raw
+from emberwatch.plans.rules import FOREST, RISK_THRESHOLD, SEED, read_raw
 from emberwatch.sources.inputs import fingerprint
 from emberwatch.sources.store import Workspace
 
@@ -29,6 +29,7 @@ class Run:
     out: Workspace
     threshold: Decimal
     seed: int
+    model: str
 
     @classmethod
     def start(
@@ -38,13 +39,15 @@ class Run:
         output_dir: str | None = None,
         threshold: float | Decimal = RISK_THRESHOLD,
         seed: int = SEED,
+        model: str = FOREST,
     ) -> "Run":
         raw = read_raw(spark, data_dir)
         threshold = Decimal(str(threshold))
         # A new folder holds nothing to build on, so its input need not be told from another.
         files = fingerprint(spark, data_dir, "workforce_raw") if output_dir else None
-        tag = hashlib.sha256(f"{files}:{threshold.normalize()}:{seed}".encode()).hexdigest()[:16]
-        return cls(spark, raw, Workspace(spark, output_dir, tag), threshold, seed)
+        settings = f"{files}:{threshold.normalize()}:{seed}:{model}"
+        tag = hashlib.sha256(settings.encode()).hexdigest()[:16]
+        return cls(spark, raw, Workspace(spark, output_dir, tag), threshold, seed, model)
 
     def report(self, name: str, summary: DataFrame) -> DataFrame:
         """Store a summary of a few rows and write it to the log."""

@@ -1,5 +1,7 @@
 SELECT dimension, level,
-       count(*) AS raw_rows, count(burn_rate) AS target_rows, count(*) FILTER (is_clean) AS clean_rows,
+       count(*) AS raw_rows,
+       count(burn_rate) AS target_rows,
+       count(*) FILTER (is_clean) AS clean_rows,
        (raw_rows - clean_rows) / raw_rows AS loss_share,
        avg(burn_rate) AS target_avg_burn_rate,
        avg(burn_rate) FILTER (is_clean) AS clean_avg_burn_rate

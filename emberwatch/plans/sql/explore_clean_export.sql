@@ -9,7 +9,7 @@ WITH cents AS (
 ), line AS (
     SELECT count(DISTINCT mental_fatigue_score) > 1 AS is_defined,
            CASE WHEN is_defined THEN regr_slope(burn_rate, mental_fatigue_score) END AS slope,
-           CASE WHEN is_defined THEN regr_intercept(burn_rate, mental_fatigue_score) END AS intercept
+           avg(burn_rate) - slope * avg(mental_fatigue_score) AS intercept
     FROM eligible
     HAVING count(*) > 0
 ), numbers AS (
@@ -23,7 +23,8 @@ WITH cents AS (
     FROM numbers
 ), boxes AS (
     SELECT metric, quantile_cont(cell::DOUBLE, [0.25, 0.5, 0.75]) AS quartiles
-    FROM eligible UNPIVOT (cell FOR metric IN (resource_allocation, mental_fatigue_score, burn_rate))
+    FROM eligible
+    UNPIVOT (cell FOR metric IN (resource_allocation, mental_fatigue_score, burn_rate))
     GROUP BY ALL
 )
 SELECT 1 AS chart, bin_no::VARCHAR AS label,

@@ -1,7 +1,7 @@
 WITH fit AS (
     SELECT count(DISTINCT mental_fatigue_score) > 1 AS is_defined,
            CASE WHEN is_defined THEN regr_slope(burn_rate, mental_fatigue_score) END AS slope,
-           CASE WHEN is_defined THEN regr_intercept(burn_rate, mental_fatigue_score) END AS intercept,
+           avg(burn_rate) - slope * avg(mental_fatigue_score) AS intercept,
            CASE WHEN is_defined AND count(DISTINCT burn_rate) > 1
                 THEN corr(burn_rate, mental_fatigue_score) END AS r
     FROM clean

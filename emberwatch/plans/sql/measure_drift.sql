@@ -5,7 +5,8 @@ WITH baseline AS (
 ), monthly AS (
     SELECT date_trunc('month', make_timestamp(epoch_us(taken_at)))::DATE AS month_start,
            metric, cell, count(DISTINCT checkin_id) AS cells
-    FROM checkins UNPIVOT (cell FOR metric IN (resource_allocation, mental_fatigue_score, burn_rate))
+    FROM checkins
+    UNPIVOT (cell FOR metric IN (resource_allocation, mental_fatigue_score, burn_rate))
     WHERE taken_at IS NOT NULL
     GROUP BY ALL
 ), merged AS (
@@ -15,7 +16,8 @@ WITH baseline AS (
     FROM (SELECT DISTINCT month_start, metric FROM monthly) JOIN baseline USING (metric)
 ), gaps AS (
     SELECT *, abs(sum(fresh) OVER (compared ORDER BY cell) / sum(fresh) OVER compared
-                  - sum(known) OVER (compared ORDER BY cell) / nullif(sum(known) OVER compared, 0)) AS gap
+                  - sum(known) OVER (compared ORDER BY cell) / nullif(sum(known) OVER compared, 0))
+              AS gap
     FROM merged
     WINDOW compared AS (PARTITION BY month_start, metric)
 )

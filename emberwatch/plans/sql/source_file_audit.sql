@@ -4,7 +4,7 @@ WITH lines AS (
     FROM source_lines
 ), ids AS (
     SELECT *, NOT is_header AND line <> '' AS is_record,
-           CASE WHEN NOT is_header THEN nullif(replace(split_part(line, ',', 1), '"', ''), '') END AS id
+           if(is_header, NULL, nullif(replace(split_part(line, ',', 1), '"', ''), '')) AS id
     FROM lines
 )
 SELECT file_name,

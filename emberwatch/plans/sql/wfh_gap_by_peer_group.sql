@@ -10,5 +10,6 @@ WITH peers AS (
     GROUP BY 1, 2
     HAVING yes_count > 0 AND no_count > 0
 )
-SELECT *, sum(gap * (yes_count + no_count)) OVER () / sum(yes_count + no_count) OVER () AS adjusted_gap
+SELECT *,
+       sum(gap * (yes_count + no_count)) OVER () / sum(yes_count + no_count) OVER () AS adjusted_gap
 FROM peers

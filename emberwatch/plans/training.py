@@ -97,7 +97,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
         if solution.converged:
             log.info("logistic regression converged after %d iterations", solution.iterations)
         else:
-            log.warning("logistic regression did not converge in %d iterations", solution.iterations)
+            log.warning("logistic regression unconverged after %d iterations", solution.iterations)
         terms = dict(zip(("Intercept", *FEATURE_LABELS), solution.terms))
     return small_frame(
         spark,

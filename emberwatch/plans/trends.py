@@ -15,7 +15,6 @@ from emberwatch.operators.classifiers import TrainingSet, fit_logistic, with_pro
 from emberwatch.operators.cleaning import complete_cases, with_risk_label
 from emberwatch.operators.distributions import drift
 from emberwatch.operators.evaluation import confusion_counts, with_metrics
-from emberwatch.operators.joins import salted_join
 from emberwatch.operators.ordering import latest_per_key
 from emberwatch.operators.scoring import is_flagged
 from emberwatch.operators.slices import Slices, following, running_max, running_sum
@@ -169,14 +168,8 @@ def early_warning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = _deliveries(spark, data_dir, BURN_RATE).select(
         EMPLOYEE, *CHECKIN_ORDER, is_high_risk().cast("int").alias(ACTUAL)
     )
-    coverage = scores.groupBy(EMPLOYEE, MODEL).agg(F.min("scored_at").alias("scored_since"))
-    judged = (
-        salted_join(outcomes, coverage, [EMPLOYEE])
-        .where(F.col("taken_at") >= F.col("scored_since"))
-        .drop("scored_since")
-        .distinct()
-    )
-    pairs = as_of_join(judged, scores, [EMPLOYEE, MODEL], CHECKIN_ORDER, ("scored_at", "score_id"))
+    score_order = ("scored_at", "score_id")
+    pairs = as_of_join(outcomes.distinct(), scores, EMPLOYEE, CHECKIN_ORDER, score_order, per=MODEL)
     age = whole_periods(F.unix_micros("taken_at") - F.unix_micros("scored_at"), timedelta(weeks=1))
     aged = pairs.withColumn("age_weeks", age.cast("int"))
     return with_metrics(confusion_counts(aged, ACTUAL, PREDICTED, [MODEL, "age_weeks"])).select(

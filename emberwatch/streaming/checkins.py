@@ -8,7 +8,7 @@ uses a watermark: that would drop rows by the order in which files happen to be
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,7 @@ from emberwatch.operators.cleaning import complete_cases
 from emberwatch.operators.frames import union_all
 from emberwatch.operators.joins import lookup
 from emberwatch.plans.cohort import Cohort, stored_employees
-from emberwatch.plans.predictions import load_forest, with_prediction
+from emberwatch.plans.predictions import load_model, with_prediction
 from emberwatch.plans.rules import (
     ID_PATTERN,
     SEED,
@@ -46,8 +46,8 @@ from emberwatch.schema import (
 from emberwatch.sources.inputs import read_stream
 from emberwatch.sources.scratch import materialize
 from emberwatch.sources.store import Workspace
-from emberwatch.streaming.runner import catch_up, first_arrivals, for_each_batch
-from emberwatch.streaming.sinks import AppendTable, ReportTable, UpsertTable
+from emberwatch.streaming.runner import catch_up, for_each_batch
+from emberwatch.streaming.sinks import AppendTable, ReportTable, SeenIds, UpsertTable
 
 LATE_AFTER = timedelta(hours=168)
 RECENT_CHECKINS = 3
@@ -78,32 +78,39 @@ def stream_quality_monitor(
         "out_of_range": ~F.col(BURN_RATE).between(*VALID_RANGES[BURN_RATE]),
         "undated": F.isnull("taken_at"),
     }
-    checked = arriving.select(day, "checkin_id", *(f.alias(n) for n, f in findings.items()))
-    # A receipt is new in every batch, so its copies are that batch's deliveries for the day.
-    receipts = arriving.select(day, F.current_timestamp().alias("receipt"))
-    increments = first_arrivals(union_all([checked, receipts])).select(
-        "received_on",
-        F.when(F.isnotnull("receipt"), F.col("copies")).alias("deliveries"),
-        F.isnull("receipt").cast("long").alias("checkin_count"),
-        *(F.col(finding).cast("long") for finding in findings),
+    checked = arriving.select(
+        "checkin_id", day, *(found.cast("int").alias(name) for name, found in findings.items())
     )
-    report = ReportTable(out, name, increments.schema)
+    counts = ["deliveries", "checkin_count", *findings]
+    layout = ", ".join(["received_on date", *(f"{count} bigint" for count in counts)])
+    report = ReportTable(out, name, StructType.fromDDL(layout))
+    seen = SeenIds(out, f"{name}_seen_ids", "checkin_id")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        report.replace(_add_up([batch, report.read()], "received_on", batch.columns[1:]), batch_id)
-
-    catch_up(for_each_batch(increments, publish, "update"), out, name)
+        with seen.first_arrivals(batch, batch_id) as new:
+            parts = [
+                batch.select("received_on", F.lit(1).alias("deliveries")),
+                new.withColumn("checkin_count", F.lit(1)),
+                report.read(),
+            ]
+            report.replace(_add_up(parts, "received_on", counts), batch_id)
+
+    catch_up(for_each_batch(checked, publish), out, name)
     return report.read()
 
 
+def _is_late() -> Column:
+    return F.unix_micros("received_at") - F.unix_micros("taken_at") > micros(LATE_AFTER)
+
+
 def _weekly_figures(checkins: DataFrame, *earlier: DataFrame) -> DataFrame:
     """The weekly table for new, distinct check-ins on top of an earlier such table."""
-    on_time = ~F.col("is_late")
+    on_time = ~_is_late()
     counts = {
         "checkin_count": on_time.cast("long"),
         "high_risk_count": (on_time & is_high_risk()).cast("long"),
         "burn_rate_hundredths": F.when(on_time, in_units(BURN_RATE, 2)),
-        "late_count": F.col("is_late").cast("long"),
+        "late_count": _is_late().cast("long"),
     }
     increments = checkins.withColumns({"week_start": utc_week("taken_at"), **counts})
     return _add_up([increments, *earlier], "week_start", list(counts)).withColumn(
@@ -126,17 +133,16 @@ def stream_weekly_kpis(
     deliveries = attributable_checkins(arriving, BURN_RATE).select(
         "checkin_id", EMPLOYEE, "taken_at", "received_at", BURN_RATE
     )
-    delay = F.unix_micros("received_at") - F.unix_micros("taken_at")
-    checkins = first_arrivals(deliveries).withColumn("is_late", delay > micros(LATE_AFTER))
     late = AppendTable(out, "late_checkins", deliveries.schema)
-    weekly = ReportTable(out, name, _weekly_figures(checkins).schema)
+    weekly = ReportTable(out, name, _weekly_figures(deliveries).schema)
+    seen = SeenIds(out, f"{name}_seen_ids", "checkin_id")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(batch)
-        late.append(new.where("is_late"), batch_id)
-        weekly.replace(_weekly_figures(new, weekly.read()), batch_id)
+        with seen.first_arrivals(batch, batch_id) as new:
+            late.append(new.where(_is_late()), batch_id)
+            weekly.replace(_weekly_figures(new, weekly.read()), batch_id)
 
-    catch_up(for_each_batch(checkins, publish, "update"), out, name)
+    catch_up(for_each_batch(deliveries, publish), out, name)
     return weekly.read().select(
         "week_start", "checkin_count", "high_risk_count", "avg_burn_rate", "late_count"
     )
@@ -156,6 +162,7 @@ def _statuses(recent: DataFrame) -> DataFrame:
     tenths = F.aggregate(
         "recent", F.lit(0).cast("long"), lambda total, one: total + in_units(one[FATIGUE], 1)
     )
+    is_high = tenths >= 10 * ELEVATED_FATIGUE * count
     return (
         recent.groupBy(EMPLOYEE)
         .agg(F.slice(newest_first, 1, RECENT_CHECKINS).alias("recent"))
@@ -165,7 +172,7 @@ def _statuses(recent: DataFrame) -> DataFrame:
                 "last_taken_at": F.col("recent")[0]["taken_at"],
                 "last_fatigue": F.col("recent")[0][FATIGUE],
                 "recent_avg_fatigue": ratio(tenths, 10 * count),
-                "is_elevated": (count == RECENT_CHECKINS) & (tenths >= 10 * ELEVATED_FATIGUE * count),
+                "is_elevated": (count == RECENT_CHECKINS) & is_high,
             }
         )
     )
@@ -213,17 +220,18 @@ def stream_risk_scores(
         cohort = Cohort.of(stored_employees(read_raw(spark, data_dir)))
         out.replace(roster, cohort.employees.select(EMPLOYEE, *ATTRIBUTES))
         out.commit(saved_forest, cohort.scorer(fit_forest(cohort.training_set(), seed)).save)
-    forest, employees = load_forest(out, saved_forest), out.read(roster)
+    forest, employees = load_model(out, saved_forest), out.read(roster)
 
     answers = ["checkin_id", EMPLOYEE, WORKLOAD, FATIGUE]
     arriving = read_stream(spark, data_dir, "checkins", files_per_batch).select(answers)
     layout = [CHECKINS["checkin_id"], *(PREDICTIONS[c] for c in (EMPLOYEE, PREDICTED, PROBABILITY))]
     scores = AppendTable(out, name, StructType(layout))
+    seen = SeenIds(out, f"{name}_seen_ids", "checkin_id")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        rows = lookup(materialize(batch.select(answers)), employees, [EMPLOYEE])
-        scores.append(with_prediction(forest, materialize(rows)), batch_id)
+        with seen.first_arrivals(batch, batch_id) as new:
+            rows = materialize(lookup(new, employees, [EMPLOYEE]))
+            scores.append(with_prediction(forest, rows), batch_id)
 
-    checkins = first_arrivals(complete_cases(arriving, answers))
-    catch_up(for_each_batch(checkins, score, "update"), out, name)
+    catch_up(for_each_batch(complete_cases(arriving, answers), score), out, name)
     return scores.read()

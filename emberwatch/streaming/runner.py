@@ -1,35 +1,22 @@
-"""Running a stream over the files that have arrived, and recognizing redelivered rows."""
+"""Running a stream over the files that have arrived."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberwatch.sources.scratch import scratch_scope
 from emberwatch.sources.store import Workspace
 
-# State lives on disk rather than on the heap, and a batch checkpoints only what it changed.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def catch_up(writer: DataStreamWriter, out: Workspace, name: str) -> None:
     """Process every file that arrived since the stream's last checkpoint, then stop."""
     checkpoint = out.folder / "checkpoints" / name
-    with _state_defaults(out.spark):
-        query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
-        running = query.start()
+    query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
     try:
-        running.awaitTermination()
+        query.awaitTermination()
     finally:
-        running.stop()
+        query.stop()
 
 
 def for_each_batch(
@@ -42,36 +29,3 @@ def for_each_batch(
             handle(batch, batch_id)
 
     return stream.writeStream.outputMode(mode).foreachBatch(handle_in_scope)
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """In update mode: each distinct row once, in the batch that first delivers it.
-
-    ``copies`` counts its deliveries within that batch. No row is ever too late, so the state
-    keeps one entry per distinct row: select few columns first. ``dropDuplicates`` would send all
-    copies of a row to one task; an aggregation combines them before the shuffle. Within a stream,
-    the current timestamp is that of the batch, and is the same when a batch is replayed.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(
-            F.count("*").alias("copies"),
-            (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
-        )
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts; the user's own choices are kept."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

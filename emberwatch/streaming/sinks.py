@@ -4,7 +4,8 @@ Batch n becomes version n + 1 of the table. After a stop, Spark replays the last
 version was already committed, the replay alters nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,12 @@ from pyspark.sql.types import StructType
 from emberwatch.operators.frames import stack_results
 from emberwatch.operators.joins import lookup
 from emberwatch.operators.ordering import latest_per_key
+from emberwatch.sources.scratch import materialize
 from emberwatch.sources.store import Version, Workspace, write_parquet
 
+# After this many batches, a table that readers must piece together is rewritten whole.
+COMPACT_EVERY = 20
+
 _WHOLE, _PART = "whole", "part"
 
 
@@ -32,8 +37,6 @@ class BatchTable:
 
     def _commit(self, rows: DataFrame, batch_id: int, tag: str) -> None:
         if self.has_batch(batch_id):
-            # A stateful stream saves its state only if every row of the batch is consumed.
-            rows.write.format("noop").mode("append").save()
             return
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         superseded = self._live_versions() if tag == _WHOLE else []
@@ -69,22 +72,21 @@ class ReportTable(BatchTable):
     """A small table that is published whole after every batch."""
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
+        if self.has_batch(batch_id):
+            # A streaming aggregation saves its state only if the replayed batch is consumed.
+            rows.write.format("noop").mode("append").save()
         self._commit(rows, batch_id, _WHOLE)
 
 
 class UpsertTable(BatchTable):
     """A large table in which a batch replaces the rows of some keys.
 
-    A batch writes only its own rows, and readers let them override the earlier ones. Every
-    ``compact_every`` batches the table is rewritten whole, so reading it stays cheap.
+    A batch writes only its own rows, and readers let them override the earlier ones.
     """
 
-    def __init__(
-        self, out: Workspace, name: str, schema: StructType, key: str, compact_every: int = 20
-    ):
+    def __init__(self, out: Workspace, name: str, schema: StructType, key: str):
         super().__init__(out, name, schema)
         self._key = key
-        self._compact_every = compact_every
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the rows that precede the first batch, unless the table already exists."""
@@ -94,7 +96,7 @@ class UpsertTable(BatchTable):
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace all rows of the keys in ``rows``, which has one row per key and no null key."""
         versions = self._live_versions()
-        if len(versions) < self._compact_every:
+        if len(versions) < COMPACT_EVERY:
             self._commit(rows, batch_id, _PART)
         else:
             self._commit(self._overlay([*map(Version.read, versions), rows]), batch_id, _WHOLE)
@@ -114,3 +116,50 @@ class UpsertTable(BatchTable):
         untouched = lookup(base, changes.select(self._key), [self._key], "left_anti")
         newest = latest_per_key(changes, [self._key], ["_layer"])
         return untouched.unionByName(newest.drop("_layer")).select(self._schema.names)
+
+
+class SeenIds(BatchTable):
+    """The ids that a stream has delivered, so that a redelivery is recognized however late it is.
+
+    Without a watermark, ``dropDuplicates`` would hold an entry per row on the executors forever,
+    and send all copies of a row to one task. Here an id is one bit of a 64-bit mask in a stored
+    table. Ids that are given out in sequence fill their masks, and need well under a byte each.
+    """
+
+    def __init__(self, out: Workspace, name: str, id_column: str):
+        super().__init__(out, name, StructType.fromDDL("id_block bigint, id_mask bigint"))
+        self._block = F.shiftright(id_column, 6).alias("id_block")
+        place = F.col(id_column).bitwiseAND(63).cast("int")
+        self._bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    @contextmanager
+    def first_arrivals(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Yield the batch's distinct rows whose id no earlier batch had; equal ids must be copies.
+
+        The ids are recorded only after the block has stored its outputs. A batch that stops
+        before then gets the same rows when it is replayed.
+        """
+        new = materialize(self._unseen(batch).distinct())
+        yield new
+        bits = new.select(self._block, self._bit.alias("id_mask"))
+        if len(self._live_versions()) < COMPACT_EVERY:
+            self._commit(self._merged(bits), batch_id, _PART)
+        else:
+            everything = self._merged(bits.unionByName(self.read()))
+            self._commit(everything.orderBy("id_block"), batch_id, _WHOLE)
+
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        if not self._live_versions():
+            return batch
+        blocks = materialize(batch.select(self._block).distinct())
+        # The range lets the scan skip the files of older ids by their statistics.
+        lowest, highest = blocks.agg(F.min("id_block"), F.max("id_block")).first()
+        in_range = self.read().where(F.col("id_block").between(lowest, highest))
+        seen = materialize(self._merged(lookup(in_range, blocks, ["id_block"], "left_semi")))
+        marked = lookup(batch.select("*", self._block), seen, ["id_block"], "left")
+        is_new = F.coalesce("id_mask", F.lit(0)).bitwiseAND(self._bit) == 0
+        return marked.where(is_new).select(batch.columns)
+
+    @staticmethod
+    def _merged(masks: DataFrame) -> DataFrame:
+        return masks.groupBy("id_block").agg(F.bit_or("id_mask").alias("id_mask"))

@@ -64,7 +64,8 @@ def stream_apply_changes(
     out, name = Workspace(spark, output_dir), "live_clean_table"
     arriving = read_stream(spark, data_dir, "workforce_changes", files_per_batch)
     is_hidden = (F.col("is_deleted") | any_missing(MEASURES)).alias("is_hidden")
-    changes = with_derived_columns(arriving).select(*WORKFORCE_CLEAN.names, *CHANGE_ORDER, is_hidden)
+    labelled = with_derived_columns(arriving)
+    changes = labelled.select(*WORKFORCE_CLEAN.names, *CHANGE_ORDER, is_hidden)
 
     table = UpsertTable(out, name, changes.schema, EMPLOYEE)
     unchanged = {**dict.fromkeys(CHANGE_ORDER, F.lit(None)), "is_hidden": F.lit(False)}
@@ -73,7 +74,8 @@ def stream_apply_changes(
     def apply(batch: DataFrame, batch_id: int) -> None:
         newest = materialize(latest_per_key(batch, [EMPLOYEE], CHANGE_ORDER))
         applied = table.rows_of(newest.select(EMPLOYEE)).where(F.isnotnull("change_id"))
-        table.upsert(latest_per_key(union_all([newest, applied]), [EMPLOYEE], CHANGE_ORDER), batch_id)
+        winners = latest_per_key(union_all([newest, applied]), [EMPLOYEE], CHANGE_ORDER)
+        table.upsert(winners, batch_id)
 
     catch_up(for_each_batch(changes, apply), out, name)
     return table.read().where(~F.col("is_hidden")).select(WORKFORCE_CLEAN.names)

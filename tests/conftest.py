@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from emberwatch.operators import features, joins, sampling, slices
+from emberwatch.operators import features, joins, sampling, slices, timelines
 from emberwatch.session import start_session
 from tests import datasets
 
@@ -55,6 +55,7 @@ def large_scale_paths(spark, monkeypatch):
     monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 4)
     monkeypatch.setattr(sampling, "MAX_BOUNDARY_ROWS", 1)
     monkeypatch.setattr(features, "MAX_INLINE_LEVELS", 2)
+    monkeypatch.setattr(timelines, "MAX_KINDS_SIDE_BY_SIDE", 1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -74,7 +74,7 @@ def lines_of(file_name: str, *lines: str, first: int = 1) -> list[dict]:
 
 
 def awkward_tables(seed: int = 7, size: int = 240) -> dict[str, list[dict]]:
-    """Tables full of nulls, ties, copies and boundary values, with one id in a third of the rows."""
+    """Tables full of nulls, ties, copies and boundary values; one id has a third of the rows."""
     draw = random.Random(seed)
     ids = [f"EMP{number}" for number in range(2, size)]
     odd_ids = [None, "", "emp7", "EMP8\n", "EMP9 ", "fffe3100", "EMP\N{FULLWIDTH DIGIT ONE}"]
@@ -158,9 +158,12 @@ def awkward_tables(seed: int = 7, size: int = 240) -> dict[str, list[dict]]:
 
 def _awkward_lines(draw: random.Random, size: int) -> list[dict]:
     sound = ["EMP1", "2020-02-29", "Male", "Service", "No", "3", "4.0", "5.5", "0.45"]
-    texts = ["", '""', '"a,b"', '"a""b"', 'a"b', '"open', '"a"b', " x ", "fffe31", "a\rb", ",", '""""']
-    dates = ["", "2021-02-29", "2020-2-3", '"2020-01-31"', "2020-01-01 ", "0000-01-01", "9999-12-31"]
-    numbers = ["", '"7"', "-0", "007", "4.50", "4.55", "0.125", "100", "1e1", "+1", ".5", "5.", " 5"]
+    texts = ["", " x ", "fffe31", "a\rb", ","]
+    texts += ['""', '""""', '"a,b"', '"a""b"', 'a"b', '"open', '"a"b']
+    dates = ["", "2021-02-29", "2020-2-3", '"2020-01-31"', "2020-01-01 "]
+    dates += ["0000-01-01", "9999-12-31"]
+    numbers = ["", '"7"', "-0", "007", "4.50", "4.55", "0.125", "100"]
+    numbers += ["1e1", "+1", ".5", "5.", " 5"]
     numbers += ["-9.9", "NaN", "2147483648", "\N{FULLWIDTH DIGIT ONE}", "1." + "0" * 45]
     variants = [texts, dates, texts, texts, texts, numbers, numbers, numbers, numbers]
 
@@ -170,8 +173,9 @@ def _awkward_lines(draw: random.Random, size: int) -> list[dict]:
 
     quoted = ",".join(f'"{name}"' for name in WORKFORCE_RAW.names)
     titled = "\N{BYTE ORDER MARK}" + quoted.replace("_", " ").title() + "\r"
+    many = [line() for _ in range(3 * size)]
     return [
-        *lines_of("large.csv", HEADER, *(line() for _ in range(3 * size)), "", "\r", HEADER, "EMP2"),
+        *lines_of("large.csv", HEADER, *many, "", "\r", HEADER, "EMP2"),
         *lines_of("titled.csv", titled, *(line() for _ in range(20)), first=-5),
         *lines_of("semicolons.csv", HEADER.replace(",", ";"), ";".join(sound), line()),
         *lines_of("stray_quote.csv", '"' + HEADER, line()),

@@ -104,17 +104,20 @@ def test_heavy_hitters_among_far_more_items_than_counters(spark):
 
 
 def test_distinct_sketches_merge_without_counting_twice(spark):
-    ids = spark.range(600_000).select((F.col("id") % 7).alias("day"), (F.col("id") % 200_000).alias("key"))
+    ids = spark.range(600_000).selectExpr("id % 7 AS day", "id % 200000 AS key")
     daily = ids.groupBy("day").agg(distinct_sketch("key").alias("sketch"))
     assert daily.agg(distinct_estimate("sketch")).first()[0] == pytest.approx(200_000, rel=0.03)
 
 
 def test_monthly_auc(spark, data):
-    expected = grouped(cases(data), lambda c: (c["model_name"], c["scored_at"].date().replace(day=1)))
+    expected = grouped(
+        cases(data), lambda c: (c["model_name"], c["scored_at"].date().replace(day=1))
+    )
     found = rows(estimates.approx_auc(spark, data))
     assert len(found) == len(expected)
     for r in found:
-        pairs = [(c["target"], c["probability"]) for c in expected[r["model_name"], r["month_start"]]]
+        judged = expected[r["model_name"], r["month_start"]]
+        pairs = [(c["target"], c["probability"]) for c in judged]
         assert (r["cases"], r["positives"]) == (len(pairs), sum(target for target, _ in pairs))
         assert r["roc_auc"] == pytest.approx(auc(pairs), abs=0.002)
 

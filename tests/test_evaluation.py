@@ -47,7 +47,8 @@ def test_exact_halves_round_to_even(spark):
 
 
 def test_confusion_matrix_keeps_empty_cells(spark):
-    matrix = evaluation.confusion_matrix(small_frame(spark, [(1, 0, 2)], CELLS), "label", "prediction")
+    cells = small_frame(spark, [(1, 0, 2)], CELLS)
+    matrix = evaluation.confusion_matrix(cells, "label", "prediction")
     assert sorted(tuples(matrix)) == [(0, 0, 0), (0, 1, 0), (1, 0, 2), (1, 1, 0)]
 
 

@@ -22,7 +22,8 @@ def candidates(data: str) -> dict[int, dict]:
         history.sort(key=lambda r: (r["taken_at"], r["checkin_id"]))
         for r, after in zip(history, [*history[1:], None]):
             if r["burn_rate"] < THRESHOLD and r["taken_at"] >= FORECAST_CUTOFF:
-                found[r["checkin_id"]] = r | {"next": after and int(after["burn_rate"] >= THRESHOLD)}
+                outcome = after and int(after["burn_rate"] >= THRESHOLD)
+                found[r["checkin_id"]] = r | {"next": outcome}
     return found
 
 
@@ -37,7 +38,8 @@ def test_outcomes_on_awkward_rows(spark, awkward_data, large_scale_paths):
 def test_forecast_ranks_at_least_as_well_as_the_current_burn_rate(spark, sample_data):
     expected = candidates(sample_data)
     settled = rows(forecast_next_checkin(spark, sample_data).where("next_high_risk IS NOT NULL"))
-    by_burn_rate = auc((r["next"], r["burn_rate"]) for r in expected.values() if r["next"] is not None)
+    known = [r for r in expected.values() if r["next"] is not None]
+    by_burn_rate = auc((r["next"], r["burn_rate"]) for r in known)
     assert auc((r["next_high_risk"], r["probability"]) for r in settled) >= by_burn_rate
 
 
@@ -45,12 +47,14 @@ def test_later_checkins_do_not_change_a_forecast(spark, awkward_data, tmp_path):
     until = FORECAST_CUTOFF.replace(day=15)
     earlier = [r for r in awkward_tables()["checkins"] if r["taken_at"] and r["taken_at"] < until]
     then = rows(forecast_next_checkin(spark, write_tables(tmp_path, checkins=earlier)))
-    now = {r["checkin_id"]: r["probability"] for r in rows(forecast_next_checkin(spark, awkward_data))}
+    later = rows(forecast_next_checkin(spark, awkward_data))
+    now = {r["checkin_id"]: r["probability"] for r in later}
     assert then
     assert all(r["probability"] == pytest.approx(now[r["checkin_id"]], abs=1e-9) for r in then)
 
 
 def test_no_probability_without_both_classes_to_learn_from(spark, tmp_path):
-    recent = [r for r in awkward_tables()["checkins"] if (r["taken_at"] or FORECAST_CUTOFF) >= FORECAST_CUTOFF]
+    dated = [r for r in awkward_tables()["checkins"] if r["taken_at"]]
+    recent = [r for r in dated if r["taken_at"] >= FORECAST_CUTOFF]
     forecast = rows(forecast_next_checkin(spark, write_tables(tmp_path, checkins=recent)))
     assert {r["probability"] for r in forecast} == {None}

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from emberwatch.operators.classifiers import TrainingError
-from emberwatch.plans import cohort, factors, followup, predictions, training
+from emberwatch.plans import cohort, factors, followup, predictions, rules, training
 from emberwatch.schema import CATEGORIES, FATIGUE, FEATURES, NUMERIC_FEATURES, PROBABILITY
 from emberwatch.sources.store import Workspace
 from tests.datasets import employee, write_tables
@@ -238,14 +238,24 @@ def test_whole_workforce_is_scored_by_the_saved_forest(spark, data, tmp_path, mo
         > auc(zip(outcomes, (r[FATIGUE] for r in judged))) - 0.02
     )
 
-    monkeypatch.delattr(predictions, "train_forest")
+    monkeypatch.delattr(predictions, "train_model")
     again = rows(predictions.score_workforce(spark, data, str(tmp_path)))
     assert bag(again, scored[0]) == bag(scored, scored[0])
 
 
+@pytest.mark.parametrize("model", [rules.LOGISTIC, rules.TREE])
+def test_another_model_can_be_the_operational_one(spark, small_data, model):
+    exported = rows(predictions.export_test_predictions(spark, small_data, model=model))
+    assert auc((r["actual_risk"], r[PROBABILITY]) for r in exported) > 0.85
+    reloaded = rows(predictions.score_workforce(spark, small_data, model=model))
+    scores = {(r["employee_id"], r[PROBABILITY]) for r in reloaded}
+    assert {(r["employee_id"], r[PROBABILITY]) for r in exported} <= scores
+
+
 def test_contributions_explain_each_flag(spark, small_data):
     listed = rows(predictions.publish_watchlist(spark, small_data))
-    explained = grouped(rows(predictions.explain_flags(spark, small_data)), lambda r: r["employee_id"])
+    contributions = rows(predictions.explain_flags(spark, small_data))
+    explained = grouped(contributions, lambda r: r["employee_id"])
     assert set(explained) == {r["employee_id"] for r in listed}
     leading = Counter()
     for r in listed:

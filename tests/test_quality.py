@@ -65,7 +65,8 @@ def test_column_profile(spark, data):
 def test_repeats_are_told_from_conflicts(spark, data):
     keys = sorted(tuples(quality.duplicate_keys(spark, data)))
     assert keys == [("EMP000002", 2, 1), ("EMP000003", 2, 2)]
-    assert tuples(quality.duplicate_rows(spark, data).select("employee_id", "cnt")) == [("EMP000002", 2)]
+    copies = quality.duplicate_rows(spark, data).select("employee_id", "cnt")
+    assert tuples(copies) == [("EMP000002", 2)]
 
 
 def test_value_counts_put_null_last(spark, data):

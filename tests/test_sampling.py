@@ -16,7 +16,8 @@ from tests.support import table_rows, tuples
 
 def labelled(spark, negatives: int, positives: int):
     return spark.range(negatives + positives).select(
-        F.concat(F.lit("EMP"), "id").alias("key"), (F.col("id") < positives).cast("int").alias("label")
+        F.concat(F.lit("EMP"), "id").alias("key"),
+        (F.col("id") < positives).cast("int").alias("label"),
     )
 
 
@@ -48,7 +49,9 @@ def test_split_depends_on_the_seed_but_not_on_layout_or_passes(spark, monkeypatc
     assert held_out(df.repartition(7).orderBy(F.desc("key"))) == drawn
 
 
-@pytest.mark.parametrize("negatives, positives, tested", [(0, 0, 0), (1, 0, 1), (1, 1, 1), (4, 1, 2)])
+@pytest.mark.parametrize(
+    "negatives, positives, tested", [(0, 0, 0), (1, 0, 1), (1, 1, 1), (4, 1, 2)]
+)
 def test_tiny_tables_split(spark, negatives, positives, tested):
     assert len(held_out(labelled(spark, negatives, positives))) == tested
 

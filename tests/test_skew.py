@@ -71,10 +71,11 @@ def test_trailing_sums_equal_a_sliding_window(events):
 
 
 def test_as_of_join_takes_the_latest_state_at_or_before(events):
-    states = events.where("id % 20 = 3").select("key", F.col("at").alias("since"), F.col("id").alias("state"))
+    states = events.where("id % 20 = 3").selectExpr("key", "at AS since", "id AS state")
     asked = events.select("key", "at", "id")
-    joined = timelines.as_of_join(asked, states, ["key"], ("at", "id"), ("since", "state"))
-    plain = latest_per_key(asked.join(states, "key").where("since <= at"), ["id"], ["since", "state"])
+    joined = timelines.as_of_join(asked, states, "key", ("at", "id"), ("since", "state"))
+    every_earlier_state = asked.join(states, "key").where("since <= at")
+    plain = latest_per_key(every_earlier_state, ["id"], ["since", "state"])
     assert Counter(tuples(joined)) == Counter(tuples(plain))
 
 

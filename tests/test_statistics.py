@@ -113,7 +113,8 @@ def test_correlation_skips_nulls_per_pair_and_is_null_for_constants(spark):
     r = np.corrcoef([1, 2, 4], [2, 1, 7])[0, 1]
     assert cells["a", "b"] == cells["b", "a"] == (3, pytest.approx(r))
     assert (cells["a", "c"], cells["c", "c"]) == ((3, None), (5, 1.0))
-    assert tuples(association.as_heatmap(matrix, ["a", "b", "c"]))[0] == ("a", 1.0, round(r, 2), None)
+    heatmap = association.as_heatmap(matrix, ["a", "b", "c"])
+    assert tuples(heatmap)[0] == ("a", 1.0, round(r, 2), None)
 
 
 def test_a_constant_target_has_a_flat_line_and_no_correlation(spark):
@@ -134,9 +135,15 @@ def test_a_perfect_fit_has_no_error(spark):
 
 @pytest.mark.parametrize(
     "rows, b, y",
-    [(20, "2 * id + 1", "id % 3"), (20, "id / 10D", "id % 3"), (20, "id % 2", "5"), (3, "id % 2", "id")],
+    [
+        (20, "2 * id + 1", "id % 3"),
+        (20, "id / 10D", "id % 3"),
+        (20, "id % 2", "5"),
+        (3, "id % 2", "id"),
+    ],
     ids=["collinear", "collinear doubles", "constant target", "too few rows"],
 )
 def test_a_fit_that_says_nothing_has_null_figures(spark, rows, b, y):
     df = spark.range(rows).selectExpr("id AS a", f"{b} AS b", f"{y} AS y")
-    assert {row[1:] for row in tuples(least_squares(df, ["a", "b"], "y"))} == {(None, None, rows, None)}
+    figures = least_squares(df, ["a", "b"], "y").drop("term")
+    assert tuples(figures) == [(None, None, rows, None)] * 3

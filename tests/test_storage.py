@@ -58,7 +58,7 @@ def test_export_files_are_plain_csv_in_name_order(spark, awkward_data, large_sca
             header, *records = csv.reader(lines)
         assert header == WORKFORCE_CLEAN.names
         parts.append(records)
-    expected = [["" if value is None else str(value) for value in r[1:]] for r in read_back.collect()]
+    expected = [["" if cell is None else str(cell) for cell in r[1:]] for r in read_back.collect()]
     assert sum(parts, []) == expected
     assert max(map(len, parts)) < len(expected) / 5
 
@@ -74,7 +74,7 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     out = Workspace(spark, str(tmp_path))
     out.replace("table", spark.range(3))
     with pytest.raises(Exception, match="stopped"):
-        out.replace("table", spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull()))
+        out.replace("table", spark.range(9).where("assert_true(id < 8, 'stopped') IS NULL"))
     assert out.read("table").count() == 3
     assert out.replace("table", spark.range(5)).count() == out.read("table").count() == 5
 
@@ -83,7 +83,8 @@ def test_the_clean_table_is_replaced_also_in_the_catalog(spark, tmp_path):
     data = write_tables(tmp_path / "data", workforce_raw=[employee("EMP1")])
     out = str(tmp_path / "out")
     for expected in (1, 2):
-        assert preparation.build_clean_table(spark, data, out, catalog_name="clean").count() == expected
+        built = preparation.build_clean_table(spark, data, out, catalog_name="clean")
+        assert built.count() == expected
         assert spark.table("clean").count() == expected
         assert tuples(Workspace(spark, out).read("clean_shape")) == [(expected, 11)]
         add_file(data, "workforce_raw", [employee("EMP2")])
@@ -97,7 +98,8 @@ def test_answers_never_rest_on_a_stale_clean_table(spark, tmp_path):
     questions.answer_business_questions(spark, data, out)
 
     stored = pq.read_table(Workspace(spark, out).path("business_answers")).to_pylist()
-    assert [r["level"] for r in stored if r["dimension"] == "resource_allocation"] == ["2.0", "10.0"]
+    workloads = [r["level"] for r in stored if r["dimension"] == "resource_allocation"]
+    assert workloads == ["2.0", "10.0"]
     assert [r["level"] for r in stored if r["dimension"] == "gender"] == ["Male", "Female"]
 
 
@@ -121,7 +123,8 @@ def test_a_file_is_loaded_once(spark, tmp_path):
     assert intake.load_source_files(spark, data, out).count() == 2
     assert intake.load_source_files(spark, data, out).count() == 2
     add_file(data, "source_lines", lines_of("b.csv", HEADER, record))
-    assert_matches_statement(intake.load_source_files, intake.load_source_files(spark, data, out), data)
+    loaded = intake.load_source_files(spark, data, out)
+    assert_matches_statement(intake.load_source_files, loaded, data)
 
 
 def test_real_files_load_and_keep_the_text_of_bad_records(spark, tmp_path):

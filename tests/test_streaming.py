@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from emberwatch.operators.frames import small_frame
 from emberwatch.schema import CHECKINS, FATIGUE, PROBABILITY, WORKLOAD
 from emberwatch.sources.store import Workspace
-from emberwatch.streaming import checkins, workforce
-from emberwatch.streaming.sinks import ReportTable, UpsertTable
+from emberwatch.streaming import checkins, sinks, workforce
+from emberwatch.streaming.sinks import ReportTable, SeenIds, UpsertTable
 from tests.datasets import add_file, awkward_tables, write_tables
 from tests.support import assert_matches_statement, auc, eligible, rows, table_rows, tuples
 
@@ -89,10 +89,11 @@ def test_risk_scores_foretell_the_checkins_own_class(spark, sample_data):
     assert by_forest > auc(zip(outcomes, (r[FATIGUE] for r in known))) - 0.02
 
 
-def test_upserts_survive_compaction_and_replay(spark, tmp_path):
+def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
     layout = "key string, value int"
     out = Workspace(spark, str(tmp_path))
-    table = UpsertTable(out, "table", StructType.fromDDL(layout), "key", compact_every=2)
+    table = UpsertTable(out, "table", StructType.fromDDL(layout), "key")
     expected = [(None, 0), ("a", 0), ("a", 0), ("z", 0), ("z", 0)]
     table.start_from(small_frame(spark, expected, layout))
     for batch_id, key in enumerate("abacba"):
@@ -102,6 +103,21 @@ def test_upserts_survive_compaction_and_replay(spark, tmp_path):
         assert sorted(tuples(table.read()), key=str) == sorted(expected, key=str)
 
 
+def test_an_id_arrives_first_only_once(spark, tmp_path, monkeypatch, large_scale_paths):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+    seen = SeenIds(Workspace(spark, str(tmp_path)), "seen", "id")
+    lowest, highest = -(2**63), 2**63 - 1
+    batches = [[0, 63, 63, -1], [], [64, 63, lowest, 31], [highest, -1, -64, 1], [highest, 64, 32]]
+    earlier: set[int] = set()
+    for batch_id, ids in enumerate(batches):
+        batch = small_frame(spark, zip(ids), "id bigint")
+        with pytest.raises(ConnectionError), seen.first_arrivals(batch, batch_id):
+            raise ConnectionError("stopped before the outputs were stored")
+        with seen.first_arrivals(batch, batch_id) as new:
+            assert sorted(row.id for row in new.collect()) == sorted(set(ids) - earlier)
+        earlier.update(ids)
+
+
 def test_a_sink_removes_only_versions_that_it_wrote_itself(spark, tmp_path):
     out, schema = Workspace(spark, str(tmp_path)), spark.range(1).schema
     earlier_run, this_run = ReportTable(out, "report", schema), ReportTable(out, "report", schema)
