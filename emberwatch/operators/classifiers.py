@@ -3,6 +3,11 @@
 Rows with the same features and class are counted once, and MLlib iterates over those cells with
 the counts as weights. Every row has its full effect, but the cost of a fit follows the number of
 cells and hardly grows with the table.
+
+Trees are grown by MLlib's regressors on the label of 0 or 1. That label's variance is half its
+Gini impurity, so the splits and importances are those of a Gini classifier, and a leaf predicts
+its weighted share of class 1. MLlib's classifiers would go on to merge neighbouring leaves of the
+same class, which blurs the very probabilities that a watchlist is ranked by.
 """
 
 import math
@@ -10,14 +15,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,6 @@ _COLUMNS = {
     "labelCol": "_label",
     "weightCol": "_weight",
     "predictionCol": "_prediction",
-    "rawPredictionCol": "_raw_prediction",
-    "probabilityCol": "_probabilities",
 }
 
 
@@ -86,7 +86,7 @@ def fit_logistic(training: TrainingSet, c: float = 1.0, balanced: bool = True) -
     It minimizes ``c`` times the weighted logistic loss plus half the squared coefficients; the
     intercept is not penalized.
     """
-    weighted = _weighted(training, training.cells, balanced)
+    weighted = fixed_layout(_weighted(training, training.cells, balanced), training.cell_count)
     scaler = Scaler.fit(training.cells, training.features)
     scaled = {f"_z_{name}": scaler.formula(name) for name in training.features}
     selected = ", ".join(f"{formula} AS `{name}`" for name, formula in scaled.items())
@@ -96,9 +96,11 @@ def fit_logistic(training: TrainingSet, c: float = 1.0, balanced: bool = True) -
         regParam=1 / (c * training.rows),
         standardization=False,
         maxIter=MAX_ITERATIONS,
+        rawPredictionCol="_margins",
+        probabilityCol="_probabilities",
         **_COLUMNS,
     )
-    return _fit(training, weighted, [standardize, _assembler(list(scaled))], estimator)
+    return _fit(weighted, [standardize, _assembler(list(scaled))], estimator)
 
 
 @dataclass(frozen=True)
@@ -138,11 +140,11 @@ def solve_logistic(training: TrainingSet, c: float = 1.0) -> LogisticSolution:
 
 def fit_tree(training: TrainingSet, seed: int, max_depth: int = 6) -> PipelineModel:
     """A decision tree by Gini impurity, with balanced class weights."""
-    estimator = DecisionTreeClassifier(
+    estimator = DecisionTreeRegressor(
         maxDepth=max_depth, maxBins=SPLIT_CANDIDATES, seed=seed, **_COLUMNS
     )
-    weighted = _weighted(training, training.cells)
-    return _fit(training, weighted, [_assembler(training.features)], estimator)
+    weighted = fixed_layout(_weighted(training, training.cells), training.cell_count)
+    return _fit(weighted, [_assembler(training.features)], estimator)
 
 
 def fit_forest(
@@ -152,7 +154,7 @@ def fit_forest(
 
     Each split tries the square root of the number of features, rounded down.
     """
-    estimator = RandomForestClassifier(
+    estimator = RandomForestRegressor(
         numTrees=trees,
         maxDepth=max_depth,
         maxBins=SPLIT_CANDIDATES,
@@ -161,23 +163,26 @@ def fit_forest(
         seed=seed,
         **_COLUMNS,
     )
-    weighted = _weighted(training, _bundles(training.cells))
-    return _fit(training, weighted, [_assembler(training.features)], estimator)
+    most_bundles = math.ceil(math.cbrt(training.cell_count**2 * training.rows))
+    weighted = fixed_layout(_weighted(training, _bundles(training.cells)), most_bundles)
+    return _fit(weighted, [_assembler(training.features)], estimator)
 
 
 def with_probability(model: PipelineModel, df: DataFrame, name: str) -> DataFrame:
     """Add the model's probability of class 1 to every row."""
-    probability = vector_to_array(F.col(_COLUMNS["probabilityCol"]))[1]
-    return model.transform(df).select(*df.columns, probability.alias(name))
+    scored = model.transform(df)
+    if "_probabilities" in scored.columns:
+        scored = scored.withColumn("_prediction", vector_to_array(F.col("_probabilities"))[1])
+    return scored.select(*df.columns, F.col("_prediction").alias(name, metadata={}))
 
 
-def fixed_layout(cells: DataFrame, cell_count: int) -> DataFrame:
-    """Partition and sort distinct rows by their content alone.
+def fixed_layout(cells: DataFrame, size: int) -> DataFrame:
+    """Partition and sort up to ``size`` distinct rows by their content alone.
 
     MLlib seeds its random draws per partition, so the same seed gives the same model only on the
     same layout, whatever the cluster or the order of the input.
     """
-    partitions = max(min(8, math.ceil(cell_count / 500)), math.ceil(cell_count / 100_000), 1)
+    partitions = max(min(8, math.ceil(size / 500)), math.ceil(size / 100_000), 1)
     return cells.repartition(partitions, *cells.columns).sortWithinPartitions(*cells.columns)
 
 
@@ -212,8 +217,6 @@ def _assembler(columns: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol=_COLUMNS["featuresCol"])
 
 
-def _fit(
-    training: TrainingSet, cells: DataFrame, preparation: list[Transformer], estimator
-) -> PipelineModel:
-    prepared = PipelineModel(preparation).transform(fixed_layout(cells, training.cell_count))
+def _fit(cells: DataFrame, preparation: list[Transformer], estimator: Estimator) -> PipelineModel:
+    prepared = PipelineModel(preparation).transform(cells)
     return PipelineModel([*preparation, estimator.fit(prepared)])

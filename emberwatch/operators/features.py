@@ -15,14 +15,14 @@ from emberwatch.sources.scratch import materialize
 ROWS = "rows"
 
 MAX_INLINE_LEVELS = 256
+_CODES = "column_name string, level string, code int"
 
 
 def count_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per distinct combination of ``columns``, with the number of ``rows`` it stands for.
 
-    Survey answers come from short scales, so any number of employees falls into a few thousand
-    cells. Models are fitted and scored on cells, with the counts as weights. ``df`` may itself
-    consist of finer cells.
+    Columns on short scales put any number of rows into a few thousand cells. Models are fitted
+    and scored on cells, with the counts as weights. ``df`` may itself consist of finer cells.
     """
     rows = F.sum(ROWS) if ROWS in df.columns else F.count("*")
     return df.groupBy(*columns).agg(rows.alias(ROWS))
@@ -46,6 +46,8 @@ class CategoryCodes:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "CategoryCodes":
+        if not columns:
+            return cls(columns, small_frame(df.sparkSession, [], _CODES), {})
         return cls.of_levels(distinct_values(df, columns).where(F.isnotnull("level")), columns)
 
     @classmethod
@@ -59,8 +61,7 @@ class CategoryCodes:
             return cls(columns, materialize(numbered.select("column_name", "level", code)), None)
         inline = {name: sorted(level for of, level in few if of == name) for name in columns}
         coded = [(name, level, i) for name in columns for i, level in enumerate(inline[name])]
-        layout = "column_name string, level string, code int"
-        return cls(columns, small_frame(levels.sparkSession, coded, layout), inline)
+        return cls(columns, small_frame(levels.sparkSession, coded, _CODES), inline)
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_code`` for each column; it is null for a null or unknown value."""

@@ -13,7 +13,7 @@ from emberwatch.sources import deliveries
 from emberwatch.sources.files import Location
 from emberwatch.sources.inputs import read_table
 from emberwatch.sources.scratch import materialize
-from emberwatch.sources.store import Workspace
+from emberwatch.sources.store import APPENDED, Workspace
 
 # Ids from the retired source system are UTF-16 bytes in hex, and start with its byte-order mark.
 LEGACY_ID_PREFIX = "fffe"
@@ -29,7 +29,7 @@ def load_lines(lines: DataFrame, out: Workspace) -> tuple[DataFrame, DataFrame]:
     """
     loads = out.result("loads")
     headers = deliveries.file_headers(lines)
-    known_files = loads.read_all(headers.schema, "files")
+    known_files = loads.read(headers.schema, "files")
     new_files = materialize(headers.join(known_files, "file_name", "left_anti"))
 
     header_ok = deliveries.names_columns(F.col("header"), WORKFORCE_RAW)
@@ -45,11 +45,11 @@ def load_lines(lines: DataFrame, out: Workspace) -> tuple[DataFrame, DataFrame]:
         new_files.write.parquet((folder / "files").path)
 
     if not new_files.isEmpty():
-        loads.commit(write)
+        loads.commit(write, APPENDED)
     place = ["file_name", "line_no", "status"]
     return (
-        loads.read_all(parsed.schema, "table=raw").select(*place, *WORKFORCE_RAW.names),
-        loads.read_all(parsed.schema, "table=quarantine").select(*place, "line_text"),
+        loads.read(parsed.schema, "table=raw").select(*place, *WORKFORCE_RAW.names),
+        loads.read(parsed.schema, "table=quarantine").select(*place, "line_text"),
     )
 
 

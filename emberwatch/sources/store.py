@@ -1,13 +1,14 @@
-"""Stored results that are replaced all at once or not at all.
+"""Stored results that change all at once or not at all.
 
 Overwriting a folder deletes the old files before the new ones exist, so a failed job would leave
 readers with nothing. Here every write goes to a new version folder and counts only once its
-commit marker exists. Readers take the newest committed version::
+commit marker exists::
 
     <output folder>/<result>/000002-<tag>-<random>/part-...
     <output folder>/<result>/000002-<tag>-<random>/_COMMITTED
 
-A result has one writer at a time. Versions written by earlier runs are never removed.
+A version replaces all earlier ones, unless its tag says that it builds on them. A result has one
+writer at a time. Versions written by earlier runs are never removed.
 """
 
 import json
@@ -22,16 +23,17 @@ from emberwatch.sources.csv_files import write_csv
 from emberwatch.sources.files import Location, OwnFolder
 from emberwatch.sources.scratch import shared_folder
 
+# Tags: the default for a whole version, one that adds rows, and one that overrides some keys.
+WHOLE, APPENDED, UPSERTED = "whole", "appended", "upserted"
+
 _COMMITTED = "_COMMITTED"
 _SCHEMA = "_schema.json"
-_VERSION_NAME = re.compile(r"(\d+)-(\w+)-[0-9a-f]{32}")
-
-UNTAGGED = "data"
+_VERSION_NAME = re.compile(r"(?P<number>\d+)-(?P<tag>\w+)-[0-9a-f]{32}")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One committed write. The tag says what it was made from."""
+    """One committed write."""
 
     number: int
     tag: str
@@ -58,11 +60,10 @@ class StoredResult:
         self._written: dict[int, OwnFolder] = {}
 
     def newest_first(self) -> Iterator[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
-        for match in sorted(matches, key=lambda match: -int(match[1])):
-            folder = self.folder / match[0]
+        for name in self._version_names():
+            folder = self.folder / name[0]
             if (folder / _COMMITTED).exists():
-                yield Version(int(match[1]), match[2], folder)
+                yield Version(int(name["number"]), name["tag"], folder)
 
     def newest(self) -> Version | None:
         return next(self.newest_first(), None)
@@ -73,10 +74,36 @@ class StoredResult:
             raise FileNotFoundError(f"nothing has been committed under {self.folder.path}")
         return version
 
+    def live(self) -> list[Version]:
+        """The versions that make up the result, oldest first."""
+        versions = []
+        for version in self.newest_first():
+            versions.append(version)
+            if version.tag not in (APPENDED, UPSERTED):
+                break
+        return versions[::-1]
+
+    def superseded(self) -> list[str]:
+        """The folders older than every live version, which are safe to expire."""
+        oldest = min((version.number for version in self.live()), default=0)
+        names = [name[0] for name in self._version_names() if int(name["number"]) < oldest]
+        return [(self.folder / name).path for name in names]
+
+    def read(self, schema: StructType | None = None, subfolder: str | None = None) -> DataFrame:
+        """The rows of a Parquet table. With a schema, a table not yet written has no rows."""
+        versions = self.live()
+        if any(version.tag == UPSERTED for version in versions):
+            raise ValueError(f"{self.folder.path} holds upserts; read it as an UpsertTable")
+        folders = [version.folder for version in versions]
+        if subfolder:
+            folders = [part for folder in folders if (part := folder / subfolder).exists()]
+        reader = self.folder.spark.read.schema(schema or self.current().schema())
+        return reader.parquet(*(folder.path for folder in folders))
+
     def commit(
-        self, write: Callable[[Location], None], tag: str = UNTAGGED, number: int | None = None
+        self, write: Callable[[Location], None], tag: str = WHOLE, number: int | None = None
     ) -> Version:
-        """Let ``write`` fill a new folder, then make that folder the current version."""
+        """Let ``write`` fill a new folder, then make that folder the newest version."""
         if number is None:
             newest = self.newest()
             number = newest.number + 1 if newest else 1
@@ -86,23 +113,23 @@ class StoredResult:
         self._written[number] = folder
         return Version(number, tag, folder)
 
-    def read_all(self, schema: StructType, subfolder: str | None = None) -> DataFrame:
-        """The rows of every version, for a table that grows by appending."""
-        folders = [version.folder for version in self.newest_first()]
-        if subfolder:
-            folders = [part for folder in folders if (part := folder / subfolder).exists()]
-        return self.folder.spark.read.schema(schema).parquet(*(part.path for part in folders))
-
     def discard_own_versions(self, before: int) -> None:
         """Remove the versions below a number that this very object wrote."""
         for number in [number for number in self._written if number < before]:
             self._written.pop(number).remove()
 
+    def _version_names(self) -> list[re.Match]:
+        names = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
+        return sorted(names, key=lambda name: -int(name["number"]))
+
 
 class Workspace:
-    """A job's output folder; without one, a new folder in the cluster's shared folder."""
+    """A job's output folder; without one, a new folder in the cluster's shared folder.
+
+    The tag goes on everything that the workspace replaces, to say what it was made from.
+    """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, tag: str = UNTAGGED):
+    def __init__(self, spark: SparkSession, output_dir: str | None = None, tag: str = WHOLE):
         self.spark = spark
         self.tag = tag
         self.folder = (
@@ -113,16 +140,16 @@ class Workspace:
         return StoredResult(self.folder / name)
 
     def path(self, name: str) -> str:
-        """Where the current version of a result lies."""
+        """Where the newest version of a result lies."""
         return self.result(name).current().folder.path
 
     def read(self, name: str) -> DataFrame:
-        return self.result(name).current().read()
+        return self.result(name).read()
 
-    def is_current(self, *names: str) -> bool:
-        """Whether all these results were last written under this workspace's tag."""
-        versions = (self.result(name).newest() for name in names)
-        return all(version is not None and version.tag == self.tag for version in versions)
+    def is_current(self, name: str) -> bool:
+        """Whether a result was last written under this workspace's tag."""
+        version = self.result(name).newest()
+        return version is not None and version.tag == self.tag
 
     def commit(self, name: str, write: Callable[[Location], None]) -> Version:
         return self.result(name).commit(write, self.tag)
@@ -143,7 +170,7 @@ class Workspace:
         return version.folder.path
 
     def publish_in_catalog(self, name: str, catalog_name: str) -> None:
-        """Point a catalog view at the table's current version, for SQL and dashboard users."""
+        """Point a catalog view at the table's newest version, for SQL and dashboard users."""
         path = self.path(name).replace("`", "``")
         view = ".".join(f"`{part.replace('`', '``')}`" for part in catalog_name.split("."))
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")

@@ -191,11 +191,11 @@ def stream_employee_status(
     out, name = Workspace(spark, output_dir), "employee_status"
     arriving = read_stream(spark, data_dir, "checkins", files_per_batch)
     deliveries = attributable_checkins(arriving, FATIGUE).select(EMPLOYEE, *CHECKIN_ORDER, FATIGUE)
-    table = UpsertTable(out, name, _statuses(deliveries).schema, EMPLOYEE)
+    table = UpsertTable(out, name, EMPLOYEE, _statuses(deliveries).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new = materialize(_most_recent(batch))
-        known = table.rows_of(new.select(EMPLOYEE)).select(EMPLOYEE, F.inline("recent"))
+        known = table.last_written(new).select(EMPLOYEE, F.inline("recent"))
         table.upsert(_statuses(union_all([new, known])), batch_id)
 
     catch_up(for_each_batch(deliveries, update), out, name)

@@ -7,7 +7,7 @@ version was already committed, the replay alters nothing.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,57 +15,45 @@ from emberwatch.operators.frames import stack_results
 from emberwatch.operators.joins import lookup
 from emberwatch.operators.ordering import latest_per_key
 from emberwatch.sources.scratch import materialize
-from emberwatch.sources.store import Version, Workspace, write_parquet
+from emberwatch.sources.store import APPENDED, UPSERTED, WHOLE, Workspace, write_parquet
 
 # After this many batches, a table that readers must piece together is rewritten whole.
 COMPACT_EVERY = 20
 
-_WHOLE, _PART = "whole", "part"
-
 
 class BatchTable:
-    """What all sinks share: the versions, the schema, and recognizing a replayed batch."""
+    """What all sinks share. A reader of an existing table can leave out the schema."""
 
-    def __init__(self, out: Workspace, name: str, schema: StructType):
-        self._spark = out.spark
+    def __init__(self, out: Workspace, name: str, schema: StructType | None = None):
         self._result = out.result(name)
-        self._schema = schema
+        self._schema = schema or self._result.current().schema()
+
+    def read(self) -> DataFrame:
+        return self._result.read(self._schema)
 
     def has_batch(self, batch_id: int) -> bool:
         newest = self._result.newest()
         return newest is not None and newest.number > batch_id
 
+    def _is_due_for_compaction(self) -> bool:
+        return len(self._result.live()) >= COMPACT_EVERY
+
     def _commit(self, rows: DataFrame, batch_id: int, tag: str) -> None:
         if self.has_batch(batch_id):
             return
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        superseded = self._live_versions() if tag == _WHOLE else []
+        replaced = self._result.live() if tag == WHOLE else []
         self._result.commit(lambda folder: write_parquet(rows, folder), tag, batch_id + 1)
-        if superseded:
-            # Readers may still be on the state just superseded, but not on the one before it.
-            self._result.discard_own_versions(before=superseded[0].number)
-
-    def _live_versions(self) -> list[Version]:
-        """The last whole version, or else the first of all, and the parts after it."""
-        versions = []
-        for version in self._result.newest_first():
-            versions.append(version)
-            if version.tag == _WHOLE:
-                break
-        return versions[::-1]
-
-    def _read(self, versions: Sequence[Version]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(v.folder.path for v in versions))
-
-    def read(self) -> DataFrame:
-        return self._read(self._live_versions())
+        if replaced:
+            # Readers may still be on the state just replaced, but not on the one before it.
+            self._result.discard_own_versions(before=replaced[0].number)
 
 
 class AppendTable(BatchTable):
     """A table that every batch adds rows to."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._commit(rows, batch_id, _PART)
+        self._commit(rows, batch_id, APPENDED)
 
 
 class ReportTable(BatchTable):
@@ -75,7 +63,7 @@ class ReportTable(BatchTable):
         if self.has_batch(batch_id):
             # A streaming aggregation saves its state only if the replayed batch is consumed.
             rows.write.format("noop").mode("append").save()
-        self._commit(rows, batch_id, _WHOLE)
+        self._commit(rows, batch_id, WHOLE)
 
 
 class UpsertTable(BatchTable):
@@ -84,35 +72,43 @@ class UpsertTable(BatchTable):
     A batch writes only its own rows, and readers let them override the earlier ones.
     """
 
-    def __init__(self, out: Workspace, name: str, schema: StructType, key: str):
+    def __init__(self, out: Workspace, name: str, key: str, schema: StructType | None = None):
         super().__init__(out, name, schema)
         self._key = key
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the rows that precede the first batch, unless the table already exists."""
-        if not self.has_batch(-1):
-            self._commit(rows, -1, _WHOLE)
+        self._commit(rows, -1, WHOLE)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace all rows of the keys in ``rows``, which has one row per key and no null key."""
-        versions = self._live_versions()
-        if len(versions) < COMPACT_EVERY:
-            self._commit(rows, batch_id, _PART)
+        if self._is_due_for_compaction():
+            self._commit(self._overlay([*self._layers(), materialize(rows)]), batch_id, WHOLE)
         else:
-            self._commit(self._overlay([*map(Version.read, versions), rows]), batch_id, _WHOLE)
+            self._commit(rows, batch_id, UPSERTED)
 
     def read(self) -> DataFrame:
-        return self._overlay([self._read([version]) for version in self._live_versions()])
+        return self._overlay(self._layers())
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the distinct keys in ``keys``, which is read twice."""
-        return lookup(self.read(), keys, [self._key], "left_semi")
+    def last_written(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
+        """For each key of a stored frame, the last row written; optionally, the last such row.
+
+        The keys are picked out first, so only their rows have to be resolved across versions.
+        """
+        written = stack_results(dict(enumerate(self._layers())), "_layer")
+        if where is not None:
+            written = written.where(where)
+        wanted = lookup(written, keys.select(self._key), [self._key], "left_semi")
+        return latest_per_key(wanted, [self._key], ["_layer"]).drop("_layer")
+
+    def _layers(self) -> list[DataFrame]:
+        return [version.read() for version in self._result.live()] or [super().read()]
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        base, *parts = layers or [self._read([])]
-        if not parts:
+        base, *upserts = layers
+        if not upserts:
             return base
-        changes = stack_results(dict(enumerate(parts)), "_layer")
+        changes = stack_results(dict(enumerate(upserts)), "_layer")
         untouched = lookup(base, changes.select(self._key), [self._key], "left_anti")
         newest = latest_per_key(changes, [self._key], ["_layer"])
         return untouched.unionByName(newest.drop("_layer")).select(self._schema.names)
@@ -142,14 +138,14 @@ class SeenIds(BatchTable):
         new = materialize(self._unseen(batch).distinct())
         yield new
         bits = new.select(self._block, self._bit.alias("id_mask"))
-        if len(self._live_versions()) < COMPACT_EVERY:
-            self._commit(self._merged(bits), batch_id, _PART)
-        else:
+        if self._is_due_for_compaction():
             everything = self._merged(bits.unionByName(self.read()))
-            self._commit(everything.orderBy("id_block"), batch_id, _WHOLE)
+            self._commit(everything.orderBy("id_block"), batch_id, WHOLE)
+        else:
+            self._commit(self._merged(bits), batch_id, APPENDED)
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
-        if not self._live_versions():
+        if self._result.newest() is None:
             return batch
         blocks = materialize(batch.select(self._block).distinct())
         # The range lets the scan skip the files of older ids by their statistics.

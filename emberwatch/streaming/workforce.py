@@ -19,6 +19,8 @@ from emberwatch.sources.store import Workspace
 from emberwatch.streaming.runner import catch_up, for_each_batch
 from emberwatch.streaming.sinks import ReportTable, UpsertTable
 
+LIVE_CLEAN_TABLE = "live_clean_table"
+
 
 def stream_clean_table(
     spark: SparkSession,
@@ -61,21 +63,27 @@ def stream_apply_changes(
     A stored row remembers the change that wrote it. A departure, or a record that lost a measure,
     stays behind as a hidden row, so an older change that arrives later cannot undo it.
     """
-    out, name = Workspace(spark, output_dir), "live_clean_table"
+    out, name = Workspace(spark, output_dir), LIVE_CLEAN_TABLE
     arriving = read_stream(spark, data_dir, "workforce_changes", files_per_batch)
     is_hidden = (F.col("is_deleted") | any_missing(MEASURES)).alias("is_hidden")
     labelled = with_derived_columns(arriving)
     changes = labelled.select(*WORKFORCE_CLEAN.names, *CHANGE_ORDER, is_hidden)
 
-    table = UpsertTable(out, name, changes.schema, EMPLOYEE)
+    table = UpsertTable(out, name, EMPLOYEE, changes.schema)
     unchanged = {**dict.fromkeys(CHANGE_ORDER, F.lit(None)), "is_hidden": F.lit(False)}
     table.start_from(read_clean(spark, data_dir).withColumns(unchanged))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         newest = materialize(latest_per_key(batch, [EMPLOYEE], CHANGE_ORDER))
-        applied = table.rows_of(newest.select(EMPLOYEE)).where(F.isnotnull("change_id"))
+        applied = table.last_written(newest, where=F.isnotnull("change_id"))
         winners = latest_per_key(union_all([newest, applied]), [EMPLOYEE], CHANGE_ORDER)
         table.upsert(winners, batch_id)
 
     catch_up(for_each_batch(changes, apply), out, name)
-    return table.read().where(~F.col("is_hidden")).select(WORKFORCE_CLEAN.names)
+    return read_live_clean_table(out)
+
+
+def read_live_clean_table(out: Workspace) -> DataFrame:
+    """The clean table as of the last batch that ``stream_apply_changes`` stored in a folder."""
+    stored = UpsertTable(out, LIVE_CLEAN_TABLE, EMPLOYEE).read()
+    return stored.where(~F.col("is_hidden")).select(WORKFORCE_CLEAN.names)

@@ -161,7 +161,7 @@ def _awkward_lines(draw: random.Random, size: int) -> list[dict]:
     texts = ["", " x ", "fffe31", "a\rb", ","]
     texts += ['""', '""""', '"a,b"', '"a""b"', 'a"b', '"open', '"a"b']
     dates = ["", "2021-02-29", "2020-2-3", '"2020-01-31"', "2020-01-01 "]
-    dates += ["0000-01-01", "9999-12-31"]
+    dates += ["0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31"]
     numbers = ["", '"7"', "-0", "007", "4.50", "4.55", "0.125", "100"]
     numbers += ["1e1", "+1", ".5", "5.", " 5"]
     numbers += ["-9.9", "NaN", "2147483648", "\N{FULLWIDTH DIGIT ONE}", "1." + "0" * 45]

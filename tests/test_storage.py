@@ -3,6 +3,7 @@
 import csv
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -19,7 +20,7 @@ from emberwatch.schema import WORKFORCE_CLEAN, WORKFORCE_RAW
 from emberwatch.sources import deliveries, scratch
 from emberwatch.sources.csv_files import read_csv, write_csv
 from emberwatch.sources.inputs import SchemaError, require_columns
-from emberwatch.sources.store import Workspace
+from emberwatch.sources.store import APPENDED, WHOLE, Workspace, write_parquet
 from tests.datasets import AWKWARD_TEXTS, HEADER, add_file, employee, lines_of, write_tables
 from tests.support import assert_matches_statement, eligible, tuples
 
@@ -79,6 +80,16 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert out.replace("table", spark.range(5)).count() == out.read("table").count() == 5
 
 
+def test_only_replaced_versions_are_offered_for_expiry(spark, tmp_path):
+    result = Workspace(spark, str(tmp_path)).result("table")
+    written = [
+        result.commit(partial(write_parquet, spark.range(size)), tag).folder.path
+        for size, tag in [(1, WHOLE), (2, APPENDED), (4, WHOLE), (8, APPENDED), (16, APPENDED)]
+    ]
+    assert sorted(result.superseded()) == written[:2]
+    assert result.read().count() == 4 + 8 + 16
+
+
 def test_the_clean_table_is_replaced_also_in_the_catalog(spark, tmp_path):
     data = write_tables(tmp_path / "data", workforce_raw=[employee("EMP1")])
     out = str(tmp_path / "out")

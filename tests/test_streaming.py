@@ -1,5 +1,6 @@
 """Streams end with the same tables however their input is batched, stopped and resumed."""
 
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from emberwatch.operators.frames import small_frame
-from emberwatch.schema import CHECKINS, FATIGUE, PROBABILITY, WORKLOAD
+from emberwatch.schema import FATIGUE, PROBABILITY, WORKLOAD
 from emberwatch.sources.store import Workspace
 from emberwatch.streaming import checkins, sinks, workforce
 from emberwatch.streaming.sinks import ReportTable, SeenIds, UpsertTable
@@ -54,7 +55,7 @@ def test_resumes_without_losing_or_doubling_rows(spark, tmp_path, job):
 
 def test_late_checkins_reach_the_side_output_once(spark, tmp_path):
     weekly, _ = run_with_a_crash(spark, checkins.stream_weekly_kpis, "checkins", tmp_path)
-    late = rows(Workspace(spark, str(tmp_path / "out")).result("late_checkins").read_all(CHECKINS))
+    late = rows(Workspace(spark, str(tmp_path / "out")).read("late_checkins"))
     assert len({r["checkin_id"] for r in late}) == len(late) > 0
     assert len(late) == sum(week.late_count for week in weekly.collect())
     assert all((r["received_at"] - r["taken_at"]).total_seconds() > 168 * 3600 for r in late)
@@ -93,14 +94,17 @@ def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
     layout = "key string, value int"
     out = Workspace(spark, str(tmp_path))
-    table = UpsertTable(out, "table", StructType.fromDDL(layout), "key")
+    table = UpsertTable(out, "table", "key", StructType.fromDDL(layout))
     expected = [(None, 0), ("a", 0), ("a", 0), ("z", 0), ("z", 0)]
     table.start_from(small_frame(spark, expected, layout))
     for batch_id, key in enumerate("abacba"):
         table.upsert(small_frame(spark, [(key, batch_id + 1)], layout), batch_id)
         table.upsert(small_frame(spark, [(key, -1)], layout), batch_id)
         expected = [row for row in expected if row[0] != key] + [(key, batch_id + 1)]
-        assert sorted(tuples(table.read()), key=str) == sorted(expected, key=str)
+        assert Counter(tuples(UpsertTable(out, "table", "key").read())) == Counter(expected)
+    table.upsert(small_frame(spark, [("a", 9)], layout), 6)
+    with pytest.raises(ValueError, match="holds upserts"):
+        out.read("table")
 
 
 def test_an_id_arrives_first_only_once(spark, tmp_path, monkeypatch, large_scale_paths):
