@@ -60,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and print its first rows. Returns 1 if the data fails a check."""
+    """Run one job and print its first rows. Returns 1 if the data is missing or fails a check."""
     options = vars(build_parser().parse_args(arguments))
     name, rows_shown = options.pop("job"), options.pop("show")
     job = JOBS[name]
@@ -72,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = start_session()
     try:
         result = job(spark, **options)
-    except (SchemaError, GateError, TrainingError) as error:
+    except (FileNotFoundError, SchemaError, GateError, TrainingError) as error:
         log.error("%s stopped: %s", name, error)
         return 1
     if result_dir:

@@ -17,6 +17,8 @@ from emberwatch.operators.frames import rows_of
 # The cells of a confusion matrix by actual and predicted class.
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
+METRICS = ("accuracy", "precision", "recall", "f1")
+
 
 def count_where(df: DataFrame, condition: Column) -> Column:
     """Aggregate: the number of cases that meet a condition."""

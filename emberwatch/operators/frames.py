@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows, such as a model's coefficients, as a frame that needs no Python worker."""
+    """A few rows, such as a model's coefficients, as a frame that keeps their order if stored."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def rows_of(rows: Iterable[Mapping]) -> Column:

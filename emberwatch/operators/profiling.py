@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from emberwatch.functions.numbers import count_of, known
 from emberwatch.functions.text import matches_whole
 from emberwatch.operators.frames import aggregate_rows, small_frame
-from emberwatch.operators.ordering import ascending
 from emberwatch.operators.summaries import breakdown
 
 
@@ -66,11 +65,6 @@ def key_profile(
     )
 
 
-def value_counts(df: DataFrame, column: str) -> DataFrame:
-    """``row_count`` per value of one column, in value order with null last."""
-    return df.groupBy(column).agg(F.count("*").alias("row_count")).orderBy(*ascending(column))
-
-
 def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``row_count`` per ``column_name`` and ``level`` (the value as text), in one pass."""
     counts = breakdown(df, columns, row_count=F.count("*"))

@@ -45,9 +45,14 @@ def summary_stats(df: DataFrame, columns: Sequence[str], places: int = 4) -> Dat
     )
 
 
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """``row_count`` per value of one column, in value order with null last."""
+    return df.groupBy(column).agg(F.count("*").alias("row_count")).orderBy(*ascending(column))
+
+
 def class_share(df: DataFrame, column: str) -> DataFrame:
     """Per value, largest first: ``row_count``, its ``share`` (0 to 1) and ``pct`` to 2 places."""
-    counts = df.groupBy(column).agg(F.count("*").alias("row_count"))
+    counts = value_counts(df, column)
     total = counts.agg(F.sum("row_count")).scalar()
     return (
         counts.withColumn("_total", total)

@@ -35,8 +35,6 @@ from emberwatch.schema import (
 from emberwatch.session import side_by_side
 from emberwatch.sources.csv_files import read_csv
 
-CHART_FIGURES = "chart_figures"
-
 # The charts' settings: histogram bins, scatter points, and the trend line's span and points.
 HISTOGRAM_BINS = 30
 SCATTER_POINTS = 3000
@@ -54,6 +52,28 @@ MEAN_CHARTS = {
     7: WORKLOAD,
 }
 
+# The stored data sets, named by chart number.
+HISTOGRAM = "charts/1_histogram"
+MEANS = {number: f"charts/{number}_{column}" for number, column in MEAN_CHARTS.items()}
+SCATTER = "charts/6_scatter_points"
+TREND = "charts/6_trend_line"
+CORRELATIONS = "charts/8_correlations"
+HEATMAP = "charts/8_heatmap"
+BOXES = "charts/9_boxes"
+OUTLIERS = "charts/9_outliers"
+KEY_FIGURES = "charts/key_figures"
+CHART_RESULTS = (
+    HISTOGRAM,
+    *MEANS.values(),
+    SCATTER,
+    TREND,
+    CORRELATIONS,
+    HEATMAP,
+    BOXES,
+    OUTLIERS,
+    KEY_FIGURES,
+)
+
 
 def _histogram(rows: DataFrame, threshold: Decimal) -> DataFrame:
     return distributions.histogram(rows, BURN_RATE, HISTOGRAM_BINS, marker=threshold).select(
@@ -126,19 +146,20 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_charts(run: Run, employees: DataFrame) -> DataFrame:
     """Store each chart's data under ``charts/``, and then their key figures as one table."""
     charts = {
-        "1_histogram": _histogram(employees, run.threshold),
-        "6_scatter_points": _scatter_points(employees, run.seed),
-        "6_trend_line": _trend_line(employees),
-        "8_correlations": association.correlation_matrix(employees, NUMERIC_COLUMNS, places=2),
-        "9_boxes": _boxes(employees).withColumn("title", display_label(F.col("metric"))),
-        "9_outliers": _outliers(employees),
+        HISTOGRAM: _histogram(employees, run.threshold),
+        SCATTER: _scatter_points(employees, run.seed),
+        TREND: _trend_line(employees),
+        CORRELATIONS: association.correlation_matrix(employees, NUMERIC_COLUMNS, places=2),
+        BOXES: _boxes(employees).withColumn("title", display_label(F.col("metric"))),
+        OUTLIERS: _outliers(employees),
     }
     for number, column in MEAN_CHARTS.items():
         order = "value" if column in CATEGORIES else "key"
-        charts[f"{number}_{column}"] = group_mean(employees, column, BURN_RATE, order, places=None)
-    writes = (partial(run.out.replace, f"charts/{name}", df) for name, df in charts.items())
+        charts[MEANS[number]] = group_mean(employees, column, BURN_RATE, order, places=None)
+    writes = (partial(run.out.replace, name, df) for name, df in charts.items())
     stored = dict(zip(charts, side_by_side(run.spark, writes)))
-    return run.out.replace(CHART_FIGURES, _key_figures(stored))
+    run.out.replace(HEATMAP, association.as_heatmap(stored[CORRELATIONS], NUMERIC_COLUMNS))
+    return run.out.replace(KEY_FIGURES, _key_figures(stored))
 
 
 def _key_figures(charts: dict[str, DataFrame]) -> DataFrame:
@@ -149,19 +170,19 @@ def _key_figures(charts: dict[str, DataFrame]) -> DataFrame:
         )
 
     has_rows = F.col("n") > 0
-    line = charts["6_trend_line"].where(has_rows & (F.col("point_no") == 0))
+    line = charts[TREND].where(has_rows & (F.col("point_no") == 0))
     line_terms = line.unpivot([], ["slope", "intercept"], "term", "value")
-    correlations = charts["8_correlations"].where(has_rows)
-    boxes = charts["9_boxes"].where(has_rows)
+    correlations = charts[CORRELATIONS].where(has_rows)
+    boxes = charts[BOXES].where(has_rows)
     quartiles = boxes.unpivot("metric", list(distributions.QUARTILES), "quartile", "value")
     by_chart = {
-        1: figures(charts["1_histogram"], "bin_no", "employee_count"),
+        1: figures(charts[HISTOGRAM], "bin_no", "employee_count"),
         6: figures(line_terms, "term", "value"),
         8: figures(correlations, F.concat_ws(":", "col_a", "col_b"), "r"),
         9: figures(quartiles, F.concat_ws(":", "metric", "quartile"), "value"),
     }
     for number, column in MEAN_CHARTS.items():
-        by_chart[number] = figures(charts[f"{number}_{column}"], column, "avg_burn_rate")
+        by_chart[number] = figures(charts[MEANS[number]], column, "avg_burn_rate")
     return stack_results(by_chart, "chart")
 
 

@@ -1,8 +1,9 @@
 """The whole analysis, from the raw table to the watchlist, as stages that survive a stop."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from emberwatch.functions.numbers import count_of, rounded_ratio
 from emberwatch.operators.frames import union_all
 from emberwatch.operators.interpretation import feature_importances
-from emberwatch.plans.charts import CHART_FIGURES, write_charts
+from emberwatch.plans.charts import CHART_RESULTS, write_charts
 from emberwatch.plans.cohort import FEATURE_LABELS, Cohort, with_target
 from emberwatch.plans.predictions import (
+    CONFUSION_MATRIX,
+    FLAG_RATE,
     PREDICTIONS_EXPORT,
     SAVED_MODEL,
     WATCHLIST_EXPORT,
@@ -31,18 +34,27 @@ from emberwatch.plans.preparation import (
     write_clean_table,
     write_screened,
 )
-from emberwatch.plans.quality import QUALITY_REPORT, write_quality_report
+from emberwatch.plans.quality import QUALITY_REPORT, RAW_SCHEMA, write_quality_report
 from emberwatch.plans.questions import BUSINESS_ANSWERS, write_business_answers
 from emberwatch.plans.rules import FOREST, RISK_THRESHOLD, SEED
 from emberwatch.plans.run import Run, log
-from emberwatch.plans.training import MODEL_COMPARISON, compare, fit_all
+from emberwatch.plans.training import CLASS_BALANCE, MODEL_COMPARISON, fit_all, write_comparison
 from emberwatch.schema import ACTUAL
 from emberwatch.session import side_by_side
 from emberwatch.sources.csv_files import read_csv
 
+FOREST_IMPORTANCES = "forest_importances"
 HELD_OUT_SCORES = "held_out_scores"
 
 
+class Stage(NamedTuple):
+    """A step of the run. It is finished once all its results are stored under the run's tag."""
+
+    name: str
+    write: Callable[[Run], object]
+    results: Sequence[str]
+
+
 def run_raw_to_watchlist(
     spark: SparkSession,
     data_dir: str,
@@ -57,41 +69,44 @@ def run_raw_to_watchlist(
     files and settings, and ends with the same results as an unbroken run.
     """
     run = Run.start(spark, data_dir, output_dir, threshold, seed, model)
-    out = run.out
-    _finish(run, {QUALITY_REPORT: write_quality_report, CLEAN_TABLE: write_clean_table})
     _finish(
         run,
-        {
-            CLEAN_EXPORT: write_clean_export,
-            SCREENED: lambda run: write_screened(out, SCREENED, out.read(CLEAN_TABLE)),
-        },
+        Stage("profile", write_quality_report, [RAW_SCHEMA, QUALITY_REPORT]),
+        Stage("clean", write_clean_table, [CLEAN_TABLE]),
     )
-    employees = accepted(out.read(SCREENED))
     _finish(
         run,
-        {
-            HELD_OUT_SCORES: lambda run: _write_models(run, employees),
-            CHART_FIGURES: lambda run: write_charts(run, employees),
-            BUSINESS_ANSWERS: write_business_answers,
-        },
+        Stage("export", write_clean_export, [CLEAN_EXPORT]),
+        Stage("quarantine", _screen_clean_table, [SCREENED]),
     )
-    scored = out.read(HELD_OUT_SCORES)
+    employees = accepted(run.out.read(SCREENED))
+    modelled = [CLASS_BALANCE, MODEL_COMPARISON, FOREST_IMPORTANCES, SAVED_MODEL, HELD_OUT_SCORES]
     _finish(
         run,
-        {
-            PREDICTIONS_EXPORT: lambda run: write_predictions(run, scored),
-            WATCHLIST_EXPORT: lambda run: write_watchlist(run, scored),
-        },
+        Stage("models", partial(_write_models, employees=employees), modelled),
+        Stage("charts", partial(write_charts, employees=employees), CHART_RESULTS),
+        Stage("answers", write_business_answers, [BUSINESS_ANSWERS]),
+    )
+    scored = run.out.read(HELD_OUT_SCORES)
+    predicted = [CONFUSION_MATRIX, PREDICTIONS_EXPORT]
+    _finish(
+        run,
+        Stage("predictions", partial(write_predictions, scored=scored), predicted),
+        Stage("watchlist", partial(write_watchlist, scored=scored), [FLAG_RATE, WATCHLIST_EXPORT]),
     )
     return _key_counts(run)
 
 
-def _finish(run: Run, stages: Mapping[str, Callable[[Run], object]]) -> None:
-    """Run independent stages side by side. Each is named after the result that it commits last."""
-    pending = [name for name in stages if not run.out.is_current(name)]
-    for name in stages:
-        log.info("stage %s: %s", name, "running" if name in pending else "already finished")
-    side_by_side(run.spark, (partial(stages[name], run) for name in pending))
+def _finish(run: Run, *stages: Stage) -> None:
+    """Run the unfinished ones among independent stages, side by side."""
+    pending = [stage for stage in stages if not run.out.is_current(*stage.results)]
+    for stage in stages:
+        log.info("stage %s: %s", stage.name, "running" if stage in pending else "already finished")
+    side_by_side(run.spark, (partial(stage.write, run) for stage in pending))
+
+
+def _screen_clean_table(run: Run) -> None:
+    write_screened(run.out, SCREENED, run.out.read(CLEAN_TABLE))
 
 
 def _write_models(run: Run, employees: DataFrame) -> None:
@@ -104,8 +119,8 @@ def _write_models(run: Run, employees: DataFrame) -> None:
         run.spark,
         [
             lambda: score_held_out(cohort, scorer),
-            lambda: run.report(MODEL_COMPARISON, compare(cohort, models)),
-            lambda: run.report("forest_importances", importances),
+            lambda: write_comparison(run, cohort, models),
+            lambda: run.report(FOREST_IMPORTANCES, importances),
             lambda: run.out.commit(SAVED_MODEL, scorer.save),
         ],
     )
@@ -130,8 +145,13 @@ def _key_counts(run: Run) -> DataFrame:
     train_rows = F.col("clean_rows") - F.col("quarantined_rows") - F.col("test_rows")
     flagged_pct = rounded_ratio(100 * F.col("flagged"), "test_rows", 1, half_even=True)
     return parts.agg(*(F.max(name).alias(name) for name in parts.columns)).select(
-        *("raw_rows", "clean_rows", "quarantined_rows"),
+        "raw_rows",
+        "clean_rows",
+        "quarantined_rows",
         train_rows.alias("train_rows"),
-        *("test_rows", "test_positives", "flagged", "true_positives"),
+        "test_rows",
+        "test_positives",
+        "flagged",
+        "true_positives",
         flagged_pct.alias("flagged_pct"),
     )

@@ -59,9 +59,7 @@ def _latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the logged models by flag rate, accuracy, precision, recall, F1 and ROC AUC."""
     return curves.scorecard(read_cases(spark, data_dir), ACTUAL, SCORE, [MODEL], places=4).select(
-        MODEL,
-        *("cases", "positives", "flagged", "flagged_pct"),
-        *("accuracy", "precision", "recall", "f1", "roc_auc"),
+        MODEL, "cases", "positives", "flagged", "flagged_pct", *evaluation.METRICS, "roc_auc"
     )
 
 

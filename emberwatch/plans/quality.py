@@ -22,6 +22,7 @@ from emberwatch.plans.rules import (
 from emberwatch.plans.run import Run
 from emberwatch.schema import ATTRIBUTES, BURN_RATE, EMPLOYEE, FATIGUE, MEASURES, WORKLOAD
 
+RAW_SCHEMA = "raw_schema"
 QUALITY_REPORT = "quality_report"
 WHOLE_TABLE = "*"
 
@@ -62,7 +63,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
 
 def write_quality_report(run: Run) -> DataFrame:
-    run.report("raw_schema", profiling.describe_schema(run.raw))
+    run.report(RAW_SCHEMA, profiling.describe_schema(run.raw))
     return run.report(QUALITY_REPORT, quality_report(run.raw))
 
 

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from emberwatch.functions.numbers import count_of, ratio
 from emberwatch.operators.classifiers import fit_forest, fit_tree, solve_logistic, with_probability
 from emberwatch.operators.curves import scorecard
+from emberwatch.operators.evaluation import CELLS, METRICS
 from emberwatch.operators.features import ROWS, balanced_weights, weight_of
 from emberwatch.operators.frames import small_frame, stack_results, union_all
 from emberwatch.operators.interpretation import feature_importances, leaf_conditions, leaf_number
 from emberwatch.operators.sampling import stratified_folds, successive_holdouts
+from emberwatch.operators.summaries import class_balance
 from emberwatch.plans.cohort import (
     FEATURE_LABELS,
     MODEL_INPUTS,
@@ -33,6 +35,7 @@ from emberwatch.schema import EMPLOYEE, FEATURES, PROBABILITY
 from emberwatch.session import side_by_side
 from emberwatch.sources.scratch import materialize
 
+CLASS_BALANCE = "class_balance"
 MODEL_COMPARISON = "model_comparison"
 
 FOLDS = 5
@@ -58,13 +61,27 @@ def compare(cohort: Cohort, models: Mapping[str, PipelineModel]) -> DataFrame:
     held_out = cohort.cells.where("is_test")
     scoring = (partial(_scored_cells, model, held_out) for model in models.values())
     scored = dict(zip(models, side_by_side(held_out.sparkSession, scoring)))
-    return scorecard(stack_results(scored, "model"), TARGET, PROBABILITY, ["model"], 4).select(
+    cards = scorecard(stack_results(scored, "model"), TARGET, PROBABILITY, ["model"], places=4)
+    return cards.orderBy(F.array_position(F.lit(list(models)), F.col("model"))).select(
         "model",
         F.col("cases").alias("test_rows"),
         F.col("positives").alias("test_positives"),
-        *("tp", "fp", "fn", "tn"),
-        *("accuracy", "precision", "recall", "f1", "roc_auc"),
+        *CELLS,
+        *METRICS,
+        "roc_auc",
+    )
+
+
+def write_comparison(run: Run, cohort: Cohort, models: Mapping[str, PipelineModel]) -> DataFrame:
+    """Store the comparison, with the class balance that its accuracy must be read against."""
+    _, comparison = side_by_side(
+        run.spark,
+        [
+            lambda: run.report(CLASS_BALANCE, class_balance(cohort.employees, TARGET)),
+            lambda: run.report(MODEL_COMPARISON, compare(cohort, models)),
+        ],
     )
+    return comparison
 
 
 def train_and_compare_models(
@@ -81,7 +98,7 @@ def train_and_compare_models(
     run = Run.start(spark, data_dir, output_dir, threshold, seed)
     screened = write_screened(run.out, SCREENED, clean_rows(run.raw, run.threshold))
     cohort = Cohort.held_out(with_target(accepted(screened), run.threshold), run.seed)
-    return run.report(MODEL_COMPARISON, compare(cohort, fit_all(cohort, run.seed)))
+    return write_comparison(run, cohort, fit_all(cohort, run.seed))
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +178,9 @@ def cross_validate_models(spark: SparkSession, data_dir: str, seed: int = SEED)
         "fold",
         F.col("cases").alias("test_rows"),
         F.col("positives").alias("test_positives"),
-        *("precision", "recall", "roc_auc"),
+        "precision",
+        "recall",
+        "roc_auc",
     )
 
 

@@ -176,7 +176,11 @@ def early_warning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         MODEL,
         "age_weeks",
         F.col("cases").alias("pairs"),
-        *("positives", "flagged", "tp", "recall", "precision"),
+        "positives",
+        "flagged",
+        "tp",
+        "recall",
+        "precision",
     )
 
 

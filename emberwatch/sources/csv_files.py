@@ -44,24 +44,26 @@ def write_csv(
     df.select(*(columns or df.columns)).write.options(**_DIALECT, lineSep="\n").csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str = "\n"
-) -> DataFrame:
-    """Read CSV files with a header, failing on a wrong header or a malformed record.
+def reading_options() -> dict:
+    """Reader options that fail on a wrong header or a malformed record.
 
-    Without a schema the types are inferred, which costs another pass over the files.
+    Fields may span lines, so a file cannot be split: a large table should come as many files.
     """
-    reader = spark.read.options(
+    return {
         **_DIALECT,
-        lineSep=line_end,
-        multiLine=True,
-        mode="FAILFAST",
-        enforceSchema=False,
-        unescapedQuoteHandling="RAISE_ERROR",
+        "multiLine": True,
+        "mode": "FAILFAST",
+        "enforceSchema": False,
+        "unescapedQuoteHandling": "RAISE_ERROR",
         # An unquoted empty field is always null. A null marker that no file contains keeps
         # Spark from turning quoted empty text into null too.
-        nullValue=uuid4().hex,
-    )
+        "nullValue": uuid4().hex,
+    }
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read CSV files with a header. Without a schema, another pass infers the types."""
+    reader = spark.read.options(**reading_options())
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     return reader.csv(path)
 

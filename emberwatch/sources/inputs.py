@@ -1,10 +1,11 @@
-"""The input tables: ``<data folder>/<table>.parquet``, as one file or a folder of files."""
+"""The input tables: ``<table>.parquet`` or ``<table>.csv``, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberwatch.schema import INPUT_TABLES
+from emberwatch.sources.csv_files import read_csv, reading_options
 from emberwatch.sources.files import Location
 
 
@@ -25,13 +26,12 @@ def require_columns(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(schema.names)
 
 
-def table_path(data_dir: str, table: str) -> str:
-    return f"{data_dir}/{table}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table, checked against its declared schema."""
-    return require_columns(spark.read.parquet(table_path(data_dir, table)), INPUT_TABLES[table])
+    path, schema = _locate(spark, data_dir, table).path, INPUT_TABLES[table]
+    if path.endswith(".csv"):
+        return read_csv(spark, path, schema)
+    return require_columns(spark.read.parquet(path), schema)
 
 
 def read_stream(
@@ -41,15 +41,25 @@ def read_stream(
     reader = spark.readStream.schema(INPUT_TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(data_dir, table)
-    if Location(spark, path).is_file():
-        # A file source takes a folder or a pattern, so a lone file is named by a pattern.
-        path = table_path(data_dir, f"{{{table}}}")
-    return reader.parquet(path)
+    location = _locate(spark, data_dir, table)
+    stem, _, file_format = location.path.rpartition(".")
+    if file_format == "csv":
+        reader = reader.options(**reading_options())
+    # A file source takes a folder or a pattern, so a lone file is named by a pattern.
+    path = f"{stem}.{{{file_format}}}" if location.is_file() else location.path
+    return reader.format(file_format).load(path)
 
 
 def fingerprint(spark: SparkSession, data_dir: str, table: str) -> int:
     """A number that changes when a file of the table is added, removed or rewritten."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = files.load(table_path(data_dir, table))
+    listing = files.load(_locate(spark, data_dir, table).path)
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def _locate(spark: SparkSession, data_dir: str, table: str) -> Location:
+    for file_format in ("parquet", "csv"):
+        location = Location(spark, f"{data_dir}/{table}.{file_format}")
+        if location.exists():
+            return location
+    raise FileNotFoundError(f"{data_dir} holds neither {table}.parquet nor {table}.csv")

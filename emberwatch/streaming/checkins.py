@@ -230,8 +230,10 @@ def stream_risk_scores(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         with seen.first_arrivals(batch, batch_id) as new:
-            rows = materialize(lookup(new, employees, [EMPLOYEE]))
-            scores.append(with_prediction(forest, rows), batch_id)
+            # Picking out the batch's employees first keeps the whole roster out of the shuffle.
+            ids = materialize(new.select(EMPLOYEE).distinct())
+            respondents = materialize(lookup(employees, ids, [EMPLOYEE], "left_semi"))
+            scores.append(with_prediction(forest, lookup(new, respondents, [EMPLOYEE])), batch_id)
 
     catch_up(for_each_batch(complete_cases(arriving, answers), score), out, name)
     return scores.read()

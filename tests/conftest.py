@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # Tests run thousands of tiny queries, so compiling costs more than running.
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # Far from UTC, so that a job that leans on the session's zone gets its days wrong.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

@@ -104,7 +104,7 @@ def test_regression_equals_a_direct_solve(spark, data):
 def test_three_models_are_compared_on_one_test_set(spark, sample_data):
     employees = eligible(sample_data).values()
     compared = rows(training.train_and_compare_models(spark, sample_data))
-    assert {r["model"] for r in compared} == set(cohort.MODELS)
+    assert [r["model"] for r in compared] == list(cohort.MODELS)
     for r in compared:
         assert (r["test_rows"], r["test_positives"]) == held_out_sizes(employees)
         assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["test_rows"]

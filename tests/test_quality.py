@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from emberwatch.operators import profiling, validation
+from emberwatch.operators import profiling, summaries, validation
 from emberwatch.operators.cleaning import complete_cases, with_risk_label
 from emberwatch.operators.frames import small_frame
 from emberwatch.plans import quality, questions, rules
@@ -70,7 +70,7 @@ def test_repeats_are_told_from_conflicts(spark, data):
 
 
 def test_value_counts_put_null_last(spark, data):
-    counts = profiling.value_counts(rules.read_raw(spark, data), "wfh_setup_available")
+    counts = summaries.value_counts(rules.read_raw(spark, data), "wfh_setup_available")
     assert tuples(counts) == [("Yes", 11), (None, 1)]
 
 

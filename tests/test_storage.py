@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberwatch.operators.frames import small_frame
-from emberwatch.plans import intake, preparation, questions
+from emberwatch.plans import intake, preparation, quality, questions
 from emberwatch.schema import WORKFORCE_CLEAN, WORKFORCE_RAW
 from emberwatch.sources import deliveries, scratch
 from emberwatch.sources.csv_files import read_csv, write_csv
-from emberwatch.sources.inputs import SchemaError, require_columns
+from emberwatch.sources.inputs import SchemaError, read_table, require_columns
 from emberwatch.sources.store import APPENDED, WHOLE, Workspace, write_parquet
+from emberwatch.streaming.workforce import stream_clean_table
 from tests.datasets import AWKWARD_TEXTS, HEADER, add_file, employee, lines_of, write_tables
 from tests.support import assert_matches_statement, eligible, tuples
 
@@ -47,7 +48,7 @@ def test_reading_csv_fails_on_a_wrong_header_or_record(spark, tmp_path, text):
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "part.csv").write_bytes(b"a,b\r\n1,0.5\r\n,1.5\r\n")
-    assert tuples(read_csv(spark, str(tmp_path), line_end="\r\n")) == [(1, 0.5), (None, 1.5)]
+    assert tuples(read_csv(spark, str(tmp_path))) == [(1, 0.5), (None, 1.5)]
 
 
 def test_export_files_are_plain_csv_in_name_order(spark, awkward_data, large_scale_paths, tmp_path):
@@ -64,6 +65,15 @@ def test_export_files_are_plain_csv_in_name_order(spark, awkward_data, large_sca
     assert max(map(len, parts)) < len(expected) / 5
 
 
+def test_an_input_table_can_be_csv(spark, awkward_data, tmp_path):
+    write_csv(read_table(spark, awkward_data, "workforce_raw"), f"{tmp_path}/workforce_raw.csv")
+    for job in (preparation.build_clean_table, quality.profile_raw_table, stream_clean_table):
+        result = job(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_matches_statement(job, result, awkward_data)
+    with pytest.raises(FileNotFoundError, match="checkins"):
+        read_table(spark, str(tmp_path), "checkins")
+
+
 def test_input_with_a_wrong_column_is_refused(spark):
     raw = spark.createDataFrame([], WORKFORCE_RAW)
     broken = raw.drop("gender").withColumn("burn_rate", F.col("burn_rate").cast("double"))
