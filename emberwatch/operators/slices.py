@@ -130,22 +130,21 @@ class Slices:
 
     def label(self, df: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column, which never decreases along a group's order."""
-        labelled = df.withColumn(SLICE, F.lit(0))
         if not self.cuts:
-            return labelled
-        types = [_sql_type(value) for value in self.cuts[0]]
-        key_type = f"struct<{', '.join(f'part{i}: {name}' for i, name in enumerate(types))}>"
-        key = F.struct(_group_hash(self.group), *(_sortable(df, name) for name in self.order))
-        labelled = labelled.withColumn("_cut_key", F.when(self.is_cut, key.cast(key_type)))
-        cuts = F.expr(f"array({', '.join(map(_struct_literal, self.cuts))})::array<{key_type}>")
-        # A binary search for the number of cuts passed. Spelling out its steps keeps it in
-        # generated code, where a higher-order function would be interpreted.
-        passed = F.col(SLICE)
-        for power in reversed(range(len(self.cuts).bit_length())):
-            further = passed + 2**power
-            is_beyond = F.col("_cut_key") >= F.get(cuts, further - 1)
-            labelled = labelled.withColumn(SLICE, F.when(is_beyond, further).otherwise(passed))
-        return labelled.drop("_cut_key")
+            return df.withColumn(SLICE, F.lit(0))
+        parts = [_group_hash(self.group), *(_sortable(df, name) for name in self.order)]
+        key = {f"_key_{i}": part for i, part in enumerate(parts)}
+        cuts = [_constant_array(values) for values in zip(*self.cuts)]
+
+        def advance(passed: Column, step: Column) -> Column:
+            cut = [F.get(values, passed + step - 1) for values in cuts]
+            return F.when(_at_or_after([*map(F.col, key)], cut), passed + step).otherwise(passed)
+
+        # A binary search for the number of cuts passed. It must stay one expression: written as
+        # successive columns, Catalyst may inline each step into the next, and the plan explodes.
+        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+        cuts_passed = F.when(self.is_cut, F.aggregate(F.lit(steps), F.lit(0), advance))
+        return df.withColumns(key).withColumn(SLICE, F.coalesce(cuts_passed, F.lit(0))).drop(*key)
 
     def scan(self, df: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. The rows of the cut groups are read a second time."""
@@ -197,10 +196,13 @@ def _sortable(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("long" if isinstance(data_type, IntegralType) else "double")
 
 
-def _sql_type(value: int | float) -> str:
-    return "bigint" if isinstance(value, int) else "double"
+def _at_or_after(key: Sequence[Column], cut: Sequence[Column]) -> Column:
+    if len(key) == 1:
+        return key[0] >= cut[0]
+    return F.when(key[0] == cut[0], _at_or_after(key[1:], cut[1:])).otherwise(key[0] > cut[0])
 
 
-def _struct_literal(cut: tuple) -> str:
-    values = (f"{_sql_type(value)}('{value!r}')" for value in cut)
-    return f"struct({', '.join(values)})"
+def _constant_array(values: Sequence[int | float]) -> Column:
+    """One text that Spark folds into an array. A literal per value would bloat the plan."""
+    element = "bigint" if isinstance(values[0], int) else "double"
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{element}>")

@@ -1,5 +1,6 @@
 """The operators that spread hot groups over tasks give the same rows as the plain ones."""
 
+import math
 from collections import Counter
 from datetime import timedelta
 
@@ -10,7 +11,15 @@ from pyspark.sql import functions as F
 from emberwatch.operators import joins, timelines
 from emberwatch.operators.frames import small_frame
 from emberwatch.operators.ordering import latest_per_key, with_row_number
-from emberwatch.operators.slices import SLICE, Slices, following, previous, running_sum, whole_group
+from emberwatch.operators.slices import (
+    MAX_SLICES,
+    SLICE,
+    Slices,
+    following,
+    previous,
+    running_sum,
+    whole_group,
+)
 from tests.support import tuples
 
 ROWS = 6_000
@@ -40,6 +49,14 @@ def test_no_slice_holds_much_more_than_its_share(events):
     assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < ROWS / 12
 
 
+def test_rows_find_their_slice_among_the_most_cuts(spark):
+    cuts = [(0, -math.inf), *((0, step / 8) for step in range(MAX_SLICES - 1))]
+    values = spark.range(-1, 2 * MAX_SLICES - 2).select("id", (F.col("id") / 16).alias("x"))
+    slices = Slices([], ["x"], cuts)
+    assert slices.label(values).where(F.col(SLICE) != F.floor(F.col("id") / 2) + 2).count() == 0
+    assert slices.scan(values, place=running_sum(F.lit(1))).where("place <> id + 2").count() == 0
+
+
 @pytest.mark.parametrize("group", [["key"], []])
 def test_sliced_scans_equal_plain_windows(events, group):
     history = Window.partitionBy(*group).orderBy("at", "id")
