@@ -39,14 +39,14 @@ def quality_report(raw: DataFrame) -> DataFrame:
         )
 
     shape = profiling.table_shape(raw)
-    id_checks = ("unique_ids", "min_len", "max_len", "non_conforming_ids", "repeated_keys")
+    id_figures = ("unique_ids", "min_len", "max_len", "non_conforming_ids", "repeated_keys")
     return union_all(
         [
             findings(shape, {(check, WHOLE_TABLE): F.col(check) for check in shape.columns}),
             findings(profiling.duplicate_rows(raw), {("repeated_rows", WHOLE_TABLE): F.count("*")}),
             findings(
                 profiling.key_profile(raw, EMPLOYEE, ID_PATTERN),
-                {(check, EMPLOYEE): F.col(check) for check in id_checks},
+                {(check, EMPLOYEE): F.col(check) for check in id_figures},
             ),
             profiling.null_counts(raw).unpivot("column_name", "missing", "check_name", "figure"),
             findings(
