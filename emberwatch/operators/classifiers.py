@@ -1,8 +1,9 @@
-"""Class-weighted binary classifiers from MLlib, fitted on cells of identical rows.
+"""Class-weighted binary classifiers from MLlib.
 
-Rows with the same features and class are counted once, and MLlib iterates over those cells with
-the counts as weights. Every row has its full effect, but the cost of a fit follows the number of
-cells and hardly grows with the table.
+Rows with the same features and class are counted into one cell. The logistic regression and the
+tree iterate over those cells with the counts as weights, which gives exactly the model of the
+rows at a cost that hardly grows with the table. The forest's bootstrap draws single rows, so it is
+given single rows.
 
 Trees are grown by MLlib's regressors on the label of 0 or 1. That label's variance is half its
 Gini impurity, so the splits and importances are those of a Gini classifier, and a leaf predicts
@@ -29,6 +30,10 @@ from emberwatch.sources.scratch import materialize
 # Enough for a split point between any two steps of a score from 0.0 to 10.0.
 SPLIT_CANDIDATES = 128
 
+TREE_DEPTH, FOREST_DEPTH, FOREST_TREES = 6, 8, 200
+MAX_TRAINING_ROWS = 2_000_000
+_ROWS_PER_BLOCK = 100_000
+
 MAX_ITERATIONS = 1000
 # Newton's method squares the error at each step, so what remains after one this small is noise.
 _LAST_STEP = 1e-6
@@ -57,8 +62,11 @@ class TrainingSet:
     cell_count: int
 
     @classmethod
-    def of(cls, df: DataFrame, features: Sequence[str], label: str) -> "TrainingSet":
-        cells = materialize(count_cells(df, [*features, label]))
+    def of(
+        cls, df: DataFrame, features: Sequence[str], label: str, weight: str | None = None
+    ) -> "TrainingSet":
+        """``weight`` names a column that says how many rows each one of ``df`` stands for."""
+        cells = materialize(count_cells(df, [*features, label], weight))
         cell_count, *sizes = cells.agg(
             F.count("*"), *(F.sum(F.when(F.col(label) == c, F.col(ROWS))) for c in (0, 1))
         ).first()
@@ -79,6 +87,17 @@ class TrainingSet:
                 raise TrainingError(f"class {label} has no training rows")
         return self
 
+    def sample(self, max_rows: int | None, seed: int) -> "TrainingSet":
+        """All rows if they are at most ``max_rows``, else a random sample of about that many.
+
+        Every cell keeps the same share of its rows, rounded up or down by lot.
+        """
+        if max_rows is None or self.rows <= max_rows:
+            return self
+        lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *self.cells.columns), 11) / 2.0**53
+        kept = self.cells.withColumn(ROWS, F.floor(F.col(ROWS) * (max_rows / self.rows) + lot))
+        return self.of(kept.where(F.col(ROWS) > 0), self.features, self.label, weight=ROWS)
+
 
 def fit_logistic(training: TrainingSet, c: float = 1.0, balanced: bool = True) -> PipelineModel:
     """Logistic regression on standardized features.
@@ -138,7 +157,7 @@ def solve_logistic(training: TrainingSet, c: float = 1.0) -> LogisticSolution:
     return LogisticSolution(terms.tolist(), iterations, converged)
 
 
-def fit_tree(training: TrainingSet, seed: int, max_depth: int = 6) -> PipelineModel:
+def fit_tree(training: TrainingSet, seed: int, max_depth: int = TREE_DEPTH) -> PipelineModel:
     """A decision tree by Gini impurity, with balanced class weights."""
     estimator = DecisionTreeRegressor(
         maxDepth=max_depth, maxBins=SPLIT_CANDIDATES, seed=seed, **_COLUMNS
@@ -148,11 +167,17 @@ def fit_tree(training: TrainingSet, seed: int, max_depth: int = 6) -> PipelineMo
 
 
 def fit_forest(
-    training: TrainingSet, seed: int, trees: int = 200, max_depth: int = 8
+    training: TrainingSet,
+    seed: int,
+    trees: int = FOREST_TREES,
+    max_depth: int = FOREST_DEPTH,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
 ) -> PipelineModel:
     """A random forest with balanced class weights.
 
-    Each split tries the square root of the number of features, rounded down.
+    Each tree draws its own bootstrap of the rows, and each split tries the square root of the
+    number of features, rounded down. A table with more than ``max_training_rows`` is sampled down
+    to that many first; with None the forest sees every row, however many.
     """
     estimator = RandomForestRegressor(
         numTrees=trees,
@@ -163,8 +188,8 @@ def fit_forest(
         seed=seed,
         **_COLUMNS,
     )
-    most_bundles = math.ceil(math.cbrt(training.cell_count**2 * training.rows))
-    weighted = fixed_layout(_weighted(training, _bundles(training.cells)), most_bundles)
+    training = training.sample(max_training_rows, seed)
+    weighted = fixed_layout(_weighted(training, _single_rows(training.cells)), training.rows)
     return _fit(weighted, [_assembler(training.features)], estimator)
 
 
@@ -186,26 +211,20 @@ def fixed_layout(cells: DataFrame, size: int) -> DataFrame:
     return cells.repartition(partitions, *cells.columns).sortWithinPartitions(*cells.columns)
 
 
-def _bundles(cells: DataFrame) -> DataFrame:
-    """Split each cell into near-equal bundles, as many as the cube root of its rows.
-
-    The bootstrap draws whole input rows. Drawing bundles keeps a tree from losing a large cell
-    altogether, which would never happen if it drew the cell's rows one by one.
-    """
-    rows, bundle, bundles = F.col(ROWS), F.col("_bundle"), F.round(F.cbrt(ROWS)).cast("long")
-    return cells.withColumn("_bundle", F.explode(F.sequence(F.lit(0), bundles - 1))).withColumn(
-        ROWS, F.call_function("div", rows + bundle, bundles)
-    )
+def _single_rows(cells: DataFrame) -> DataFrame:
+    """Each cell's rows again, numbered by ``_copy``. A large cell is unpacked by many tasks."""
+    last, first = F.col(ROWS) - 1, F.col("_first")
+    firsts = F.sequence(F.lit(0), last, F.lit(_ROWS_PER_BLOCK))
+    blocks = cells.withColumn("_first", F.explode(firsts))
+    copies = F.sequence(first, F.least(first + _ROWS_PER_BLOCK - 1, last))
+    rows = blocks.repartition(*blocks.columns).withColumn("_copy", F.explode(copies))
+    return rows.drop("_first").withColumn(ROWS, F.lit(1))
 
 
 def _weighted(training: TrainingSet, cells: DataFrame, balanced: bool = True) -> DataFrame:
     if not training.rows:
         raise TrainingError("there are no training rows")
     weights = balanced_weights(training.class_rows) if balanced else {0: 1.0, 1: 1.0}
-    # On this binary grid every sum of weights is exact in a double, so the order in which tasks
-    # finish cannot tip the choice between two equally good splits.
-    grid = 2.0 ** max(50 - training.rows.bit_length(), 10)
-    weights = {c: round(weight * grid) / grid for c, weight in weights.items()}
     return cells.select(
         "*",
         F.col(training.label).cast("double").alias("_label", metadata=_TWO_CLASSES),

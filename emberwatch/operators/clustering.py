@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ def with_segments(df: DataFrame, columns: Sequence[str], k: int, seed: int) -> D
 
 
 def _best_clustering(points: DataFrame, k: int, seed: int) -> DataFrame:
-    """Run k-means from several starts, and keep the tightest result with no empty cluster."""
+    """Run k-means from several starts, and keep the tightest that converged on ``k`` clusters."""
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
 
     def start(number: int):
@@ -69,11 +69,14 @@ def _best_clustering(points: DataFrame, k: int, seed: int) -> DataFrame:
         )
         return lambda: estimator.fit(vectors)
 
+    def is_usable(model: KMeansModel) -> bool:
+        summary = model.summary
+        return summary.numIter < MAX_ITERATIONS and sum(map(bool, summary.clusterSizes)) == k
+
     for attempt in range(MAX_ATTEMPTS):
         numbers = range(attempt * STARTS, (attempt + 1) * STARTS)
         models = side_by_side(points.sparkSession, map(start, numbers))
-        complete = [m for m in models if sum(map(bool, m.summary.clusterSizes)) == k]
-        if complete:
-            best = min(complete, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
+        if usable := list(filter(is_usable, models)):
+            best = min(usable, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
             return best.transform(vectors).drop("features")
-    raise TrainingError(f"no start gave {k} non-empty segments")
+    raise TrainingError(f"no start converged on {k} non-empty segments")

@@ -1,7 +1,7 @@
 """How well predictions match outcomes.
 
-``label`` and ``prediction`` name columns of 0 and 1, and the figures describe class 1. A frame
-with a ``rows`` column is taken as cells that stand for that many cases each.
+``label`` and ``prediction`` name columns of 0 and 1, and the figures describe class 1. Each row is
+one case, unless ``weight`` names a column that says how many it stands for.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.functions.numbers import count_of, ratio_or_zero, rounded_ratio
-from emberwatch.operators.features import ROWS
 from emberwatch.operators.frames import rows_of
 
 # The cells of a confusion matrix by actual and predicted class.
@@ -20,36 +19,36 @@ CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 METRICS = ("accuracy", "precision", "recall", "f1")
 
 
-def count_where(df: DataFrame, condition: Column) -> Column:
+def count_where(condition: Column, weight: str | None = None) -> Column:
     """Aggregate: the number of cases that meet a condition."""
-    return count_of(F.when(condition, F.col(ROWS))) if ROWS in df.columns else F.count_if(condition)
+    return count_of(F.when(condition, F.col(weight))) if weight else F.count_if(condition)
 
 
-def confusion_sums(df: DataFrame, label: str, prediction: str) -> dict[str, Column]:
+def confusion_sums(label: str, prediction: str, weight: str | None = None) -> dict[str, Column]:
     """The aggregates ``tp``, ``fp``, ``fn`` and ``tn``."""
     return {
-        cell: count_where(df, (F.col(label) == actual) & (F.col(prediction) == predicted))
+        cell: count_where((F.col(label) == actual) & (F.col(prediction) == predicted), weight)
         for cell, (actual, predicted) in CELLS.items()
     }
 
 
 def confusion_counts(
-    df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()
+    df: DataFrame, label: str, prediction: str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """Per group: ``tp``, ``fp``, ``fn`` and ``tn``."""
-    sums = confusion_sums(df, label, prediction)
+    sums = confusion_sums(label, prediction, weight)
     return df.groupBy(*by).agg(*(total.alias(cell) for cell, total in sums.items()))
 
 
 def confusion_matrix(
-    df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()
+    df: DataFrame, label: str, prediction: str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """Four rows per group, empty cells included: the two classes and their ``cases``."""
     cells = rows_of(
         {label: actual, prediction: predicted, "cases": F.col(cell)}
         for cell, (actual, predicted) in CELLS.items()
     )
-    return confusion_counts(df, label, prediction, by).select(*by, cells)
+    return confusion_counts(df, label, prediction, by, weight).select(*by, cells)
 
 
 def _fractions() -> dict[str, tuple[Column, Column]]:

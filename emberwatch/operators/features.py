@@ -18,14 +18,13 @@ MAX_INLINE_LEVELS = 256
 _CODES = "column_name string, level string, code int"
 
 
-def count_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def count_cells(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """One row per distinct combination of ``columns``, with the number of ``rows`` it stands for.
 
-    Columns on short scales put any number of rows into a few thousand cells. Models are fitted
-    and scored on cells, with the counts as weights. ``df`` may itself consist of finer cells.
+    Columns on short scales put any number of rows into a few thousand cells. If ``df`` consists
+    of finer cells itself, ``weight`` names the column that holds their sizes.
     """
-    rows = F.sum(ROWS) if ROWS in df.columns else F.count("*")
-    return df.groupBy(*columns).agg(rows.alias(ROWS))
+    return df.groupBy(*columns).agg((F.sum(weight) if weight else F.count("*")).alias(ROWS))
 
 
 def code_name(column: str) -> str:

@@ -45,14 +45,18 @@ def summary_stats(df: DataFrame, columns: Sequence[str], places: int = 4) -> Dat
     )
 
 
-def value_counts(df: DataFrame, column: str) -> DataFrame:
-    """``row_count`` per value of one column, in value order with null last."""
-    return df.groupBy(column).agg(F.count("*").alias("row_count")).orderBy(*ascending(column))
+def value_counts(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """``row_count`` per value of one column, in value order with null last.
+
+    ``weight`` names a column that says how many rows each one stands for.
+    """
+    rows = F.sum(weight) if weight else F.count("*")
+    return df.groupBy(column).agg(rows.alias("row_count")).orderBy(*ascending(column))
 
 
-def class_share(df: DataFrame, column: str) -> DataFrame:
+def class_share(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """Per value, largest first: ``row_count``, its ``share`` (0 to 1) and ``pct`` to 2 places."""
-    counts = value_counts(df, column)
+    counts = value_counts(df, column, weight)
     total = counts.agg(F.sum("row_count")).scalar()
     return (
         counts.withColumn("_total", total)
@@ -66,9 +70,9 @@ def class_share(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def class_balance(df: DataFrame, label: str) -> DataFrame:
+def class_balance(df: DataFrame, label: str, weight: str | None = None) -> DataFrame:
     """Each class's ``share`` of the labelled rows, largest first."""
-    return class_share(df.where(F.isnotnull(label)), label).select(label, "share")
+    return class_share(df.where(F.isnotnull(label)), label, weight).select(label, "share")
 
 
 def group_mean(

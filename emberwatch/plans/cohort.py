@@ -12,6 +12,7 @@ from emberwatch.operators import sampling
 from emberwatch.operators.classifiers import TrainingSet, fit_forest, fit_logistic, fit_tree
 from emberwatch.operators.cleaning import HIGH_RISK, with_binary_target, with_risk_label
 from emberwatch.operators.features import (
+    ROWS,
     CategoryCodes,
     Scaler,
     balanced_weights,
@@ -106,7 +107,7 @@ class Cohort:
     def training_set(self, where: Column | None = None) -> TrainingSet:
         """The ``training_cells`` ready for a fit, or those among them that meet a condition."""
         cells = self.training_cells if where is None else self.training_cells.where(where)
-        return TrainingSet.of(cells, MODEL_INPUTS, TARGET)
+        return TrainingSet.of(cells, MODEL_INPUTS, TARGET, weight=ROWS)
 
     def scorer(self, model: PipelineModel) -> Scorer:
         return Scorer(model, self.codes, FEATURES)

@@ -61,7 +61,8 @@ def compare(cohort: Cohort, models: Mapping[str, PipelineModel]) -> DataFrame:
     held_out = cohort.cells.where("is_test")
     scoring = (partial(_scored_cells, model, held_out) for model in models.values())
     scored = dict(zip(models, side_by_side(held_out.sparkSession, scoring)))
-    cards = scorecard(stack_results(scored, "model"), TARGET, PROBABILITY, ["model"], places=4)
+    cells = stack_results(scored, "model")
+    cards = scorecard(cells, TARGET, PROBABILITY, ["model"], places=4, weight=ROWS)
     return cards.orderBy(F.array_position(F.lit(list(models)), F.col("model"))).select(
         "model",
         F.col("cases").alias("test_rows"),
@@ -77,7 +78,7 @@ def write_comparison(run: Run, cohort: Cohort, models: Mapping[str, PipelineMode
     _, comparison = side_by_side(
         run.spark,
         [
-            lambda: run.report(CLASS_BALANCE, class_balance(cohort.employees, TARGET)),
+            lambda: run.report(CLASS_BALANCE, class_balance(cohort.cells, TARGET, weight=ROWS)),
             lambda: run.report(MODEL_COMPARISON, compare(cohort, models)),
         ],
     )
@@ -173,7 +174,7 @@ def cross_validate_models(spark: SparkSession, data_dir: str, seed: int = SEED)
     # The forests take longest, so they start first.
     trials = (partial(trial, name, fold) for name, fold in product(reversed(MODELS), folds))
     scored = union_all(side_by_side(spark, trials))
-    return scorecard(scored, TARGET, PROBABILITY, ["model", "fold"]).select(
+    return scorecard(scored, TARGET, PROBABILITY, ["model", "fold"], weight=ROWS).select(
         "model",
         "fold",
         F.col("cases").alias("test_rows"),
@@ -204,7 +205,7 @@ def tune_forest(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFra
     trials = (partial(trial, *setting) for setting in product(TUNED_DEPTHS, TUNED_SIZES))
     scored = union_all(side_by_side(spark, trials))
     best_first = Window.orderBy(F.desc_nulls_last("roc_auc"), "trees", "max_depth")
-    return scorecard(scored, TARGET, PROBABILITY, ["max_depth", "trees"]).select(
+    return scorecard(scored, TARGET, PROBABILITY, ["max_depth", "trees"], weight=ROWS).select(
         "max_depth",
         "trees",
         F.lit(training.rows).cast("long").alias("train_rows"),

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from emberwatch.operators import features
+from emberwatch.operators import clustering, features
 from emberwatch.operators.classifiers import (
     TrainingError,
     TrainingSet,
@@ -72,6 +73,40 @@ def test_a_tree_on_cells_is_the_gini_tree_on_rows(table):
     assert all(p == pytest.approx(share, abs=1e-9) for p, share in shares)
 
 
+@pytest.mark.parametrize("scale, bound", [(1, None), (10**8, 10_000)], ids=["whole", "bounded"])
+def test_the_bootstrap_draws_single_rows(spark, scale, bound):
+    cells = small_frame(spark, [(1, 0, 8000 * scale), (1, 1, 2000 * scale)], "x int, y int, n long")
+    training = TrainingSet.of(cells, ["x"], "y", weight="n")
+    forest = fit_forest(training, seed=1, trees=100, max_training_rows=bound).stages[-1]
+    shares = [tree.predict(Vectors.dense(1.0)) for tree in forest.trees]
+    # Each class's count is Poisson, which gives the weighted share of class 1 this deviation.
+    assert np.std(shares) == pytest.approx((1 / 8000 + 1 / 2000) ** 0.5 / 4, rel=0.25)
+    assert np.mean(shares) == pytest.approx(0.5, abs=0.003)
+
+
+def test_class_weights_stay_exact_for_a_trillion_rows(spark):
+    x, y = np.repeat(np.arange(4), 2), np.tile([0, 1], 4)
+    n = np.array([401, 3, 290, 11, 170, 37, 31, 53]) * 10**9 + 7
+    cells = small_frame(spark, np.column_stack([x, y, n]).tolist(), "x int, y int, n long")
+    centred = x - np.average(x, weights=n)
+    design = np.column_stack([np.ones(8), centred / np.average(centred**2, weights=n) ** 0.5])
+    weights = n * (n.sum() / (2 * np.bincount(y, n)[y]))
+    penalty, beta = np.diag([0, 1]), np.zeros(2)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-design @ beta))
+        hessian = (design.T * weights * p * (1 - p)) @ design + penalty
+        beta -= np.linalg.solve(hessian, design.T @ (weights * (p - y)) + penalty @ beta)
+    solution = solve_logistic(TrainingSet.of(cells, ["x"], "y", weight="n"))
+    np.testing.assert_allclose(solution.terms, beta, atol=1e-8, rtol=0)
+
+
+def test_segments_that_have_not_converged_are_refused(table, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(clustering, "MAX_ATTEMPTS", 1)
+    with pytest.raises(TrainingError, match="no start converged"):
+        clustering.with_segments(table, FEATURES, k=4, seed=1)
+
+
 def test_a_constant_feature_gets_no_coefficient(table):
     solution = solve_logistic(TrainingSet.of(table.withColumn("c", F.lit(3)), FEATURES, "label"))
     assert solution.converged and solution.terms[-1] == 0

@@ -7,6 +7,7 @@ import pytest
 
 from emberwatch.operators import curves, evaluation
 from emberwatch.operators.calibration import isotonic_calibration
+from emberwatch.operators.features import count_cells
 from emberwatch.operators.frames import small_frame
 from emberwatch.plans.logged_scores import recalibrate_scores
 from tests.support import auc, cases, grouped, tuples
@@ -15,7 +16,8 @@ CELLS = "label int, prediction int, rows long"
 
 
 def metrics(spark, cells, places=None):
-    counts = evaluation.confusion_counts(small_frame(spark, cells, CELLS), "label", "prediction")
+    df = small_frame(spark, cells, CELLS)
+    counts = evaluation.confusion_counts(df, "label", "prediction", weight="rows")
     return evaluation.with_metrics(counts, places).first()
 
 
@@ -48,7 +50,7 @@ def test_exact_halves_round_to_even(spark):
 
 def test_confusion_matrix_keeps_empty_cells(spark):
     cells = small_frame(spark, [(1, 0, 2)], CELLS)
-    matrix = evaluation.confusion_matrix(cells, "label", "prediction")
+    matrix = evaluation.confusion_matrix(cells, "label", "prediction", weight="rows")
     assert sorted(tuples(matrix)) == [(0, 0, 0), (0, 1, 0), (1, 0, 2), (1, 1, 0)]
 
 
@@ -63,7 +65,17 @@ def test_auc_counts_ties_half_and_skips_missing_scores(spark, large_scale_paths)
 def test_auc_of_trillions_of_cases_does_not_overflow(spark):
     cells = [(0, 0.1, 3 * 10**12), (0, 0.9, 10**12), (1, 0.9, 10**12)]
     scored = small_frame(spark, cells, "label int, score double, rows long")
-    assert curves.scorecard(scored, "label", "score", places=4).first().roc_auc == 0.875
+    card = curves.scorecard(scored, "label", "score", places=4, weight="rows")
+    assert card.first().roc_auc == 0.875
+
+
+def test_a_column_is_no_weight_just_by_its_name(spark):
+    df = small_frame(spark, [(1, 1, 1), (0, 0, 5), (0, 1, 100)], CELLS)
+    counts = evaluation.confusion_counts(df, "label", "prediction")
+    card = curves.scorecard(df, "label", "prediction").first()
+    assert tuple(counts.first()) == (1, 1, 0, 1)
+    assert (card.cases, card.accuracy, card.roc_auc) == (3, 2 / 3, 0.75)
+    assert sorted(tuples(count_cells(df, ["label"]))) == [(0, 2), (1, 1)]
 
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
