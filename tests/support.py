@@ -9,19 +9,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from emberwatch.schema import INPUT_TABLES
 from emberwatch.statements import statement_of
 
 
 def query(data_dir: str, statement: str) -> pa.Table:
-    """Run SQL in DuckDB over the input tables of a folder."""
+    """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
