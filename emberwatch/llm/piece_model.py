@@ -20,7 +20,7 @@ _ADDS_FIRST_MARK, _TRIMS_SPACES = 3, 4
 # How far an unknown character scores below the worst piece of a Unigram model.
 _UNKNOWN_PENALTY = 10.0
 
-_CACHED_TRANSITIONS = 2**18
+_CACHE_ENTRIES = 2**18
 
 
 class PieceModel:
@@ -39,9 +39,8 @@ class PieceModel:
         entries = [_fields(entry) for entry in model[_PIECES]]
         self.pieces = [_last(entry, _TEXT, b"").decode() for entry in entries]
         self.kinds = [_last(entry, _KIND, NORMAL) for entry in entries]
-        self.hides_first_mark = any(
-            _last(normalizer, field, True) for field in (_ADDS_FIRST_MARK, _TRIMS_SPACES)
-        )
+        self.trims_spaces = bool(_last(normalizer, _TRIMS_SPACES, True))
+        self.hides_first_mark = self.trims_spaces or bool(_last(normalizer, _ADDS_FIRST_MARK, True))
         model_type = _last(trainer, _MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or _last(trainer, _MARK_IS_SUFFIX, False):
             raise ValueError("only Unigram and BPE models that mark word starts are supported")
@@ -54,50 +53,58 @@ class PieceModel:
         self.unknown_id = self.kinds.index(UNKNOWN)
         self._byte_ids = {byte_of(piece): number for piece, number in by_kind[BYTE].items()}
         self._ids = {piece: (number,) for piece, number in by_kind[NORMAL].items()}
-        self._endings = {piece[start:] for piece in self._ids for start in range(len(piece))}
+        self._beginnings = {piece[:end] for piece in self._ids for end in range(len(piece))}
         self._scores = {
             piece: struct.unpack("<f", _last(entries[number], _SCORE, bytes(4)))[0]
             for piece, number in by_kind[NORMAL].items()
         }
         self._unknown_score = min(self._scores.values(), default=0) - _UNKNOWN_PENALTY
-        self._step = self._unigram_step
-        if model_type == _BPE:
-            self._step = lru_cache(_CACHED_TRANSITIONS)(self._merge_step)
+        remembered = lru_cache(_CACHE_ENTRIES)
+        self._is_bpe = model_type == _BPE
+        self._step = remembered(self._merge_step) if self._is_bpe else self._unigram_step
+        self._endings = remembered(self._find_endings)
+        self._merges = remembered(self._replay_merges)
 
     def segment(self, sorted_words: Iterable[str]) -> Iterator[tuple[int, ...]]:
         """The ids of the best path through each word.
 
-        Words in sorted order are a depth-first walk of their trie. ``forward`` holds the best
-        score, last piece and ids at every node from the root to the current word. The next word
-        backs up to the prefix they share, and only its new nodes are computed.
+        Words in sorted order are a depth-first walk of their trie. ``forward`` holds a state for
+        every node from the root to the current word: the best path's score, last piece and ids,
+        and the tail that a later piece could still reach back into. The next word backs up to the
+        prefix they share, and only its new nodes are computed.
         """
-        forward, previous = [(0.0, "", ())], ""
+        forward, previous = [(0.0, "", (), "")], ""
         for word in sorted_words:
-            shared = min(len(word), len(previous))
-            while not word.startswith(previous[:shared]):
-                shared -= 1
+            shared = 0
+            for own, other in zip(word, previous):
+                if own != other:
+                    break
+                shared += 1
             del forward[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                forward.append(self._best_path(word, end, forward))
+            for character in word[shared:]:
+                forward.append(self._extend(forward, character))
             previous = word
             yield forward[-1][2]
 
-    def _best_path(self, word: str, end: int, forward: list[tuple]) -> tuple:
-        """Extend the paths to shorter prefixes by one piece. A tie goes to the longer piece."""
-        best = (-inf, "", ())
-        start = end - 1
-        piece = word[start]
-        ids = self._ids.get(piece) or self._fallback(piece)
-        while True:
-            if ids:
-                score, last_piece, path = forward[start]
-                score += self._step(last_piece, piece)
-                if score >= best[0] and score > -inf:
-                    best = (score, piece, path + ids)
-            start -= 1
-            if start < 0 or (piece := word[start:end]) not in self._endings:
-                return best
-            ids = self._ids.get(piece)
+    def _extend(self, forward: list[tuple], character: str) -> tuple:
+        """The state one character further down the trie. A tie goes to the longer piece."""
+        tail, endings = self._endings(forward[-1][3] + character)
+        best = (-inf,)
+        for piece, ids in endings:
+            score, last_piece, path, _ = forward[-len(piece)]
+            score += self._step(last_piece, piece)
+            if score > best[0]:
+                best = (score, piece, path + ids, tail)
+                if self._is_bpe:
+                    break
+        return best
+
+    def _find_endings(self, text: str) -> tuple[str, list[tuple]]:
+        """A text's longest end that begins a piece, and the pieces it ends in, longest first."""
+        *longer, last = suffixes = [text[start:] for start in range(len(text))]
+        tail = next((suffix for suffix in suffixes if suffix in self._beginnings), "")
+        endings = [(suffix, self._ids[suffix]) for suffix in longer if suffix in self._ids]
+        return tail, [*endings, (last, self._ids.get(last) or self._fallback(last))]
 
     def _fallback(self, character: str) -> tuple[int, ...]:
         if not self._byte_ids:
@@ -108,14 +115,38 @@ class PieceModel:
         return self._scores.get(piece, self._unknown_score)
 
     def _merge_step(self, before: str, piece: str) -> float:
-        symbols = list(before + piece)
-        while len(symbols) > 1:
+        """Replay the merges of two pieces side by side, and fail if one across them comes first."""
+        right = self._merges(piece)
+        if not before or not right:
+            return 0.0 if right else -inf
+        left, i, j = self._merges(before), 0, 0
+        while True:
+            (left_rank, _, left_edge), (right_rank, right_edge, _) = left[i], right[j]
+            across = self._scores.get(left_edge + right_edge, -inf)
+            if across > left_rank and across >= right_rank:
+                return -inf
+            if left_rank < right_rank:
+                j += 1
+            elif left_rank > -inf:
+                i += 1
+            else:
+                return 0.0
+
+    def _replay_merges(self, piece: str) -> list[tuple[float, str, str]]:
+        """At each stage of a piece's making, the next merge's rank and the first and last symbol.
+
+        The best merge goes first, and of equals the leftmost. A piece that no merges lead to has
+        no stages.
+        """
+        symbols, stages = list(piece), []
+        while True:
             ranks = [self._scores.get(a + b, -inf) for a, b in zip(symbols, symbols[1:])]
-            if (best := max(ranks)) == -inf:
-                break
+            best = max(ranks, default=-inf)
+            stages.append((best, symbols[0], symbols[-1]))
+            if best == -inf:
+                return stages if len(symbols) == 1 else []
             place = ranks.index(best)
             symbols[place] += symbols.pop(place + 1)
-        return 0.0 if symbols == ([before, piece] if before else [piece]) else -inf
 
 
 def byte_of(piece: str) -> int:

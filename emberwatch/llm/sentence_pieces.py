@@ -109,10 +109,12 @@ class PieceCodec:
         data, piece_bounds = packed(self._surfaces.take(ids))
         bounds = piece_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
         starts, ends = bounds[:-1].copy(), bounds[1:]
-        if self._model.hides_first_mark:
-            printed = starts < ends
-            first_piece = np.searchsorted(piece_bounds, starts[printed], "right") - 1
-            starts[printed] += self._is_marked[ids[first_piece]]
+        hiding = np.flatnonzero((starts < ends) & self._model.hides_first_mark)
+        while len(hiding):
+            first = np.searchsorted(piece_bounds, starts[hiding], "right") - 1
+            starts[hiding] += self._is_marked[ids[first]]
+            still_blank = (starts[hiding] == piece_bounds[first + 1]) & (starts < ends)[hiding]
+            hiding = hiding[still_blank & self._model.trims_spaces]
         texts = [data[a:b].tobytes().decode(errors="replace") for a, b in zip(starts, ends)]
         return pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
 
