@@ -12,7 +12,8 @@ from emberwatch.llm.decontamination import drop_contaminated
 from emberwatch.llm.exact_dedup import drop_exact_copies
 from emberwatch.llm.language_id import fit_profiles, keep_languages
 from emberwatch.llm.near_dedup import drop_near_duplicates
-from emberwatch.sources.scratch import materialize
+from emberwatch.sources.scratch import scratch_scope
+from emberwatch.sources.store import Workspace
 
 # Unrelated profiles have a cosine of about 0.02; this is well clear of that noise.
 MIN_LANGUAGE_SCORE = 0.1
@@ -59,9 +60,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, storing each result as Parquet for the next.
+
+    The results stay in the output folder under the stages' names. A stage's working tables go as
+    soon as its result is stored.
+    """
+    docs, out = jobs.read_table(spark, sf_dir, "documents"), Workspace(spark, output_dir)
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = out.replace(name, stage(spark, docs, sf_dir))
     return docs
