@@ -187,7 +187,7 @@ def _prefix_candidates(nodes: DataFrame, threshold: Fraction) -> DataFrame:
         spread_join(hopeful, strays, "shingle", spread_by=["node"])
         .where("hub = main_hub OR hub < stray.hub")
         .where(_is_enough(F.least(left, "stray.left"), n + F.col("stray.n"), threshold))
-        .select(F.least("node", "stray.node").alias("a"), F.greatest("node", "stray.node").alias("b"))
+        .selectExpr("least(node, stray.node) AS a", "greatest(node, stray.node) AS b")
         .distinct()
     )
 

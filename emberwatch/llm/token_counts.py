@@ -7,15 +7,16 @@ does both. Keep the counted rows, and a later delete or revision needs no second
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cache, reduce
 from pathlib import PurePath
 
 import pyarrow as pa
-import tiktoken
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from emberwatch.llm.vocabularies import read_vocabulary
 from emberwatch.operators.frames import small_frame
@@ -25,6 +26,9 @@ from emberwatch.sources.store import StoredResult
 # The pattern with which byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A million blanks in a row overflow tiktoken's own splitter, so longer texts are split for it.
+_MAX_SPLITTER_CHARACTERS = 500_000
+
 DIMENSIONS = ("source", "lang", "tokenizer")
 MEASURES = ("n_documents", "n_tokens", "n_bytes")
 
@@ -46,26 +50,39 @@ class Tokenizer:
         fingerprint = hashlib.sha256(pattern.encode() + ranks).hexdigest()[:12]
         return cls(f"{PurePath(path).stem}@{fingerprint}", ranks, pattern)
 
+    def counter(self) -> Callable[[str], int]:
+        """A function that gives the number of tokens in a text. Build it once per task."""
+        entries = self.ranks.split()
+        ranks = dict(zip(map(base64.b64decode, entries[::2]), map(int, entries[1::2])))
+
+        @cache
+        def encoding(pattern: str) -> Encoding:
+            return Encoding(self.version, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+        def count(text: str) -> int:
+            if len(text) <= _MAX_SPLITTER_CHARACTERS:
+                return len(encoding(self.pattern).encode_ordinary(text))
+            parts = (found[0] for found in regex.finditer(self.pattern, text))
+            return sum(map(len, map(encoding("(?s).+").encode_ordinary, parts)))
+
+        return count
+
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
     """Add the ``tokenizer`` version, and ``n_tokens`` and ``n_bytes`` of each whole text.
 
     A null or empty text counts 0, and the names of special tokens are ordinary text.
     """
-    version, rank_file, pattern = tokenizer.version, tokenizer.ranks, tokenizer.pattern
 
     @F.arrow_udf("long")
     def tokens_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        entries = rank_file.split()
-        ranks = dict(zip(map(base64.b64decode, entries[::2]), map(int, entries[1::2])))
-        bpe = tiktoken.Encoding(version, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        count = tokenizer.counter()
         for texts in batches:
-            counts = [len(bpe.encode_ordinary(text.as_py() or "")) for text in texts]
-            yield pa.array(counts, pa.int64())
+            yield pa.array([count(text.as_py() or "") for text in texts], pa.int64())
 
     return docs.withColumns(
         {
-            "tokenizer": F.lit(version),
+            "tokenizer": F.lit(tokenizer.version),
             "n_tokens": tokens_in(F.make_valid_utf8(text_column)),
             "n_bytes": F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long"),
         }

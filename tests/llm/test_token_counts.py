@@ -45,12 +45,12 @@ def test_the_version_follows_the_vocabulary_and_its_pattern():
 
 def test_batches_apply_once_and_add_up(spark, tmp_path):
     a, b, c = ("web", "en", "v1", 10, 40), (None, None, "v1", 0, 0), ("web", "de", "v1", 7, 30)
-    revised = [("web", "en", "v1", 12, 44), ("web", "en", "v2", 5, 30)]
+    revised = counted(spark, ("web", "en", "v1", 12, 44), ("web", "en", "v2", 5, 30))
     rollup = TokenRollup(spark, str(tmp_path))
     assert tuples(rollup.totals()) == []
     assert rollup.commit("load", inserts(counted(spark, a, a, a, b, c)))
     assert rollup.commit("empty", inserts(counted(spark)))
-    changes = [revisions(counted(spark, a, c), counted(spark, *revised)), deletes(counted(spark, a))]
+    changes = [revisions(counted(spark, a, c), revised), deletes(counted(spark, a))]
     assert rollup.commit("changes", *changes)
 
     reopened = TokenRollup(spark, str(tmp_path))
