@@ -13,6 +13,8 @@ from emberwatch.operators.frames import union_all
 from emberwatch.operators.slices import SLICE, Slices
 from emberwatch.sources.scratch import materialize
 
+_RUNS_AT_ONCE = 16
+
 
 def calibration_bins(
     df: DataFrame, label: str, probability: str, by: Sequence[str] = (), bins: int = 10
@@ -40,15 +42,21 @@ def isotonic_calibration(
 
     This is the non-decreasing function of the score with the least squared error. Pooling
     adjacent violators gives the same fit in any order, so each slice of the score range is pooled
-    on its own. Only the few blocks that remain are pooled across the group, and each score then
-    takes the rate of the last block that starts at or below it.
+    on its own, and then ever longer runs of neighbouring slices. Blocks have distinct rates, so n
+    cases leave at most about n^(2/3) of them. Each score takes the rate of the last block that
+    starts at or below it.
     """
     cases = F.col("positives") + F.col("negatives")
     tally = materialize(
         score_tally(df, label, score, by).select(*by, "score", "positives", cases.alias("cases"))
     )
-    sliced = Slices.plan(tally, by, ["score"]).label(tally)
-    blocks = _pool(_pool(sliced, [*by, SLICE]).drop("rate"), by)
+    slices = Slices.plan(tally, by, ["score"])
+    sliced = slices.label(tally)
+    blocks, pooled = _pool(sliced, [*by, SLICE]), 1
+    while pooled <= len(slices.cuts):
+        pooled *= _RUNS_AT_ONCE
+        runs = blocks.drop("rate").withColumn("_run", F.floor(F.col(SLICE) / pooled))
+        blocks = _pool(runs, [*by, "_run"])
 
     merged = union_all([blocks.select(*by, SLICE, "score", "rate"), sliced.drop("positives")])
     blocks_first = Window.partitionBy(*by, SLICE).orderBy("score", F.asc_nulls_first("cases"))

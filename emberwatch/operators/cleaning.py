@@ -48,13 +48,10 @@ def first_reason(reasons: Mapping[str, Column]) -> Column:
 def without_repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs exactly once.
 
-    This is a single aggregation, so the copies of a hot key collapse before the shuffle.
+    The keys, which must not be null, are counted on their own first, so ``df`` is read twice.
     """
-    others = [name for name in df.columns if name != key]
-    per_key = df.groupBy(key).agg(
-        F.count("*").alias("_rows"), *(F.first(name).alias(name) for name in others)
-    )
-    return per_key.where(F.col("_rows") == 1).select(df.columns)
+    repeats = materialize(repeated_values(df, [key]).select(key))
+    return lookup(df, repeats, [key], "left_anti").select(df.columns)
 
 
 def with_rejection_reason(

@@ -27,10 +27,16 @@ def measurements(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     return df.select(*keep, cells).where(F.isnotnull("value"))
 
 
-def value_tally(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The number of ``rows`` per group, ``metric`` and non-null ``value``."""
-    cells = measurements(df, columns, by)
-    return cells.groupBy(*by, "metric", "value").agg(F.count("*").alias("rows"))
+def value_tally(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """The number of ``rows`` per group, ``metric`` and non-null ``value``.
+
+    ``weight`` names a column that says how many rows each one of ``df`` stands for.
+    """
+    cells = measurements(df, columns, [*by, weight] if weight else by)
+    rows = F.sum(weight) if weight else F.count("*")
+    return cells.groupBy(*by, "metric", "value").agg(rows.alias("rows"))
 
 
 def cumulative(tally: DataFrame, group: Sequence[str], value: str = "value") -> DataFrame:
@@ -80,14 +86,16 @@ def _fences(tally: DataFrame, factor: float) -> DataFrame:
     )
 
 
-def spread(df: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR) -> DataFrame:
+def spread(
+    df: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR, weight: str | None = None
+) -> DataFrame:
     """Per ``metric``: quartiles, outlier fences, box-plot whiskers and outlier counts.
 
     The fences lie ``factor`` interquartile ranges beyond the quartiles, and a value on a fence
     is inside. A whisker reaches the furthest value inside, but never ends within the box. A
     column without values has zero counts and null figures.
     """
-    tally = value_tally(df, columns)
+    tally = value_tally(df, columns, weight=weight)
     value, rows = F.col("value"), F.col("rows")
     is_low, is_high = value < F.col("lower_bound"), value > F.col("upper_bound")
     figures = {

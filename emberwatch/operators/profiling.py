@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from emberwatch.functions.numbers import count_of, known
 from emberwatch.functions.text import matches_whole
 from emberwatch.operators.frames import aggregate_rows, small_frame
+from emberwatch.operators.joins import lookup
 from emberwatch.operators.summaries import breakdown
+from emberwatch.sources.scratch import materialize
 
 
 def describe_schema(df: DataFrame) -> DataFrame:
@@ -87,8 +89,14 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with several rows: ``cnt`` rows in ``versions`` distinct forms."""
-    forms = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    """The keys with several rows: ``cnt`` rows in ``versions`` distinct forms.
+
+    Hashes of the keys are counted first, so that only the rows of repeated keys are shuffled.
+    """
+    hashed = df.withColumn("_key", F.xxhash64(*keys))
+    repeats = materialize(repeated_values(hashed, ["_key"]).select("_key"))
+    suspects = lookup(hashed, repeats, ["_key"], "left_semi")
+    forms = suspects.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     per_key = forms.groupBy(*keys).agg(
         F.sum("_copies").alias("cnt"), F.count("*").alias("versions")
     )

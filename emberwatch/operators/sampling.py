@@ -5,6 +5,7 @@ data. Here every row draws its ticket from a seeded hash of its own values.
 """
 
 import math
+import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -12,14 +13,18 @@ from functools import reduce
 from itertools import accumulate
 from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberwatch.operators.frames import small_frame
+
 MAX_CLASSES = 64
 MAX_BOUNDARY_ROWS = 50_000
 
 _TICKET_BITS = 64
 _BITS_PER_PASS = 10
+_STRETCH_BITS = 16
 
 ClassSizes = Mapping[object, int]
 Quotas = Mapping[object, Sequence[int]]
@@ -28,27 +33,27 @@ Quotas = Mapping[object, Sequence[int]]
 def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` rows, or all if there are fewer, drawn uniformly without replacement.
 
-    Every row waits an exponentially distributed time and the first ``n`` to arrive are taken.
-    Copies of a row cannot be told apart, so their arrivals are generated in order: the next of c
-    waiting copies comes after a wait of rate c. That gives each copy its own chance, and shows
-    that only the ``n`` earliest distinct rows and ``n`` copies of each can be in the sample.
+    The rows stand in the order of their tickets, and ``n`` places in that line are drawn. Counts
+    of the tickets' leading bits tell in which stretch each place lies, so only the rows of those
+    few stretches are shuffled. Copies of a row stand side by side, and each has its own chance.
     """
-
-    def wait(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_ticket", copy), 12) + 0.5) / 2.0**52
-        return -F.log(uniform) / (F.col("_copies") - copy)
-
     # Hashing skips nulls, so their places are hashed too.
     ticket = F.xxhash64(F.lit(seed), *df.columns, *map(F.isnull, df.columns))
-    distinct = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"), ticket.alias("_ticket"))
-    first = F.lit(0).cast("long")
-    earliest = distinct.orderBy(wait(first), *df.columns).limit(n)
-    copies = earliest.withColumn(
-        "_copy", F.explode(F.sequence(first, F.least("_copies", F.lit(n)) - 1))
-    )
-    arrival = F.sum(wait(F.col("_copy"))).over(Window.partitionBy(*df.columns).orderBy("_copy"))
-    arrived = copies.withColumn("_arrival", arrival)
-    return arrived.orderBy("_arrival", *df.columns).limit(n).select(df.columns)
+    lined_up = df.withColumn("_stretch", F.shiftright(ticket, _TICKET_BITS - _STRETCH_BITS))
+    counts = lined_up.groupBy("_stretch").count().toArrow().sort_by("_stretch")
+    stretches, sizes = (column.to_numpy() for column in counts.columns)
+    ends, total = np.cumsum(sizes), int(sizes.sum())
+
+    places = np.array(random.Random(seed).sample(range(total), min(n, total)), np.int64)
+    found = np.searchsorted(ends, places, "right")
+    within = zip(stretches[found].tolist(), (places - (ends - sizes)[found]).tolist())
+    drawn = small_frame(df.sparkSession, within, "_stretch long, _place long")
+
+    nearby = lined_up.join(F.broadcast(drawn), "_stretch")
+    distinct = nearby.groupBy(*nearby.columns).agg(F.count("*").alias("_copies"))
+    through = F.sum("_copies").over(Window.partitionBy(*drawn.columns).orderBy(*df.columns))
+    placed = distinct.withColumn("_through", through)
+    return placed.where("_through - _copies <= _place AND _place < _through").select(df.columns)
 
 
 def holdout_sizes(sizes: ClassSizes, share: float) -> dict:
