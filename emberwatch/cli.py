@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -11,8 +11,10 @@ from emberwatch.jobs import JOBS
 from emberwatch.operators.classifiers import TrainingError
 from emberwatch.operators.validation import GateError
 from emberwatch.plans.cohort import MODELS
+from emberwatch.plans.rules import ModelSettings
+from emberwatch.schema import INPUT_TABLES
 from emberwatch.session import start_session
-from emberwatch.sources.inputs import SchemaError
+from emberwatch.sources.inputs import Inputs, SchemaError
 from emberwatch.sources.store import Workspace
 
 log = logging.getLogger("emberwatch")
@@ -30,6 +32,24 @@ def burn_rate(text: str) -> Decimal:
     return Decimal(text)
 
 
+def row_bound(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
+def named_source(text: str) -> tuple[str, str]:
+    table, _, source = text.partition("=")
+    if table not in INPUT_TABLES or not source:
+        raise ValueError(text)
+    return table, source
+
+
+_ARGUMENTS = {
+    "data_dir": "folder that holds the input tables",
+    "csv_path": "clean CSV file, or a folder of them",
+    "raw_name": "catalog name of the raw table",
+    "clean_name": "catalog name of the clean table",
+}
+
 # A job offers those of these options that its function has as parameters.
 _OPTIONS = {
     "threshold": {"type": burn_rate, "help": "burn rate from which an employee is at high risk"},
@@ -39,6 +59,16 @@ _OPTIONS = {
     "catalog_name": {"help": "catalog view to point at the new table"},
     "cutoff": {"type": instant, "help": "train on outcomes before this time"},
     "files_per_batch": {"type": int, "help": "most input files in one batch"},
+    "delivered_files": {"help": "folder of delivered CSV files, in place of source_lines"},
+}
+
+# A job that takes ``ModelSettings`` offers all of these.
+_SETTINGS = {
+    "test_share": {"type": float, "help": "share of the employees held out for testing"},
+    "max_depth": {"type": int, "help": "depth of the forest's trees"},
+    "trees": {"type": int, "help": "number of trees in the forest"},
+    "tree_depth": {"type": int, "help": "depth of the single decision tree"},
+    "max_training_rows": {"type": row_bound, "help": "most rows to fit a forest on, or 'all'"},
 }
 
 
@@ -49,16 +79,36 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--output-dir", help="folder for stored results")
-        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name in _OPTIONS:
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.name])
+        _add_arguments(command, inspect.signature(job).parameters)
     return parser
 
 
+def _add_arguments(
+    command: argparse.ArgumentParser, parameters: Mapping[str, inspect.Parameter]
+) -> None:
+    def add_option(name: str, default: object, details: dict) -> None:
+        command.add_argument("--" + name.replace("_", "-"), default=default, **details)
+
+    command.add_argument("--output-dir", help="folder for stored results")
+    command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+    for name, parameter in parameters.items():
+        if name in _ARGUMENTS:
+            command.add_argument(name, help=_ARGUMENTS[name])
+        elif name in _OPTIONS:
+            add_option(name, parameter.default, _OPTIONS[name])
+        elif name == "settings":
+            for setting, details in _SETTINGS.items():
+                add_option(setting, getattr(parameter.default, setting), details)
+    if "data_dir" in parameters:
+        command.add_argument(
+            "--input",
+            type=named_source,
+            action="append",
+            metavar="TABLE=SOURCE",
+            help="take a table from a path or from catalog:NAME instead of the data folder",
+        )
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print its first rows. Returns 1 if the data is missing or fails a check."""
     options = vars(build_parser().parse_args(arguments))
@@ -66,6 +116,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = JOBS[name]
     stores_itself = "output_dir" in inspect.signature(job).parameters
     result_dir = None if stores_itself else options.pop("output_dir")
+    if elsewhere := options.pop("input", None):
+        options["data_dir"] = Inputs(options["data_dir"], dict(elsewhere))
+    if _SETTINGS.keys() <= options.keys():
+        options["settings"] = ModelSettings(**{key: options.pop(key) for key in _SETTINGS})
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

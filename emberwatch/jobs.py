@@ -1,6 +1,7 @@
-"""Every job by name. Each takes a session and a data folder, and returns a DataFrame."""
+"""Every job by name. Each takes a session and its input, mostly a folder, and returns a frame."""
 
 from emberwatch.plans import (
+    catalog,
     charts,
     cohort,
     dashboard,
@@ -14,6 +15,7 @@ from emberwatch.plans import (
     preparation,
     quality,
     questions,
+    release,
     training,
     trends,
 )
@@ -23,6 +25,7 @@ _ALL = (
     intake.load_source_files,
     intake.source_file_audit,
     intake.merge_workforce_changes,
+    intake.workforce_history,
     quality.profile_raw_table,
     quality.column_profile,
     quality.id_profile,
@@ -37,6 +40,7 @@ _ALL = (
     preparation.build_clean_table,
     preparation.export_clean_csv,
     preparation.quarantine_rows,
+    catalog.rebuild_clean_table,
     questions.answer_business_questions,
     questions.risk_split,
     questions.burn_rate_by_designation,
@@ -57,6 +61,7 @@ _ALL = (
     followup.workload_review_list,
     followup.peer_fatigue_ranks,
     followup.wellness_segments,
+    followup.alert_follow_up,
     cohort.feature_matrix,
     cohort.stratified_split,
     cohort.scaled_features,
@@ -67,6 +72,7 @@ _ALL = (
     training.forest_importances,
     training.cross_validate_models,
     training.tune_forest,
+    release.release_tuned_forest,
     predictions.export_test_predictions,
     predictions.publish_watchlist,
     predictions.score_workforce,
@@ -101,6 +107,8 @@ _ALL = (
     estimates.approx_score_percentiles,
     estimates.approx_auc,
     full_run.run_raw_to_watchlist,
+    full_run.run_deliveries_to_watchlist,
+    full_run.analyse_clean_file,
     workforce.stream_clean_table,
     workforce.stream_overview_kpis,
     workforce.stream_apply_changes,

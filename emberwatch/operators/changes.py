@@ -1,37 +1,64 @@
-"""Applying a log of upserts and deletes to a table."""
+"""Applying a log of upserts and deletes to a table.
+
+A change holds its key's whole new row and replaces all earlier rows of the key, or removes them if
+its ``deleted`` column is true. The order and repetition of the log's rows do not matter.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberwatch.operators.frames import union_all
 from emberwatch.operators.joins import lookup
 from emberwatch.operators.ordering import latest_per_key
+from emberwatch.operators.slices import Slices, following
 from emberwatch.sources.scratch import materialize
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
-def merge_changes(
+def apply_changes(
     table: DataFrame, changes: DataFrame, key: str, order: Sequence[str], deleted: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that no change touches, and each key's last change by ``order``, if an upsert."""
+    winners = materialize(latest_per_key(changes, [key], order))
+    untouched = lookup(table, winners.select(key), [key], "left_anti")
+    return untouched.select(table.columns), winners.where(~F.col(deleted))
+
+
+def merge_changes(
+    original: DataFrame,
+    changes: DataFrame,
+    key: str,
+    order: Sequence[str],
+    deleted: str,
+    merged: DataFrame | None = None,
 ) -> DataFrame:
-    """The table after each key's last change by ``order``, with each row's ``origin``.
+    """The table after each key's last change, with each row's ``origin``.
 
-    A change holds the key's whole new row and replaces all its earlier rows, or removes them if
-    ``deleted`` is true. The order and repetition of the changes do not matter. A table that
-    already has ``origin`` keeps its history, so merging the same changes again alters nothing.
+    A changed row is ``updated`` if the original table has its key, whatever happened in between.
+    ``merged`` is an earlier result to build on.
     """
-    if "origin" not in table.columns:
-        table = table.withColumn("origin", F.lit(KEPT))
-    winners = materialize(latest_per_key(changes, [key], order))
-    changed_keys = winners.select(key)
-    untouched = lookup(table, changed_keys, [key], "left_anti")
-
-    loaded_keys = table.where(F.col("origin") != INSERTED).select(key)
-    updated_keys = lookup(loaded_keys, changed_keys, [key], "left_semi").distinct()
-    upserts = (
-        winners.where(~F.col(deleted))
-        .join(updated_keys.withColumn("origin", F.lit(UPDATED)), key, "left")
-        .fillna({"origin": INSERTED})
+    table = original.withColumn("origin", F.lit(KEPT)) if merged is None else merged
+    untouched, upserts = apply_changes(table, changes, key, order, deleted)
+    known_keys = lookup(original.select(key), upserts.select(key), [key], "left_semi").distinct()
+    marked = upserts.join(known_keys.withColumn("origin", F.lit(UPDATED)), key, "left")
+    return untouched.unionByName(marked.fillna({"origin": INSERTED}).select(table.columns))
+
+
+def versions(
+    table: DataFrame, changes: DataFrame, key: str, changed_at: str, deleted: str
+) -> DataFrame:
+    """Every row of the table and every upsert, with its ``valid_from`` and ``valid_to``.
+
+    ``changes`` is stored and has one row per key and time. Null stands for an open end. A delete
+    ends a version without starting one.
+    """
+    first_changes = changes.groupBy(key).agg(F.min(changed_at).alias("valid_to"))
+    starting = lookup(table, materialize(first_changes), [key], "left").select(
+        *table.columns, "valid_to"
     )
-    return untouched.select(table.columns).unionByName(upserts.select(table.columns))
+    ended = Slices.plan(changes, [key], [changed_at]).scan(changes, valid_to=following(changed_at))
+    later = ended.where(~F.col(deleted)).drop(deleted).withColumnRenamed(changed_at, "valid_from")
+    return union_all([starting, later])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emberwatch.operators.frames import small_frame
 from emberwatch.operators.joins import lookup
 from emberwatch.operators.ordering import with_row_number
-from emberwatch.operators.profiling import distinct_values
+from emberwatch.operators.profiling import distinct_values, level_counts
 from emberwatch.sources.scratch import materialize
 
 ROWS = "rows"
@@ -74,6 +74,17 @@ class CategoryCodes:
             encoded = lookup(encoded, codes, [name], "left")
         return encoded.select(*df.columns, *map(code_name, self.columns))
 
+    def fill_unknown(self, df: DataFrame) -> DataFrame:
+        """Replace each value that has no code by its column's commonest one in ``df`` that has."""
+        counts = self.table.join(level_counts(df, self.columns), ["column_name", "level"], "left")
+        commonest = F.max_by("level", F.struct("row_count", -F.col("code")))
+        fillers = dict(counts.groupBy("column_name").agg(commonest).collect())
+        filled = {
+            name: F.when(F.isnull(code_name(name)), filler).otherwise(F.col(name))
+            for name, filler in fillers.items()
+        }
+        return self.encode(df).withColumns(filled).select(df.columns)
+
     def _inline_code(self, name: str) -> Column:
         place = F.array_position(F.lit(self.inline[name]).cast("array<string>"), F.col(name))
         return F.when(place > 0, place - 1).cast("int")

@@ -12,7 +12,7 @@ from emberwatch.operators import association, distributions
 from emberwatch.operators.frames import stack_results
 from emberwatch.operators.profiling import null_counts, table_shape
 from emberwatch.operators.sampling import sample_n
-from emberwatch.operators.summaries import group_mean
+from emberwatch.operators.summaries import level_means
 from emberwatch.plans.preparation import (
     CLEAN_EXPORT,
     SCREENED,
@@ -34,6 +34,8 @@ from emberwatch.schema import (
 )
 from emberwatch.session import side_by_side
 from emberwatch.sources.csv_files import read_csv
+from emberwatch.sources.inputs import Data
+from emberwatch.sources.scratch import materialize
 
 # The charts' settings: histogram bins, scatter points, and the trend line's span and points.
 HISTOGRAM_BINS = 30
@@ -113,32 +115,32 @@ def _outliers(rows: DataFrame) -> DataFrame:
     return distributions.outlier_rows(rows, [EMPLOYEE], MEASURES)
 
 
-def burn_rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def burn_rate_histogram(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count the clean rows in 30 equal bins of burn rate, and mark the high-risk threshold."""
     return _histogram(read_clean(spark, data_dir), RISK_THRESHOLD)
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Give the Pearson correlation of every pair of numeric columns in the clean table."""
     return association.correlation_matrix(read_clean(spark, data_dir), NUMERIC_COLUMNS)
 
 
-def fatigue_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def fatigue_trend_line(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Fit burn rate on mental fatigue over all clean rows, and give 100 points of the line."""
     return _trend_line(read_clean(spark, data_dir)).drop("n")
 
 
-def scatter_sample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def scatter_sample(spark: SparkSession, data_dir: Data, seed: int = SEED) -> DataFrame:
     """Draw a repeatable sample of 3,000 clean rows for the fatigue and burn rate scatter plot."""
     return _scatter_points(read_clean(spark, data_dir), seed)
 
 
-def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_stats(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Give the quartiles, whiskers and number of outliers of the three clean measures."""
     return _boxes(read_clean(spark, data_dir))
 
 
-def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List the clean values beyond the box-plot whiskers. They are real, and stay in the data."""
     return _outliers(read_clean(spark, data_dir))
 
@@ -153,9 +155,14 @@ def write_charts(run: Run, employees: DataFrame) -> DataFrame:
         BOXES: _boxes(employees).withColumn("title", display_label(F.col("metric"))),
         OUTLIERS: _outliers(employees),
     }
+    means = materialize(level_means(employees, list(MEAN_CHARTS.values()), BURN_RATE))
     for number, column in MEAN_CHARTS.items():
-        order = "value" if column in CATEGORIES else "key"
-        charts[MEANS[number]] = group_mean(employees, column, BURN_RATE, order, places=None)
+        level = F.col("level").cast(employees.schema[column].dataType).alias(column)
+        bars = means.where(F.col("dimension") == column).select(
+            level, F.col("mean").alias("avg_burn_rate")
+        )
+        highest_first = [F.desc("avg_burn_rate")] if column in CATEGORIES else []
+        charts[MEANS[number]] = bars.orderBy(*highest_first, column)
     writes = (partial(run.out.replace, name, df) for name, df in charts.items())
     stored = dict(zip(charts, side_by_side(run.spark, writes)))
     run.out.replace(HEATMAP, association.as_heatmap(stored[CORRELATIONS], NUMERIC_COLUMNS))
@@ -188,7 +195,7 @@ def _key_figures(charts: dict[str, DataFrame]) -> DataFrame:
 
 def explore_clean_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     threshold: Decimal = RISK_THRESHOLD,
     seed: int = SEED,

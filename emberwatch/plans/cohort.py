@@ -1,6 +1,6 @@
 """The employees that models learn from: their features, their class and the held-out quarter."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -28,6 +28,7 @@ from emberwatch.plans.rules import (
     SEED,
     TEST_SHARE,
     TREE,
+    ModelSettings,
     eligible_rows,
     read_raw,
 )
@@ -41,6 +42,7 @@ from emberwatch.schema import (
     NUMERIC_FEATURES,
     WORKLOAD,
 )
+from emberwatch.sources.inputs import Data
 from emberwatch.sources.scratch import materialize
 
 TARGET = "target"
@@ -58,16 +60,20 @@ FEATURE_LABELS = (
     "MentalFatigueScore",
 )
 
-MODELS: dict[str, Callable[[TrainingSet, int], PipelineModel]] = {
-    LOGISTIC: lambda training, seed: fit_logistic(training),
-    TREE: fit_tree,
-    FOREST: fit_forest,
+MODELS: dict[str, Callable[[TrainingSet, int, ModelSettings], PipelineModel]] = {
+    LOGISTIC: lambda training, seed, settings: fit_logistic(training),
+    TREE: lambda training, seed, settings: fit_tree(training, seed, settings.tree_depth),
+    FOREST: lambda training, seed, settings: fit_forest(
+        training, seed, settings.trees, settings.max_depth, settings.max_training_rows
+    ),
 }
 
 
-def with_target(eligible: DataFrame, threshold: Decimal = RISK_THRESHOLD) -> DataFrame:
+def with_target(
+    eligible: DataFrame, threshold: Decimal = RISK_THRESHOLD, carried: Sequence[str] = ()
+) -> DataFrame:
     """The id, features, burn rate and ``risk``, and the ``target``: 1 for high risk, else 0."""
-    employees = eligible.select(EMPLOYEE, *FEATURES, BURN_RATE)
+    employees = eligible.select(EMPLOYEE, *FEATURES, BURN_RATE, *carried)
     labelled = with_risk_label(employees, BURN_RATE, threshold)
     return with_binary_target(labelled, "risk", HIGH_RISK, TARGET)
 
@@ -94,9 +100,9 @@ class Cohort:
         return cls(employees, codes, codes.encode(cells))
 
     @classmethod
-    def held_out(cls, employees: DataFrame, seed: int) -> "Cohort":
-        """The cohort with a stratified quarter marked ``is_test``."""
-        split = sampling.stratified_split(employees, TARGET, EMPLOYEE, TEST_SHARE, seed)
+    def held_out(cls, employees: DataFrame, seed: int, share: float = TEST_SHARE) -> "Cohort":
+        """The cohort with a stratified share marked ``is_test``."""
+        split = sampling.stratified_split(employees, TARGET, EMPLOYEE, share, seed)
         return cls.of(split, "is_test")
 
     @property
@@ -113,7 +119,7 @@ class Cohort:
         return Scorer(model, self.codes, FEATURES)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Turn the eligible employees into six numeric features and a binary target."""
     employees = stored_employees(read_raw(spark, data_dir))
     gender, company_type, wfh_setup = map(code_name, CATEGORIES)
@@ -133,13 +139,13 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: Data, seed: int = SEED) -> DataFrame:
     """Hold out a repeatable random quarter of the employees, with exact sizes per risk class."""
     classes = with_target(eligible_rows(read_raw(spark, data_dir))).select(EMPLOYEE, TARGET)
     return sampling.stratified_split(materialize(classes), TARGET, EMPLOYEE, TEST_SHARE, seed)
 
 
-def scaled_features(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def scaled_features(spark: SparkSession, data_dir: Data, seed: int = SEED) -> DataFrame:
     """Standardize every employee's features with the statistics of the training rows alone."""
     cohort = Cohort.held_out(stored_employees(read_raw(spark, data_dir)), seed)
     scaler = Scaler.fit(cohort.training_cells, MODEL_INPUTS)
@@ -152,7 +158,7 @@ def scaled_features(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     )
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weights(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Report each risk class's share, its split sizes and its balanced training weight."""
     employees = with_target(eligible_rows(read_raw(spark, data_dir)))
     sizes = dict(employees.groupBy(TARGET).count().collect())

@@ -18,14 +18,14 @@ from emberwatch.operators.sketches import (
 from emberwatch.plans.logged_scores import MODEL, SCORE, read_cases
 from emberwatch.plans.rules import attributable_checkins, is_high_risk, valid_scores
 from emberwatch.schema import ACTUAL, EMPLOYEE, MEASURES
-from emberwatch.sources.inputs import read_table
+from emberwatch.sources.inputs import Data, read_table
 from emberwatch.sources.store import Workspace
 
 HEAVY_ID_SHARE = 0.001
 SCORE_PERCENTILES = (50, 90, 99)
 
 
-def approx_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fences(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimate the quartiles and outlier fences of the check-in measures per month of arrival."""
     per_measure = rows_of(
         {"metric": name, "n": F.count(name), "quartiles": approximate_quantiles(name, [0.25, 0.75])}
@@ -45,7 +45,7 @@ def approx_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_respondents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate the distinct responding and high-risk employees per day, week and month.
 
@@ -69,14 +69,14 @@ def approx_respondents(
     )
 
 
-def approx_heavy_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_ids(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Spot the ids, such as shared accounts, that submit a thousandth of all check-ins or more."""
     checkins = read_table(spark, data_dir, "checkins")
     heavy = heavy_hitters(checkins, F.col(EMPLOYEE), HEAVY_ID_SHARE)
     return heavy.withColumnRenamed("item", EMPLOYEE)
 
 
-def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_percentiles(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Watch each logged model's score distribution from run to run, before outcomes are known."""
     estimates = approximate_quantiles(SCORE, [percent / 100 for percent in SCORE_PERCENTILES])
     return (
@@ -90,7 +90,7 @@ def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_auc(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimate each logged model's ROC AUC month by month, without ranking every score."""
     cases = read_cases(spark, data_dir, logged=["scored_at"])
     dated = cases.withColumn("month_start", utc_month("scored_at"))

@@ -8,6 +8,7 @@ from emberwatch.operators.association import explained_variance
 from emberwatch.operators.regression import least_squares
 from emberwatch.plans.rules import is_high_risk, read_clean, read_eligible
 from emberwatch.schema import BURN_RATE, DESIGNATION, FATIGUE, FEATURES, NUMERIC_FEATURES, WORKLOAD
+from emberwatch.sources.inputs import Data
 
 # The regression's indicator terms: each is 1 where a column has exactly this value.
 INDICATORS = {
@@ -17,7 +18,7 @@ INDICATORS = {
 }
 
 
-def burn_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def burn_rate_regression(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Estimate each factor's association with burn rate while the other five are held equal."""
     employees = read_eligible(spark, data_dir).withColumns(
         {term: (F.col(name) == value).cast("int") for term, (name, value) in INDICATORS.items()}
@@ -25,13 +26,13 @@ def burn_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return least_squares(employees, [*NUMERIC_FEATURES, *INDICATORS], BURN_RATE)
 
 
-def driver_effect_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_effect_sizes(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Put categories and numbers on one scale: the share of burn rate variance each explains."""
     sizes = explained_variance(read_clean(spark, data_dir), FEATURES, BURN_RATE)
     return sizes.withColumnRenamed("factor", "driver")
 
 
-def workload_fatigue_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def workload_fatigue_grid(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Map high risk over whole-number bands of workload and fatigue together."""
     clean = read_clean(spark, data_dir)
     return clean.groupBy(
@@ -45,7 +46,7 @@ def workload_fatigue_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wfh_gap_by_peer_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def wfh_gap_by_peer_group(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Test whether the home-working gap remains among peers of equal seniority and workload.
 
     ``gap`` is the mean burn rate without a home setup minus that with one. ``adjusted_gap`` is

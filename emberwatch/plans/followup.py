@@ -1,20 +1,24 @@
-"""Lists that managers and wellness teams act on, each judged against the employee's peers."""
+"""Lists that managers and wellness teams act on."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberwatch.functions.dates import utc_day
 from emberwatch.functions.numbers import ratio
+from emberwatch.operators.cleaning import complete_cases
 from emberwatch.operators.clustering import with_segments
 from emberwatch.operators.distributions import quantiles, with_standing
 from emberwatch.operators.joins import lookup
-from emberwatch.plans.rules import SEED, is_high_risk, read_eligible
+from emberwatch.operators.scoring import is_flagged
+from emberwatch.plans.rules import SEED, is_high_risk, read_eligible, valid_scores
 from emberwatch.schema import DESIGNATION, EMPLOYEE, FATIGUE, MEASURES, NUMERIC_FEATURES, WORKLOAD
+from emberwatch.sources.inputs import Data, read_table
 from emberwatch.sources.scratch import materialize
 
 WELLNESS_SEGMENTS = 4
 
 
-def workload_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def workload_review_list(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List the high-risk employees whose workload is above the median at their seniority."""
     employees = materialize(read_eligible(spark, data_dir).select(EMPLOYEE, DESIGNATION, *MEASURES))
     medians = quantiles(employees, [WORKLOAD], {"peer_median": 0.5}, by=[DESIGNATION])
@@ -30,7 +34,7 @@ def workload_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def peer_fatigue_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_fatigue_ranks(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Rank every employee's fatigue among peers of the same seniority and company type.
 
     Rank 1 is the most fatigued, and ties share a rank.
@@ -45,8 +49,48 @@ def peer_fatigue_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wellness_segments(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def wellness_segments(spark: SparkSession, data_dir: Data, seed: int = SEED) -> DataFrame:
     """Group the high-risk employees into four profiles of seniority, workload and fatigue."""
     at_risk = read_eligible(spark, data_dir).where(is_high_risk())
     employees = materialize(at_risk.select(EMPLOYEE, *NUMERIC_FEATURES))
     return with_segments(employees, NUMERIC_FEATURES, WELLNESS_SEGMENTS, seed)
+
+
+def alert_follow_up(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """Show for everyone whom a logged model flagged whether a wellness program followed, and when.
+
+    The follow-up is the first enrolment from the day of the first alert on. Without one, ``status``
+    tells those who were ``enrolled_before`` from those who were ``not_reached``.
+    """
+    scores = valid_scores(read_table(spark, data_dir, "score_log"))
+    alerts = (
+        scores.where(F.isnotnull(EMPLOYEE) & is_flagged("probability"))
+        .groupBy(EMPLOYEE)
+        .agg(
+            utc_day(F.min("scored_at")).alias("first_alert_on"),
+            utc_day(F.max("scored_at")).alias("last_alert_on"),
+        )
+    )
+    entered = read_table(spark, data_dir, "enrolments")
+    # With one enrolment per day, the calendar bounds what even a shared id brings to the join.
+    starts = (
+        complete_cases(entered, entered.columns)
+        .groupBy(EMPLOYEE, "started_on")
+        .agg(F.min_by("program_name", "enrolment_id").alias("program_name"))
+    )
+    days = F.datediff("started_on", "first_alert_on")
+    wait = F.when(days >= 0, days)
+    status = (
+        F.when(F.count(wait) > 0, "followed_up")
+        .when(F.count("started_on") > 0, "enrolled_before")
+        .otherwise("not_reached")
+    )
+    return (
+        alerts.join(starts, EMPLOYEE, "left")
+        .groupBy(*alerts.columns)
+        .agg(
+            status.alias("status"),
+            F.min_by("program_name", wait).alias("program_name"),
+            F.min(wait).alias("days_waited"),
+        )
+    )

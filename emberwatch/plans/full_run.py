@@ -1,4 +1,4 @@
-"""The whole analysis, from the raw table to the watchlist, as stages that survive a stop."""
+"""The whole analysis up to the watchlist: from delivered files, the raw table or a clean CSV."""
 
 from collections.abc import Callable, Sequence
 from decimal import Decimal
@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwatch.functions.numbers import count_of, rounded_ratio
-from emberwatch.operators.frames import union_all
+from emberwatch.operators.cleaning import HIGH_RISK, with_binary_target
+from emberwatch.operators.frames import stack_results, union_all
 from emberwatch.operators.interpretation import feature_importances
+from emberwatch.operators.profiling import describe_schema, null_counts, table_shape
+from emberwatch.operators.validation import complete, enforce
 from emberwatch.plans.charts import CHART_RESULTS, write_charts
-from emberwatch.plans.cohort import FEATURE_LABELS, Cohort, with_target
+from emberwatch.plans.cohort import FEATURE_LABELS, MODELS, TARGET, Cohort, with_target
+from emberwatch.plans.intake import CURRENT_WORKFORCE, write_current_workforce
 from emberwatch.plans.predictions import (
     CONFUSION_MATRIX,
     FLAG_RATE,
@@ -28,6 +32,7 @@ from emberwatch.plans.preparation import (
     CLEAN_EXPORT,
     CLEAN_TABLE,
     SCREENED,
+    SCREENED_RAW,
     accepted,
     quarantined,
     write_clean_export,
@@ -36,15 +41,36 @@ from emberwatch.plans.preparation import (
 )
 from emberwatch.plans.quality import QUALITY_REPORT, RAW_SCHEMA, write_quality_report
 from emberwatch.plans.questions import BUSINESS_ANSWERS, write_business_answers
-from emberwatch.plans.rules import FOREST, RISK_THRESHOLD, SEED
+from emberwatch.plans.rules import FOREST, RISK_THRESHOLD, SEED, ModelSettings, gates
 from emberwatch.plans.run import Run, log
 from emberwatch.plans.training import CLASS_BALANCE, MODEL_COMPARISON, fit_all, write_comparison
-from emberwatch.schema import ACTUAL
+from emberwatch.schema import (
+    ACTUAL,
+    BURN_RATE,
+    EMPLOYEE,
+    FEATURES,
+    PREDICTIONS,
+    PROBABILITY,
+    WORKFORCE_CLEAN,
+)
 from emberwatch.session import side_by_side
-from emberwatch.sources.csv_files import read_csv
+from emberwatch.sources.csv_files import read_csv, read_numbered_csv
+from emberwatch.sources.inputs import Data, files_fingerprint
+from emberwatch.sources.scratch import materialize
+from emberwatch.sources.store import Workspace
 
 FOREST_IMPORTANCES = "forest_importances"
 HELD_OUT_SCORES = "held_out_scores"
+MODEL_PREDICTIONS = "model_predictions"
+
+_MODEL_RESULTS = (
+    CLASS_BALANCE,
+    MODEL_COMPARISON,
+    MODEL_PREDICTIONS,
+    FOREST_IMPORTANCES,
+    SAVED_MODEL,
+    HELD_OUT_SCORES,
+)
 
 
 class Stage(NamedTuple):
@@ -57,18 +83,19 @@ class Stage(NamedTuple):
 
 def run_raw_to_watchlist(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     threshold: Decimal = RISK_THRESHOLD,
     seed: int = SEED,
     model: str = FOREST,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Run everything from the raw table to the watchlist, and return the run's key counts.
 
     Started again on the same folder, it skips the stages that finished with the same input
     files and settings, and ends with the same results as an unbroken run.
     """
-    run = Run.start(spark, data_dir, output_dir, threshold, seed, model)
+    run = Run.start(spark, data_dir, output_dir, threshold, seed, model, settings)
     _finish(
         run,
         Stage("profile", write_quality_report, [RAW_SCHEMA, QUALITY_REPORT]),
@@ -79,13 +106,81 @@ def run_raw_to_watchlist(
         Stage("export", write_clean_export, [CLEAN_EXPORT]),
         Stage("quarantine", _screen_clean_table, [SCREENED]),
     )
-    employees = accepted(run.out.read(SCREENED))
-    modelled = [CLASS_BALANCE, MODEL_COMPARISON, FOREST_IMPORTANCES, SAVED_MODEL, HELD_OUT_SCORES]
+    employees = with_target(accepted(run.out.read(SCREENED)), run.threshold)
+    _analyse(run, employees, Stage("answers", write_business_answers, [BUSINESS_ANSWERS]))
+    return _key_counts(run)
+
+
+def analyse_clean_file(
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None = None,
+    threshold: Decimal = RISK_THRESHOLD,
+    seed: int = SEED,
+    model: str = FOREST,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Run the charts, the three models and the watchlist from a clean CSV, without a raw table.
+
+    The file's own ``risk`` is the class; ``threshold`` only marks the histogram. A repeated id, a
+    burn rate out of range or a missing feature stops the run. Returns each model's prediction for
+    each held-out employee.
+    """
+    source = files_fingerprint(spark, csv_path)
+    clean = materialize(read_csv(spark, csv_path, WORKFORCE_CLEAN))
+    run = Run.of(clean, source, output_dir, threshold, seed, model, settings)
+    run.report("file_shape", table_shape(clean))
+    run.report("file_columns", describe_schema(clean))
+    run.report("file_missing_values", null_counts(clean))
+    checked = enforce(clean, gates() | {"complete_features": complete([EMPLOYEE, *FEATURES])})
+    _analyse(run, with_binary_target(checked, "risk", HIGH_RISK, TARGET))
+    return run.out.read(MODEL_PREDICTIONS)
+
+
+def run_deliveries_to_watchlist(
+    spark: SparkSession,
+    data_dir: Data,
+    output_dir: str | None = None,
+    delivered_files: str | None = None,
+    threshold: Decimal = RISK_THRESHOLD,
+    seed: int = SEED,
+    model: str = FOREST,
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Load delivered files, apply the changes, clean the result and publish its watchlist.
+
+    The files are those under ``delivered_files``, or else the ``source_lines`` table. Returns every
+    eligible employee with the ``origin`` of their record. Those held out have a probability, and
+    those on the watchlist their place in it as ``row_no``.
+    """
+    out = Workspace(spark, output_dir)
+    workforce = write_current_workforce(out, data_dir, delivered_files)
+    source = out.path(CURRENT_WORKFORCE)
+    run = Run.of(workforce, source, out.folder.path, threshold, seed, model, settings)
+    write_clean_table(run)
+    eligible = accepted(write_screened(run.out, SCREENED_RAW, workforce))
+
+    employees = with_target(eligible, run.threshold, carried=["origin"])
+    cohort = Cohort.held_out(employees, seed, settings.test_share)
+    scorer = cohort.scorer(MODELS[model](cohort.training_set(), seed, settings))
+    scored = score_held_out(cohort, scorer)
+    write_predictions(run, scored)
+    listed = read_numbered_csv(spark, write_watchlist(run, scored), scored.schema)
+    described = [EMPLOYEE, "origin", *FEATURES, BURN_RATE, F.col(TARGET).alias(ACTUAL), "is_test"]
+    return (
+        cohort.employees.select(described)
+        .join(read_predictions(run).select(EMPLOYEE, PROBABILITY), EMPLOYEE, "left")
+        .join(listed.select(EMPLOYEE, "row_no"), EMPLOYEE, "left")
+    )
+
+
+def _analyse(run: Run, employees: DataFrame, *alongside: Stage) -> None:
+    """Chart and model the stored employees, who have a target, and publish the predictions."""
     _finish(
         run,
-        Stage("models", partial(_write_models, employees=employees), modelled),
+        Stage("models", partial(_write_models, employees=employees), _MODEL_RESULTS),
         Stage("charts", partial(write_charts, employees=employees), CHART_RESULTS),
-        Stage("answers", write_business_answers, [BUSINESS_ANSWERS]),
+        *alongside,
     )
     scored = run.out.read(HELD_OUT_SCORES)
     predicted = [CONFUSION_MATRIX, PREDICTIONS_EXPORT]
@@ -94,7 +189,6 @@ def run_raw_to_watchlist(
         Stage("predictions", partial(write_predictions, scored=scored), predicted),
         Stage("watchlist", partial(write_watchlist, scored=scored), [FLAG_RATE, WATCHLIST_EXPORT]),
     )
-    return _key_counts(run)
 
 
 def _finish(run: Run, *stages: Stage) -> None:
@@ -111,20 +205,23 @@ def _screen_clean_table(run: Run) -> None:
 
 def _write_models(run: Run, employees: DataFrame) -> None:
     """Train and compare the models, and store the one set of scores behind both exports."""
-    cohort = Cohort.held_out(with_target(employees, run.threshold), run.seed)
-    models = fit_all(cohort, run.seed)
-    scorer = cohort.scorer(models[run.model])
+    cohort = Cohort.held_out(employees, run.seed, run.settings.test_share)
+    models = fit_all(cohort, run.seed, run.settings)
+    scorers = {name: cohort.scorer(model) for name, model in models.items()}
     importances = feature_importances(run.spark, models[FOREST], FEATURE_LABELS)
-    scored, *_ = side_by_side(
+    finished = side_by_side(
         run.spark,
         [
-            lambda: score_held_out(cohort, scorer),
+            *(partial(score_held_out, cohort, scorer) for scorer in scorers.values()),
             lambda: write_comparison(run, cohort, models),
             lambda: run.report(FOREST_IMPORTANCES, importances),
-            lambda: run.out.commit(SAVED_MODEL, scorer.save),
+            lambda: run.out.commit(SAVED_MODEL, scorers[run.model].save),
         ],
     )
-    run.out.replace(HELD_OUT_SCORES, scored)
+    scored = dict(zip(scorers, finished))
+    stacked = stack_results(scored, "model")
+    run.out.replace(MODEL_PREDICTIONS, stacked.select("model", *PREDICTIONS.names))
+    run.out.replace(HELD_OUT_SCORES, scored[run.model])
 
 
 def _key_counts(run: Run) -> DataFrame:

@@ -1,60 +1,40 @@
 """Getting employee records into the raw table: delivered files and later changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwatch.operators.changes import merge_changes
-from emberwatch.operators.frames import union_all
+from emberwatch.operators.changes import apply_changes, merge_changes, versions
+from emberwatch.operators.frames import stack_results, union_all
+from emberwatch.operators.ordering import latest_per_key
 from emberwatch.operators.profiling import key_profile
 from emberwatch.plans.rules import ID_PATTERN
 from emberwatch.plans.run import Run
 from emberwatch.schema import EMPLOYEE, WORKFORCE_RAW
 from emberwatch.sources import deliveries
-from emberwatch.sources.files import Location
-from emberwatch.sources.inputs import read_table
+from emberwatch.sources.inputs import Data, read_table
+from emberwatch.sources.loads import Loads
 from emberwatch.sources.scratch import materialize
-from emberwatch.sources.store import APPENDED, Workspace
+from emberwatch.sources.store import Workspace
 
 # Ids from the retired source system are UTF-16 bytes in hex, and start with its byte-order mark.
 LEGACY_ID_PREFIX = "fffe"
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
+CURRENT_WORKFORCE = "current_workforce"
 
-def load_lines(lines: DataFrame, out: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Load the files that ``out`` has not seen; return its whole raw table and its quarantine.
 
-    A load commits its records and the list of its files together, so a file is loaded exactly
-    once even if a run stops halfway.
-    """
-    loads = out.result("loads")
-    headers = deliveries.file_headers(lines)
-    known_files = loads.read(headers.schema, "files")
-    new_files = materialize(headers.join(known_files, "file_name", "left_anti"))
-
-    header_ok = deliveries.names_columns(F.col("header"), WORKFORCE_RAW)
-    checked = new_files.select("file_name", "header_no", header_ok.alias("header_ok"))
-    is_loaded = F.col("status") == deliveries.LOADED
-    parsed = deliveries.parse_records(
-        deliveries.records(lines, checked), WORKFORCE_RAW, F.col("header_ok")
-    ).withColumn("line_text", F.when(~is_loaded, F.col("line_text")))
-
-    def write(folder: Location) -> None:
-        routed = parsed.withColumn("table", F.when(is_loaded, "raw").otherwise("quarantine"))
-        routed.write.partitionBy("table").parquet(folder.path)
-        new_files.write.parquet((folder / "files").path)
-
-    if not new_files.isEmpty():
-        loads.commit(write, APPENDED)
-    place = ["file_name", "line_no", "status"]
-    return (
-        loads.read(parsed.schema, "table=raw").select(*place, *WORKFORCE_RAW.names),
-        loads.read(parsed.schema, "table=quarantine").select(*place, "line_text"),
-    )
+def load_lines(lines: DataFrame, out: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Load the new and the changed files into ``out``; return its raw table and its quarantine."""
+    loads = Loads(out, WORKFORCE_RAW)
+    loads.load(lines)
+    return loads.raw(), loads.quarantine()
 
 
 def load_source_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Load delivered CSV files into a typed raw table and quarantine what cannot be read.
 
@@ -66,7 +46,7 @@ def load_source_files(
     return union_all([raw, quarantine.drop("line_text")])
 
 
-def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_file_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Check each delivered file's header and ids, to catch a source that reverts to legacy ids.
 
     The audit must also work on files that would not load, so a record's id is simply its text up
@@ -74,7 +54,8 @@ def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_table(spark, data_dir, "source_lines")
     header_ok = F.replace("header", F.lit('"')) == ",".join(WORKFORCE_RAW.names)
-    headers = deliveries.file_headers(lines)
+    listed = materialize(deliveries.list_files(lines).select("file_name", "header_no"))
+    headers = deliveries.with_headers(listed, lines)
     files = materialize(headers.select("file_name", "header_no", header_ok.alias("header_ok")))
     first_field = F.replace(F.substring_index("line_text", ",", 1), F.lit('"'))
     ids = deliveries.records(lines, files).select(
@@ -90,7 +71,7 @@ def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_workforce_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Apply corrections, hires and departures to a stored copy of the raw table.
 
@@ -100,7 +81,47 @@ def merge_workforce_changes(
     """
     run = Run.start(spark, data_dir, output_dir)
     name = "merged_workforce"
-    table = run.out.read(name) if run.out.is_current(name) else run.raw
+    earlier = run.out.read(name) if run.out.is_current(name) else None
     changes = read_table(spark, data_dir, "workforce_changes")
-    merged = merge_changes(table, changes, EMPLOYEE, CHANGE_ORDER, deleted="is_deleted")
+    merged = merge_changes(run.raw, changes, EMPLOYEE, CHANGE_ORDER, "is_deleted", earlier)
     return run.out.replace(name, merged)
+
+
+def write_current_workforce(
+    out: Workspace, data_dir: Data, delivered_files: str | None = None
+) -> DataFrame:
+    """Store the raw table with the delivered records added and then the changes applied.
+
+    ``origin`` is ``raw``, ``file`` or ``change``. Any job can take the result as its raw table.
+    """
+    read = partial(read_table, out.spark, data_dir)
+    if delivered_files:
+        loaded, _ = load_lines(deliveries.read_lines(out.spark, delivered_files), out)
+    else:
+        loaded, _ = load_lines(read("source_lines"), out)
+    sources = {"raw": read("workforce_raw"), "file": loaded.select(WORKFORCE_RAW.names)}
+    records, changes = stack_results(sources, "origin"), read("workforce_changes")
+    untouched, upserts = apply_changes(records, changes, EMPLOYEE, CHANGE_ORDER, "is_deleted")
+    changed = upserts.select(F.lit("change").alias("origin"), *WORKFORCE_RAW.names)
+    return out.replace(CURRENT_WORKFORCE, untouched.unionByName(changed))
+
+
+def workforce_history(
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
+) -> DataFrame:
+    """Store every version of each employee's record with the period in which it was valid.
+
+    The rows valid at a moment are the workforce of that moment, so past figures can be reproduced.
+    Raw rows have been valid for ever, and current ones have no ``valid_to``. Of an employee's
+    changes at one instant only the last to arrive counts. Changes are remembered from run to run,
+    so a late one finds its place even if the log has been trimmed since.
+    """
+    run = Run.start(spark, data_dir, output_dir)
+    log = "counted_changes"
+    changes = read_table(spark, data_dir, "workforce_changes")
+    if run.out.is_current(log):
+        changes = changes.union(run.out.read(log))
+    counted = run.out.replace(log, latest_per_key(changes, [EMPLOYEE, "changed_at"], ["change_id"]))
+    history = versions(run.raw, counted, EMPLOYEE, "changed_at", "is_deleted")
+    columns = [*WORKFORCE_RAW.names, "change_id", "valid_from", "valid_to"]
+    return run.out.replace("workforce_history", history.select(columns))

@@ -24,7 +24,7 @@ from emberwatch.schema import (
     PREDICTED,
     PROBABILITY,
 )
-from emberwatch.sources.inputs import read_table
+from emberwatch.sources.inputs import Data, read_table
 
 MODEL = "model_name"
 SCORE = "probability"
@@ -33,12 +33,12 @@ RECALL_TARGETS = (90, 95, 99)
 REVIEW_CAPACITIES = (1, 5, 10, 20, 50)
 
 
-def _identified_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _identified_scores(spark: SparkSession, data_dir: Data) -> DataFrame:
     return valid_scores(read_table(spark, data_dir, "score_log")).where(F.isnotnull(EMPLOYEE))
 
 
 def read_cases(
-    spark: SparkSession, data_dir: str, logged: Sequence[str] = (), attributes: Sequence[str] = ()
+    spark: SparkSession, data_dir: Data, logged: Sequence[str] = (), attributes: Sequence[str] = ()
 ) -> DataFrame:
     """The cases with both classes, and with the given columns of the log and of the employee."""
     scores = _identified_scores(spark, data_dir).select(EMPLOYEE, MODEL, SCORE, *logged)
@@ -49,62 +49,62 @@ def read_cases(
     return cases.withColumn(PREDICTED, is_flagged(SCORE).cast("int"))
 
 
-def _latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _latest_scores(spark: SparkSession, data_dir: Data) -> DataFrame:
     """One row per employee and model, so that a shared account is no longer a hot key."""
     scores = _identified_scores(spark, data_dir)
     latest = latest_per_key(scores, [EMPLOYEE, MODEL], ["scored_at", "score_id"])
     return latest.select(EMPLOYEE, MODEL, SCORE)
 
 
-def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_scorecard(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Compare the logged models by flag rate, accuracy, precision, recall, F1 and ROC AUC."""
     return curves.scorecard(read_cases(spark, data_dir), ACTUAL, SCORE, [MODEL], places=4).select(
         MODEL, "cases", "positives", "flagged", "flagged_pct", *evaluation.METRICS, "roc_auc"
     )
 
 
-def confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_cells(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count each logged model's cases by actual and predicted class."""
     return evaluation.confusion_matrix(read_cases(spark, data_dir), ACTUAL, PREDICTED, [MODEL])
 
 
-def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_intervals(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Put 95% intervals around the logged models' rates, to tell differences from noise."""
     counts = evaluation.confusion_counts(read_cases(spark, data_dir), ACTUAL, PREDICTED, [MODEL])
     return evaluation.bootstrap_intervals(counts, ["accuracy", "precision", "recall"], [MODEL])
 
 
-def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_points(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Give each logged model's whole ROC and precision-recall curve, one point per score."""
     curve = curves.roc_curve(read_cases(spark, data_dir), ACTUAL, SCORE, [MODEL])
     return curve.drop("all_positives")
 
 
-def threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_for_recall(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Find the highest alert thresholds that still catch 90, 95 and 99% of high-risk cases."""
     curve = curves.roc_curve(read_cases(spark, data_dir), ACTUAL, SCORE, [MODEL])
     return curves.thresholds_for_recall(curve, RECALL_TARGETS, [MODEL])
 
 
-def capacity_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_gains(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Show how many high-risk cases are reached if only the top of a ranking is followed up."""
     cases = read_cases(spark, data_dir, logged=["score_id"])
     gains = curves.gains(cases, ACTUAL, SCORE, "score_id", REVIEW_CAPACITIES, [MODEL])
     return gains.withColumnRenamed("lowest_score", "lowest_probability")
 
 
-def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_bins(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Check in ten bins whether logged probabilities match the observed share of high risk."""
     return calibration.calibration_bins(read_cases(spark, data_dir), ACTUAL, SCORE, [MODEL])
 
 
-def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def recalibrate_scores(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Learn for each logged model a monotone map from its scores to observed high-risk rates."""
     fitted = calibration.isotonic_calibration(read_cases(spark, data_dir), ACTUAL, SCORE, [MODEL])
     return fitted.withColumnRenamed("score", SCORE)
 
 
-def logged_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def logged_watchlist(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Rank, per logged model, the eligible employees whom its latest score flags."""
     alerts = _latest_scores(spark, data_dir).where(is_flagged(SCORE))
     listed = alerts.join(read_eligible(spark, data_dir), EMPLOYEE).select(
@@ -119,7 +119,7 @@ def logged_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(MODEL, "row_no", *listed.columns[1:])
 
 
-def missed_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_high_risk(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List the high-risk employees a model's latest score misses, and how many others catch."""
     at_risk = read_eligible(spark, data_dir).where(is_high_risk())
     caught_by = F.count_if(is_flagged(SCORE)).over(Window.partitionBy(EMPLOYEE)).cast("int")
@@ -131,7 +131,7 @@ def missed_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_agreement(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Show how far the watchlist would change if one logged model replaced another.
 
     An employee enters with one latest score per model, however often they were scored.

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberwatch.functions.numbers import exact_mean, exact_sum, ratio
+from emberwatch.functions.numbers import count_of, exact_mean, exact_sum, ratio
 from emberwatch.functions.text import standard_spelling
 from emberwatch.operators import profiling, validation
 from emberwatch.operators.distributions import spread
+from emberwatch.operators.features import ROWS
 from emberwatch.operators.frames import rows_of, stack_results, union_all
 from emberwatch.operators.summaries import breakdown
 from emberwatch.plans.rules import (
@@ -21,6 +22,8 @@ from emberwatch.plans.rules import (
 )
 from emberwatch.plans.run import Run
 from emberwatch.schema import ATTRIBUTES, BURN_RATE, EMPLOYEE, FATIGUE, MEASURES, WORKLOAD
+from emberwatch.sources.inputs import Data
+from emberwatch.sources.scratch import materialize
 
 RAW_SCHEMA = "raw_schema"
 QUALITY_REPORT = "quality_report"
@@ -28,7 +31,11 @@ WHOLE_TABLE = "*"
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
-    """One ``figure`` per ``check_name`` and ``column_name``. Each part reads only its columns."""
+    """One ``figure`` per ``check_name`` and ``column_name``.
+
+    The table is read three times: for repeated rows, for its ids, and into a small tally of
+    attributes and fatigue from which all other figures follow.
+    """
 
     def findings(df: DataFrame, figures: dict[tuple[str, str | Column], Column]) -> DataFrame:
         return df.select(
@@ -38,26 +45,32 @@ def quality_report(raw: DataFrame) -> DataFrame:
             )
         )
 
-    shape = profiling.table_shape(raw)
+    in_range = F.col(BURN_RATE).between(*VALID_RANGES[BURN_RATE])
+    counts = {
+        ("total_rows", WHOLE_TABLE): F.count("*"),
+        **{("missing", name): F.count_if(F.isnull(name)) for name in raw.columns},
+        ("out_of_range", BURN_RATE): F.count_if(~in_range),
+    }
+    counted = (count.alias(f"count_{i}") for i, count in enumerate(counts.values()))
+    tally = materialize(raw.groupBy(*ATTRIBUTES, FATIGUE).agg(F.count("*").alias(ROWS), *counted))
+    totals = {check: count_of(f"count_{i}") for i, check in enumerate(counts)}
     id_figures = ("unique_ids", "min_len", "max_len", "non_conforming_ids", "repeated_keys")
     return union_all(
         [
-            findings(shape, {(check, WHOLE_TABLE): F.col(check) for check in shape.columns}),
+            findings(tally, {("total_columns", WHOLE_TABLE): F.lit(len(raw.columns)), **totals}),
             findings(profiling.duplicate_rows(raw), {("repeated_rows", WHOLE_TABLE): F.count("*")}),
             findings(
                 profiling.key_profile(raw, EMPLOYEE, ID_PATTERN),
                 {(check, EMPLOYEE): F.col(check) for check in id_figures},
             ),
-            profiling.null_counts(raw).unpivot("column_name", "missing", "check_name", "figure"),
             findings(
-                profiling.distinct_values(raw, ATTRIBUTES),
+                profiling.distinct_values(tally, ATTRIBUTES),
                 {("distinct_values", c): F.count_if(F.col("column_name") == c) for c in ATTRIBUTES},
             ),
             findings(
-                profiling.range_violations(raw, {BURN_RATE: VALID_RANGES[BURN_RATE]}),
-                {("out_of_range", BURN_RATE): F.col("below") + F.col("above")},
+                spread(tally, [FATIGUE], weight=ROWS),
+                {("low_outliers", FATIGUE): F.col("low_outliers")},
             ),
-            findings(spread(raw, [FATIGUE]), {("low_outliers", FATIGUE): F.col("low_outliers")}),
         ]
     )
 
@@ -68,13 +81,13 @@ def write_quality_report(run: Run) -> DataFrame:
 
 
 def profile_raw_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Write the raw table's quality report: size, ids, gaps, repeats, spread, range, outliers."""
     return write_quality_report(Run.start(spark, data_dir, output_dir))
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List the columns of the raw and the clean table with their types and missing values."""
     raw = read_raw(spark, data_dir)
 
@@ -84,22 +97,22 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_results({"raw": columns_of(raw), "clean": columns_of(clean_rows(raw))}, "stage")
 
 
-def id_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def id_profile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Show in one row whether employee ids are present, unique and in the agreed format."""
     return profiling.key_profile(read_raw(spark, data_dir), EMPLOYEE, ID_PATTERN)
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List the ids with several rows; ``versions`` above 1 means that the rows conflict."""
     return profiling.duplicate_keys(read_raw(spark, data_dir), [EMPLOYEE])
 
 
-def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List the records that were loaded more than once."""
     return profiling.duplicate_rows(read_raw(spark, data_dir))
 
 
-def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count every stored value of the attributes, and map spelling variants to the standard."""
     level = F.col("level")
     standard_value = F.coalesce(
@@ -117,12 +130,12 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_violations(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count the values outside the logical range of each numeric column."""
     return profiling.range_violations(read_raw(spark, data_dir), VALID_RANGES)
 
 
-def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_fences(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Give the raw measures' exact quartiles and outlier fences, and count what lies beyond."""
     return spread(read_raw(spark, data_dir), MEASURES).select(
         "metric",
@@ -137,7 +150,7 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validation_gates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def validation_gates(spark: SparkSession, data_dir: Data, strict: bool = False) -> DataFrame:
     """Apply the checks that stop an analysis to the raw and the clean table.
 
     By default this only reports. With ``strict``, a failure on the clean table raises a
@@ -151,7 +164,7 @@ def validation_gates(spark: SparkSession, data_dir: str, strict: bool = False) -
     return stack_results(reports, "stage")
 
 
-def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_patterns(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Show which measures go missing together, and what each pattern costs the clean table."""
     raw = read_raw(spark, data_dir)
     # There are at most eight patterns.
@@ -168,7 +181,7 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def complete_case_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_case_loss(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Show per employee group what dropping incomplete rows costs, and whether it biases the mean.
 
     The comparison is with dropping only the rows that lack a burn rate (``target_rows``).

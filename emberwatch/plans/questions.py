@@ -20,6 +20,7 @@ from emberwatch.schema import (
     MEASURES,
     WORKLOAD,
 )
+from emberwatch.sources.inputs import Data
 
 BUSINESS_ANSWERS = "business_answers"
 MOST_FATIGUED = 5
@@ -63,7 +64,7 @@ def write_business_answers(run: Run) -> DataFrame:
 
 def answer_business_questions(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     threshold: Decimal = RISK_THRESHOLD,
 ) -> DataFrame:
@@ -71,28 +72,28 @@ def answer_business_questions(
     return write_business_answers(Run.start(spark, data_dir, output_dir, threshold))
 
 
-def risk_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_split(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count the employees at high and at low risk, with their share of the workforce."""
     split = summaries.class_share(read_clean(spark, data_dir), "risk")
     return split.withColumnRenamed("row_count", "employee_count")
 
 
-def burn_rate_by_designation(spark: SparkSession, data_dir: str) -> DataFrame:
+def burn_rate_by_designation(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Rank the seniority levels by their mean burn rate, highest first."""
     return summaries.group_mean(read_clean(spark, data_dir), DESIGNATION, BURN_RATE)
 
 
-def burn_rate_by_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+def burn_rate_by_workload(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Trace the mean burn rate along the workload scale."""
     return summaries.group_mean(read_clean(spark, data_dir), WORKLOAD, BURN_RATE, order="key")
 
 
-def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_stats(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Describe the three clean measures by minimum, mean, maximum and count."""
     return summaries.summary_stats(read_clean(spark, data_dir), MEASURES)
 
 
-def top_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_fatigue(spark: SparkSession, data_dir: Data) -> DataFrame:
     """List the five clean records with the highest mental fatigue."""
     records = read_clean(spark, data_dir).select(EMPLOYEE, FATIGUE, BURN_RATE, DESIGNATION)
     return top_k(records, FATIGUE, ties=[EMPLOYEE, BURN_RATE, DESIGNATION], k=MOST_FATIGUED)

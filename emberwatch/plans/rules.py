@@ -6,6 +6,7 @@ every attribute present and a burn rate in range.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 from operator import or_
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwatch.functions.numbers import decimal_literal
-from emberwatch.operators import validation
+from emberwatch.operators import classifiers, validation
 from emberwatch.operators.cleaning import (
     complete_cases,
     with_month_name,
@@ -32,7 +33,7 @@ from emberwatch.schema import (
     WORKFORCE_CLEAN,
     WORKLOAD,
 )
-from emberwatch.sources.inputs import read_table
+from emberwatch.sources.inputs import Data, read_table
 
 # The analysis settings: the burn rate from which an employee is at high risk, the share of
 # employees held out for testing, and the seed of every random draw.
@@ -56,6 +57,25 @@ STANDARD_SPELLINGS = {
 }
 
 
+@dataclass(frozen=True)
+class ModelSettings:
+    """How the classifiers are trained. ``max_depth`` and ``trees`` describe the forest.
+
+    A forest is fitted on a random sample of about ``max_training_rows`` if there are more; None
+    lifts that bound. The other models, and all scoring and evaluation, always use every row.
+    """
+
+    test_share: float = TEST_SHARE
+    max_depth: int = classifiers.FOREST_DEPTH
+    trees: int = classifiers.FOREST_TREES
+    tree_depth: int = classifiers.TREE_DEPTH
+    max_training_rows: int | None = classifiers.MAX_TRAINING_ROWS
+
+    def __post_init__(self):
+        if not 0 < self.test_share < 1:
+            raise ValueError(f"the test share must lie between 0 and 1, not at {self.test_share}")
+
+
 def is_high_risk(threshold: Decimal = RISK_THRESHOLD) -> Column:
     return F.col(BURN_RATE) >= decimal_literal(threshold)
 
@@ -104,15 +124,15 @@ def gates() -> dict[str, validation.Gate]:
     }
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_raw(spark: SparkSession, data_dir: Data) -> DataFrame:
     return read_table(spark, data_dir, "workforce_raw")
 
 
-def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_clean(spark: SparkSession, data_dir: Data) -> DataFrame:
     return clean_rows(read_raw(spark, data_dir))
 
 
-def read_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_eligible(spark: SparkSession, data_dir: Data) -> DataFrame:
     return eligible_rows(read_raw(spark, data_dir))
 
 

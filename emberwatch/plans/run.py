@@ -7,8 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwatch.plans.rules import FOREST, RISK_THRESHOLD, SEED, read_raw
-from emberwatch.sources.inputs import fingerprint
+from emberwatch.plans.rules import FOREST, RISK_THRESHOLD, SEED, ModelSettings, read_raw
+from emberwatch.sources.inputs import Data, fingerprint
 from emberwatch.sources.store import Workspace
 
 log = logging.getLogger("emberwatch")
@@ -30,24 +30,41 @@ class Run:
     threshold: Decimal
     seed: int
     model: str
+    settings: ModelSettings
 
     @classmethod
     def start(
         cls,
         spark: SparkSession,
-        data_dir: str,
+        data_dir: Data,
         output_dir: str | None = None,
         threshold: float | Decimal = RISK_THRESHOLD,
         seed: int = SEED,
         model: str = FOREST,
+        settings: ModelSettings = ModelSettings(),
     ) -> "Run":
         raw = read_raw(spark, data_dir)
-        threshold = Decimal(str(threshold))
         # A new folder holds nothing to build on, so its input need not be told from another.
-        files = fingerprint(spark, data_dir, "workforce_raw") if output_dir else None
-        settings = f"{files}:{threshold.normalize()}:{seed}:{model}"
-        tag = hashlib.sha256(settings.encode()).hexdigest()[:16]
-        return cls(spark, raw, Workspace(spark, output_dir, tag), threshold, seed, model)
+        source = fingerprint(spark, data_dir, "workforce_raw") if output_dir else None
+        return cls.of(raw, source, output_dir, threshold, seed, model, settings)
+
+    @classmethod
+    def of(
+        cls,
+        raw: DataFrame,
+        source: object,
+        output_dir: str | None,
+        threshold: float | Decimal,
+        seed: int,
+        model: str,
+        settings: ModelSettings,
+    ) -> "Run":
+        """A run on any employee rows. ``source`` must change whenever they do."""
+        threshold = Decimal(str(threshold))
+        recipe = f"{source}:{threshold.normalize()}:{seed}:{model}:{settings}"
+        tag = hashlib.sha256(recipe.encode()).hexdigest()[:16]
+        out = Workspace(raw.sparkSession, output_dir, tag)
+        return cls(raw.sparkSession, raw, out, threshold, seed, model, settings)
 
     def report(self, name: str, summary: DataFrame) -> DataFrame:
         """Store a summary of a few rows and write it to the log."""

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 from itertools import product
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberwatch.functions.numbers import count_of, ratio
-from emberwatch.operators.classifiers import fit_forest, fit_tree, solve_logistic, with_probability
+from emberwatch.operators.classifiers import solve_logistic, with_probability
 from emberwatch.operators.curves import scorecard
 from emberwatch.operators.evaluation import CELLS, METRICS
 from emberwatch.operators.features import ROWS, balanced_weights, weight_of
@@ -29,16 +30,26 @@ from emberwatch.plans.cohort import (
     with_target,
 )
 from emberwatch.plans.preparation import SCREENED, accepted, write_screened
-from emberwatch.plans.rules import RISK_THRESHOLD, SEED, TEST_SHARE, clean_rows, read_raw
+from emberwatch.plans.rules import (
+    FOREST,
+    RISK_THRESHOLD,
+    SEED,
+    TREE,
+    ModelSettings,
+    clean_rows,
+    read_raw,
+)
 from emberwatch.plans.run import Run, log
 from emberwatch.schema import EMPLOYEE, FEATURES, PROBABILITY
 from emberwatch.session import side_by_side
+from emberwatch.sources.inputs import Data
 from emberwatch.sources.scratch import materialize
 
 CLASS_BALANCE = "class_balance"
 MODEL_COMPARISON = "model_comparison"
 
 FOLDS = 5
+VALIDATION_SHARE = 0.25
 TUNED_DEPTHS = (12, 8, 4)
 TUNED_SIZES = (200, 50)
 
@@ -49,10 +60,10 @@ def _scored_cells(model: PipelineModel, cells: DataFrame) -> DataFrame:
     return materialize(scored.select(TARGET, ROWS, PROBABILITY))
 
 
-def fit_all(cohort: Cohort, seed: int) -> dict[str, PipelineModel]:
+def fit_all(cohort: Cohort, seed: int, settings: ModelSettings) -> dict[str, PipelineModel]:
     """Fit the three classifiers on the employees that are not held out."""
     training = cohort.training_set().require_both_classes()
-    fits = (partial(fit, training, seed) for fit in MODELS.values())
+    fits = (partial(fit, training, seed, settings) for fit in MODELS.values())
     return dict(zip(MODELS, side_by_side(cohort.cells.sparkSession, fits)))
 
 
@@ -87,22 +98,24 @@ def write_comparison(run: Run, cohort: Cohort, models: Mapping[str, PipelineMode
 
 def train_and_compare_models(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     threshold: Decimal = RISK_THRESHOLD,
     seed: int = SEED,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Train logistic regression, a tree and a forest on one split, and compare them on the rest.
 
     High risk is rare, so the classes are weighted equally, and recall says more than accuracy.
     """
-    run = Run.start(spark, data_dir, output_dir, threshold, seed)
+    run = Run.start(spark, data_dir, output_dir, threshold, seed, settings=settings)
     screened = write_screened(run.out, SCREENED, clean_rows(run.raw, run.threshold))
-    cohort = Cohort.held_out(with_target(accepted(screened), run.threshold), run.seed)
-    return write_comparison(run, cohort, fit_all(cohort, run.seed))
+    employees = with_target(accepted(screened), run.threshold)
+    cohort = Cohort.held_out(employees, seed, settings.test_share)
+    return write_comparison(run, cohort, fit_all(cohort, seed, settings))
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_coefficients(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Fit the balanced logistic regression on all eligible employees and give its coefficients.
 
     Features are standardized, so an ``odds_ratio`` is per standard deviation. If a class is
@@ -124,15 +137,17 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tree_rules(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def tree_rules(
+    spark: SparkSession, data_dir: Data, seed: int = SEED, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Publish the decision tree's leaves as readable rules, with the employees that each covers.
 
     ``probability`` is the leaf's weighted training share of high risk. Text columns are compared
     by their codes.
     """
-    cohort = Cohort.held_out(stored_employees(read_raw(spark, data_dir)), seed)
+    cohort = Cohort.held_out(stored_employees(read_raw(spark, data_dir)), seed, settings.test_share)
     training = cohort.training_set()
-    leaves = leaf_conditions(fit_tree(training, seed))
+    leaves = leaf_conditions(MODELS[TREE](training, seed, settings))
     scales = [getattr(cohort.cells.schema[name].dataType, "scale", 0) for name in MODEL_INPUTS]
     rules = [
         " AND ".join(test.text(FEATURES[test.feature], scales[test.feature]) for test in tests)
@@ -149,13 +164,18 @@ def tree_rules(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFram
     )
 
 
-def forest_importances(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def forest_importances(
+    spark: SparkSession, data_dir: Data, seed: int = SEED, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Rank the six features by their importance in the operational random forest."""
-    cohort = Cohort.held_out(stored_employees(read_raw(spark, data_dir)), seed)
-    return feature_importances(spark, fit_forest(cohort.training_set(), seed), FEATURE_LABELS)
+    cohort = Cohort.held_out(stored_employees(read_raw(spark, data_dir)), seed, settings.test_share)
+    forest = MODELS[FOREST](cohort.training_set(), seed, settings)
+    return feature_importances(spark, forest, FEATURE_LABELS)
 
 
-def cross_validate_models(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def cross_validate_models(
+    spark: SparkSession, data_dir: Data, seed: int = SEED, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Compare the three classifiers on five stratified folds, to see if one split misleads.
 
     Scaling and class weights come from each fold's own training employees.
@@ -167,7 +187,7 @@ def cross_validate_models(spark: SparkSession, data_dir: str, seed: int = SEED)
     training = dict(zip(folds, side_by_side(spark, others)))
 
     def trial(name: str, fold: int) -> DataFrame:
-        model = MODELS[name](training[fold], seed)
+        model = MODELS[name](training[fold], seed, settings)
         scored = _scored_cells(model, cohort.cells.where(F.col("fold") == fold))
         return scored.withColumns({"model": F.lit(name), "fold": F.lit(fold)})
 
@@ -185,13 +205,20 @@ def cross_validate_models(spark: SparkSession, data_dir: str, seed: int = SEED)
     )
 
 
-def tune_forest(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def tune_forest(
+    spark: SparkSession, data_dir: Data, seed: int = SEED, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Choose the forest's depth and size on validation employees; the test quarter stays unseen.
 
     ``is_best`` marks the highest ROC AUC, and among equals the smallest forest.
     """
-    employees = stored_employees(read_raw(spark, data_dir))
-    part = successive_holdouts(employees, TARGET, EMPLOYEE, [TEST_SHARE, TEST_SHARE], seed)
+    return tuning_trials(stored_employees(read_raw(spark, data_dir)), seed, settings)
+
+
+def tuning_trials(employees: DataFrame, seed: int, settings: ModelSettings) -> DataFrame:
+    """One row per depth and size. The employees left out are those that this seed holds out."""
+    shares = [settings.test_share, VALIDATION_SHARE]
+    part = successive_holdouts(employees, TARGET, EMPLOYEE, shares, seed)
     role = F.get(F.lit(["test", "validation", "training"]), part)
     untested = employees.withColumn("role", role).where(F.col("role") != "test")
     cohort = Cohort.of(untested, "role")
@@ -199,11 +226,12 @@ def tune_forest(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFra
     validation = cohort.cells.where(F.col("role") == "validation")
 
     def trial(max_depth: int, trees: int) -> DataFrame:
-        scored = _scored_cells(fit_forest(training, seed, trees, max_depth), validation)
+        tried = replace(settings, max_depth=max_depth, trees=trees)
+        scored = _scored_cells(MODELS[FOREST](training, seed, tried), validation)
         return scored.withColumns({"max_depth": F.lit(max_depth), "trees": F.lit(trees)})
 
     trials = (partial(trial, *setting) for setting in product(TUNED_DEPTHS, TUNED_SIZES))
-    scored = union_all(side_by_side(spark, trials))
+    scored = union_all(side_by_side(employees.sparkSession, trials))
     best_first = Window.orderBy(F.desc_nulls_last("roc_auc"), "trees", "max_depth")
     return scorecard(scored, TARGET, PROBABILITY, ["max_depth", "trees"], weight=ROWS).select(
         "max_depth",

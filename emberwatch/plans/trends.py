@@ -28,7 +28,7 @@ from emberwatch.plans.rules import (
     valid_scores,
 )
 from emberwatch.schema import ACTUAL, BURN_RATE, EMPLOYEE, FATIGUE, MEASURES, PREDICTED
-from emberwatch.sources.inputs import read_table
+from emberwatch.sources.inputs import Data, read_table
 from emberwatch.sources.scratch import materialize
 
 MONTH = "month_start"
@@ -39,24 +39,24 @@ FORECAST_CUTOFF = datetime(2025, 4, 1, tzinfo=UTC)
 FORECAST_FEATURES = (BURN_RATE, "mean_so_far", "peak_so_far", "burn_rate_by_peak")
 
 
-def _deliveries(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+def _deliveries(spark: SparkSession, data_dir: Data, *measures: str) -> DataFrame:
     checkins = attributable_checkins(read_table(spark, data_dir, "checkins"), *measures)
     return checkins.select("checkin_id", EMPLOYEE, "taken_at", *measures)
 
 
-def _histories(spark: SparkSession, data_dir: str, *measures: str) -> tuple[DataFrame, Slices]:
+def _histories(spark: SparkSession, data_dir: Data, *measures: str) -> tuple[DataFrame, Slices]:
     """The distinct check-ins, and where to cut the histories that are too long for one task."""
     deliveries = _deliveries(spark, data_dir, *measures)
     return deliveries.distinct(), Slices.plan(deliveries, [EMPLOYEE], CHECKIN_ORDER)
 
 
-def _month_end_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+def _month_end_checkins(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each employee's last check-in of each month. Taking the last one absorbs redeliveries."""
     dated = _deliveries(spark, data_dir, BURN_RATE).withColumn(MONTH, utc_month("taken_at"))
     return latest_per_key(dated, [EMPLOYEE, MONTH], CHECKIN_ORDER)
 
 
-def monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_kpi_trend(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Track mean burn rate and the high-risk share by month, by each employee's last check-in."""
     months = _month_end_checkins(spark, data_dir)
     share = F.col("high_risk_share")
@@ -72,7 +72,7 @@ def monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_transitions(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count the employees who enter, leave or stay in high risk from one month to the next."""
     risks = with_risk_label(_month_end_checkins(spark, data_dir), BURN_RATE, RISK_THRESHOLD)
     before = F.coalesce(months_back("risk", MONTH, [EMPLOYEE]), F.lit("Unknown"))
@@ -83,7 +83,7 @@ def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def high_risk_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_episodes(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Find each employee's unbroken spells of high risk, with their length, peak and recovery."""
     checkins, slices = _histories(spark, data_dir, BURN_RATE)
     return episodes(checkins, slices, is_high_risk(), peak_burn_rate=F.max(BURN_RATE)).select(
@@ -97,7 +97,7 @@ def high_risk_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_fatigue(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Give each check-in the employee's mean mental fatigue over the four weeks up to it."""
     checkins, slices = _histories(spark, data_dir, FATIGUE)
     sums = trailing_sums(
@@ -107,7 +107,7 @@ def rolling_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sums.withColumn("period_avg_fatigue", mean).drop("tenths")
 
 
-def _changes_around_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def _changes_around_months(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Per employee and month: the mean burn rate in the month after minus in the month before."""
     checkins = _deliveries(spark, data_dir, BURN_RATE).distinct()
     means = checkins.groupBy(EMPLOYEE, utc_month("taken_at").alias("month_after")).agg(
@@ -119,7 +119,7 @@ def _changes_around_months(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.isnotnull("change"))
 
 
-def intervention_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def intervention_effect(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Evaluate whether wellness programs lower burn rate, against employees who never enrolled.
 
     The ``effect`` is a difference in differences: the enrolled employees' change from the month
@@ -157,7 +157,7 @@ def intervention_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def early_warning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_warning_backtest(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Measure how well logged scores foretell later check-ins, by the score's age in weeks.
 
     Each check-in is judged against each model's newest score for the employee at that time.
@@ -184,7 +184,7 @@ def early_warning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_drift(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Show by month how far new measurements have moved from the table the models learned on."""
     dated = read_table(spark, data_dir, "checkins").where(F.isnotnull("taken_at"))
     checkins = dated.select("checkin_id", utc_month("taken_at").alias(MONTH), *MEASURES).distinct()
@@ -192,7 +192,7 @@ def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved.withColumnRenamed("mean", "month_mean")
 
 
-def _forecast_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _forecast_candidates(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The complete check-ins below the threshold, with their history and what came next."""
     checkins, slices = _histories(spark, data_dir, *MEASURES)
     history = slices.scan(
@@ -215,7 +215,7 @@ def _forecast_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_next_checkin(
-    spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_CUTOFF
+    spark: SparkSession, data_dir: Data, cutoff: datetime = FORECAST_CUTOFF
 ) -> DataFrame:
     """Predict which employees below the threshold will be at high risk at their next check-in.
 

@@ -21,9 +21,12 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files under ``path``, numbered from 1 within each file."""
+    """The lines of the text files under ``path``, numbered from 1 within each file.
+
+    ``file_name`` is the whole path, since files in different folders may share a name.
+    """
     lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
@@ -31,11 +34,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", F.col("row_no").alias("line_no"), "line_text")
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: ``header_no`` and its ``header`` in lower case with underscores for spaces."""
-    first = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
+def list_files(lines: DataFrame) -> DataFrame:
+    """Per file: ``header_no``, its number of ``lines`` and a ``checksum`` of them all."""
+    return lines.groupBy("file_name").agg(
+        F.min("line_no").alias("header_no"),
+        F.count("*").alias("lines"),
+        F.bit_xor(F.xxhash64("line_no", "line_text")).alias("checksum"),
     )
+
+
+def with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add to each stored, listed file its ``header``, in lower case with underscores for spaces."""
+    texts = lines.selectExpr("file_name", "line_no AS header_no", "line_text AS header")
+    first = lookup(texts, files, ["file_name", "header_no"])
     header = F.translate(_without_carriage_return(F.col("header")), " " + _BYTE_ORDER_MARK, "_")
     return first.withColumn("header", ascii_lower(header))
 

@@ -11,6 +11,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -49,8 +50,7 @@ class OwnFolder(Location):
     """A folder under a name that this process has just invented: the only kind it may remove."""
 
     def __init__(self, parent: Location, prefix: str):
-        self.name = f"{prefix}-{uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -1,4 +1,7 @@
-"""The input tables: ``<table>.parquet`` or ``<table>.csv``, each a file or a folder of files."""
+"""The input tables: ``<table>.parquet`` or ``<table>.csv`` in a data folder, or named elsewhere."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +11,22 @@ from emberwatch.schema import INPUT_TABLES
 from emberwatch.sources.csv_files import read_csv, reading_options
 from emberwatch.sources.files import Location
 
+CATALOG = "catalog:"
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """A data folder, and the tables that are to be taken from ``elsewhere``.
+
+    Such a source is ``catalog:<name>``, or the path of a Parquet or CSV file or folder of files.
+    """
+
+    folder: str
+    elsewhere: Mapping[str, str]
+
+
+Data = str | Inputs
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or stores it under another type."""
@@ -26,40 +45,63 @@ def require_columns(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(schema.names)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Data, table: str) -> DataFrame:
     """An input table, checked against its declared schema."""
-    path, schema = _locate(spark, data_dir, table).path, INPUT_TABLES[table]
-    if path.endswith(".csv"):
-        return read_csv(spark, path, schema)
-    return require_columns(spark.read.parquet(path), schema)
+    (kind, source), schema = _locate(spark, data_dir, table), INPUT_TABLES[table]
+    if kind == "csv":
+        return read_csv(spark, source, schema)
+    rows = spark.table(source) if kind == CATALOG else spark.read.parquet(source)
+    return require_columns(rows, schema)
 
 
 def read_stream(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: Data, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files of an input table as a stream under its declared schema."""
-    reader = spark.readStream.schema(INPUT_TABLES[table])
+    """An input table as a stream under its declared schema."""
+    (kind, source), schema = _locate(spark, data_dir, table), INPUT_TABLES[table]
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    location = _locate(spark, data_dir, table)
-    stem, _, file_format = location.path.rpartition(".")
-    if file_format == "csv":
+    if kind == CATALOG:
+        return require_columns(reader.table(source), schema)
+    if kind == "csv":
         reader = reader.options(**reading_options())
     # A file source takes a folder or a pattern, so a lone file is named by a pattern.
-    path = f"{stem}.{{{file_format}}}" if location.is_file() else location.path
-    return reader.format(file_format).load(path)
+    path = f"{source[:-1]}{{{source[-1]}}}" if Location(spark, source).is_file() else source
+    return reader.schema(schema).format(kind).load(path)
+
 
+def fingerprint(spark: SparkSession, data_dir: Data, table: str) -> int:
+    """A number that changes when the table does. A catalog table has to be read for it."""
+    kind, source = _locate(spark, data_dir, table)
+    if kind != CATALOG:
+        return files_fingerprint(spark, source)
+    rows = read_table(spark, data_dir, table)
+    # Hashing skips nulls, so their places are hashed too.
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return int(rows.agg(F.sum(hashed.cast("decimal(38,0)"))).first()[0] or 0)
 
-def fingerprint(spark: SparkSession, data_dir: str, table: str) -> int:
-    """A number that changes when a file of the table is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = files.load(_locate(spark, data_dir, table).path)
+
+def files_fingerprint(spark: SparkSession, path: str) -> int:
+    """A number that changes when a file under the path is added, removed or rewritten."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
-def _locate(spark: SparkSession, data_dir: str, table: str) -> Location:
-    for file_format in ("parquet", "csv"):
-        location = Location(spark, f"{data_dir}/{table}.{file_format}")
+def _locate(spark: SparkSession, data_dir: Data, table: str) -> tuple[str, str]:
+    """The kind of a table's source, and its path or catalog name."""
+    inputs = data_dir if isinstance(data_dir, Inputs) else Inputs(data_dir, {})
+    source = inputs.elsewhere.get(table)
+    if source and source.startswith(CATALOG):
+        return CATALOG, source.removeprefix(CATALOG)
+    paths = [source] if source else [f"{inputs.folder}/{table}.{end}" for end in ("parquet", "csv")]
+    for location in (Location(spark, path) for path in paths):
         if location.exists():
-            return location
-    raise FileNotFoundError(f"{data_dir} holds neither {table}.parquet nor {table}.csv")
+            return ("csv" if _holds_csv(location) else "parquet"), location.path
+    raise FileNotFoundError(f"there is no {table} table at {' or '.join(paths)}")
+
+
+def _holds_csv(location: Location) -> bool:
+    if location.name.endswith((".csv", ".parquet")):
+        return location.name.endswith(".csv")
+    return any(name.endswith(".csv") for name in location.names())

@@ -13,13 +13,18 @@ _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder that all executors reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors reach.
+
+    Only a single-machine session may leave it unset, and then gets one that lasts as long as it.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="emberwatch-"))
+        own = OwnFolder(Location(spark, tempfile.gettempdir()), "emberwatch")
+        context.setCheckpointDir(own.path)
+        own.remove_at_exit()
         folder = context.getCheckpointDir()
     return Location(spark, folder)
 

@@ -7,14 +7,16 @@ commit marker exists::
     <output folder>/<result>/000002-<tag>-<random>/part-...
     <output folder>/<result>/000002-<tag>-<random>/_COMMITTED
 
-A version replaces all earlier ones, unless its tag says that it builds on them. A result has one
-writer at a time. Versions written by earlier runs are never removed.
+A version replaces all earlier ones, unless its tag says that it builds on them; it then lists the
+folders that make up the result. A result has one writer at a time. Versions written by earlier
+runs are never removed.
 """
 
 import json
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,9 +30,31 @@ WHOLE, APPENDED, UPSERTED = "whole", "appended", "upserted"
 
 _COMMITTED = "_COMMITTED"
 _SCHEMA = "_schema.json"
+_LAYERS = "_layers.json"
 _VERSION_NAME = re.compile(r"(?P<number>\d+)-(?P<tag>\w+)-[0-9a-f]{32}")
 
 
+class Layer(NamedTuple):
+    """A folder, relative to its result, that holds some rows of one bucket."""
+
+    path: str
+    rows: int = 0
+    bucket: int = 0
+
+
+def absorb(layers: Sequence[Layer], rows: int) -> tuple[Sequence[Layer], Sequence[Layer], int]:
+    """Which layers stay as they are, which are rewritten with so many new rows, and the total.
+
+    A layer is rewritten once the rows after it amount to half of it. So the layers are few, and a
+    row is rewritten only a logarithmic number of times, however many batches follow.
+    """
+    staying = len(layers)
+    while staying and layers[staying - 1].rows <= 2 * rows:
+        staying -= 1
+        rows += layers[staying].rows
+    return layers[:staying], layers[staying:], rows
+
+
 @dataclass(frozen=True)
 class Version:
     """One committed write."""
@@ -45,11 +69,24 @@ class Version:
     def read(self) -> DataFrame:
         return self.folder.spark.read.schema(self.schema()).parquet(self.folder.path)
 
+    def layers(self) -> list[Layer]:
+        """What made up the result as of this version, oldest first."""
+        if self.tag not in (APPENDED, UPSERTED):
+            return [Layer(self.folder.name)]
+        return [Layer(*entry) for entry in json.loads((self.folder / _LAYERS).read_text())]
+
+    def needed_folders(self) -> set[str]:
+        return {self.folder.name, *(layer.path.partition("/")[0] for layer in self.layers())}
+
 
 def write_parquet(df: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> None:
     """Write the rows with their schema beside them, so that even an empty result can be read."""
     df.write.partitionBy(*partition_by).parquet(folder.path)
-    (folder / _SCHEMA).create(df.schema.json())
+    write_schema(df.schema, folder)
+
+
+def write_schema(schema: StructType, folder: Location) -> None:
+    (folder / _SCHEMA).create(schema.json())
 
 
 class StoredResult:
@@ -57,7 +94,7 @@ class StoredResult:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self._written: dict[int, OwnFolder] = {}
+        self._written: dict[str, OwnFolder] = {}
 
     def newest_first(self) -> Iterator[Version]:
         for name in self._version_names():
@@ -74,49 +111,64 @@ class StoredResult:
             raise FileNotFoundError(f"nothing has been committed under {self.folder.path}")
         return version
 
-    def live(self) -> list[Version]:
-        """The versions that make up the result, oldest first."""
-        versions = []
-        for version in self.newest_first():
-            versions.append(version)
-            if version.tag not in (APPENDED, UPSERTED):
-                break
-        return versions[::-1]
+    def layers(self) -> list[Layer]:
+        newest = self.newest()
+        return newest.layers() if newest else []
 
     def superseded(self) -> list[str]:
-        """The folders older than every live version, which are safe to expire."""
-        oldest = min((version.number for version in self.live()), default=0)
-        names = [name[0] for name in self._version_names() if int(name["number"]) < oldest]
-        return [(self.folder / name).path for name in names]
+        """The earlier version folders that the result no longer needs, which are safe to expire."""
+        if not (newest := self.newest()):
+            return []
+        older = {name[0] for name in self._version_names() if int(name["number"]) < newest.number}
+        return [(self.folder / name).path for name in sorted(older - newest.needed_folders())]
 
-    def read(self, schema: StructType | None = None, subfolder: str | None = None) -> DataFrame:
+    def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows of a Parquet table. With a schema, a table not yet written has no rows."""
-        versions = self.live()
-        if any(version.tag == UPSERTED for version in versions):
-            raise ValueError(f"{self.folder.path} holds upserts; read it as an UpsertTable")
-        folders = [version.folder for version in versions]
-        if subfolder:
-            folders = [part for folder in folders if (part := folder / subfolder).exists()]
-        reader = self.folder.spark.read.schema(schema or self.current().schema())
-        return reader.parquet(*(folder.path for folder in folders))
+        newest = self.newest() if schema else self.current()
+        if newest and newest.tag == UPSERTED:
+            raise ValueError(f"{self.folder.path} holds upserts; read it through its own class")
+        return self.read_layers(newest.layers() if newest else [], schema or newest.schema())
+
+    def read_layers(self, layers: Sequence[Layer], schema: StructType) -> DataFrame:
+        paths = (f"{self.folder.path}/{layer.path}" for layer in layers)
+        return self.folder.spark.read.schema(schema).parquet(*paths)
 
     def commit(
-        self, write: Callable[[Location], None], tag: str = WHOLE, number: int | None = None
+        self,
+        write: Callable[[Location], Sequence[Layer] | None],
+        tag: str = WHOLE,
+        number: int | None = None,
     ) -> Version:
-        """Let ``write`` fill a new folder, then make that folder the newest version."""
+        """Let ``write`` fill a new folder, then make that folder the newest version.
+
+        For a version that builds on others, ``write`` may return the layers that now make up the
+        result. Otherwise its folder comes on top of the earlier ones.
+        """
         if number is None:
             newest = self.newest()
             number = newest.number + 1 if newest else 1
         folder = OwnFolder(self.folder, f"{number:06d}-{tag}")
-        write(folder)
+        layers = write(folder)
+        if tag in (APPENDED, UPSERTED):
+            listed = [*self.layers(), Layer(folder.name)] if layers is None else layers
+            (folder / _LAYERS).create(json.dumps(listed))
         (folder / _COMMITTED).create()
-        self._written[number] = folder
+        self._written[folder.name] = folder
         return Version(number, tag, folder)
 
-    def discard_own_versions(self, before: int) -> None:
-        """Remove the versions below a number that this very object wrote."""
-        for number in [number for number in self._written if number < before]:
-            self._written.pop(number).remove()
+    def discard_own_versions(self, *still_read: Version) -> None:
+        """Remove the versions that this very object wrote, unless the given ones need them."""
+        for name in set(self._written).difference(*map(Version.needed_folders, still_read)):
+            self._written.pop(name).remove()
+
+    def notes(self, kind: str) -> list[str]:
+        """Short facts that hold for all versions. Each is the name of an empty file, in hex."""
+        found = (name.partition("-") for name in self.folder.names())
+        return [bytes.fromhex(text).decode() for prefix, _, text in found if prefix == f"_{kind}"]
+
+    def add_note(self, kind: str, text: str) -> None:
+        if text not in self.notes(kind):
+            (self.folder / f"_{kind}-{text.encode().hex()}").create()
 
     def _version_names(self) -> list[re.Match]:
         names = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
@@ -152,7 +204,11 @@ class Workspace:
         return all(version is not None and version.tag == self.tag for version in versions)
 
     def commit(self, name: str, write: Callable[[Location], None]) -> Version:
-        return self.result(name).commit(write, self.tag)
+        result = self.result(name)
+        version = result.commit(write, self.tag)
+        for catalog_name in result.notes("catalog"):
+            self._point_view(catalog_name, version.folder.path)
+        return version
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table and return its rows as read back."""
@@ -170,7 +226,11 @@ class Workspace:
         return version.folder.path
 
     def publish_in_catalog(self, name: str, catalog_name: str) -> None:
-        """Point a catalog view at the table's newest version, for SQL and dashboard users."""
-        path = self.path(name).replace("`", "``")
+        """Keep a catalog view on the table's newest version, whichever job replaces it later."""
+        self._point_view(catalog_name, self.path(name))
+        self.result(name).add_note("catalog", catalog_name)
+
+    def _point_view(self, catalog_name: str, path: str) -> None:
+        path = path.replace("`", "``")
         view = ".".join(f"`{part.replace('`', '``')}`" for part in catalog_name.split("."))
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")

@@ -7,6 +7,7 @@ uses a watermark: that would drop rows by the order in which files happen to be
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,21 +16,22 @@ from pyspark.sql.types import StructType
 from emberwatch.functions.dates import micros, utc_day, utc_week
 from emberwatch.functions.numbers import count_of, in_units, ratio
 from emberwatch.functions.text import matches_whole
-from emberwatch.operators.classifiers import fit_forest
 from emberwatch.operators.cleaning import complete_cases
 from emberwatch.operators.frames import union_all
 from emberwatch.operators.joins import lookup
-from emberwatch.plans.cohort import Cohort, stored_employees
+from emberwatch.plans.cohort import MODELS, Cohort, stored_employees
 from emberwatch.plans.predictions import load_model, with_prediction
 from emberwatch.plans.rules import (
+    FOREST,
     ID_PATTERN,
     SEED,
     VALID_RANGES,
+    ModelSettings,
     any_missing,
     attributable_checkins,
     is_high_risk,
-    read_raw,
 )
+from emberwatch.plans.run import Run
 from emberwatch.plans.trends import CHECKIN_ORDER
 from emberwatch.schema import (
     ATTRIBUTES,
@@ -43,9 +45,10 @@ from emberwatch.schema import (
     PROBABILITY,
     WORKLOAD,
 )
-from emberwatch.sources.inputs import read_stream
+from emberwatch.sources.inputs import Data, read_stream
 from emberwatch.sources.scratch import materialize
 from emberwatch.sources.store import Workspace
+from emberwatch.streaming.buckets import Buckets
 from emberwatch.streaming.runner import catch_up, for_each_batch
 from emberwatch.streaming.sinks import AppendTable, ReportTable, SeenIds, UpsertTable
 
@@ -53,6 +56,12 @@ LATE_AFTER = timedelta(hours=168)
 RECENT_CHECKINS = 3
 ELEVATED_FATIGUE = 8
 
+EARLY_WARNING_FOREST = "early_warning_forest"
+ROSTER = "early_warning_employees"
+RETRIED_SCORES = "retried_checkin_scores"
+
+_LANES = 64
+
 
 def _add_up(frames: Sequence[DataFrame], key: str, counts: Sequence[str]) -> DataFrame:
     return union_all(frames).groupBy(key).agg(*(count_of(name).alias(name) for name in counts))
@@ -60,7 +69,7 @@ def _add_up(frames: Sequence[DataFrame], key: str, counts: Sequence[str]) -> Dat
 
 def stream_quality_monitor(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -120,7 +129,7 @@ def _weekly_figures(checkins: DataFrame, *earlier: DataFrame) -> DataFrame:
 
 def stream_weekly_kpis(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -149,10 +158,15 @@ def stream_weekly_kpis(
 
 
 def _most_recent(checkins: DataFrame) -> DataFrame:
-    """Each employee's last few distinct check-ins. Spark applies the limit before the shuffle."""
-    newest_first = Window.partitionBy(EMPLOYEE).orderBy(*map(F.desc, CHECKIN_ORDER))
-    numbered = checkins.distinct().withColumn("_age", F.row_number().over(newest_first))
-    return numbered.where(F.col("_age") <= RECENT_CHECKINS).drop("_age")
+    """A few distinct check-ins per employee, among which are their last three.
+
+    Spark applies the limit before the only shuffle. Copies of a check-in all pass it, so those
+    from different tasks are kept apart in lanes.
+    """
+    newest_first = Window.partitionBy(EMPLOYEE, "_lane").orderBy(*map(F.desc, CHECKIN_ORDER))
+    laned = checkins.withColumn("_lane", F.spark_partition_id() % _LANES)
+    aged = laned.withColumn("_age", F.dense_rank().over(newest_first))
+    return aged.where(F.col("_age") <= RECENT_CHECKINS).distinct().select(checkins.columns)
 
 
 def _statuses(recent: DataFrame) -> DataFrame:
@@ -180,7 +194,7 @@ def _statuses(recent: DataFrame) -> DataFrame:
 
 def stream_employee_status(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -204,36 +218,51 @@ def stream_employee_status(
 
 def stream_risk_scores(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     seed: int = SEED,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Score each check-in on arrival with a saved forest, as an early-warning system.
 
-    The first run trains the forest on all eligible employees and stores it with their attributes.
-    A check-in supplies workload and fatigue, and the stored employee the other four features.
+    The first run trains the forest on all eligible employees; later runs never train. A check-in
+    supplies workload and fatigue, and a stored roster the employee's other four features. The
+    roster follows the raw table. A check-in of someone who is not on it waits, and is scored once
+    they are. The scores of those who have left it stay stored, but are not returned. A spelling
+    that the forest has never seen is scored as the commonest one that it has.
     """
     out, name = Workspace(spark, output_dir), "checkin_scores"
-    saved_forest, roster = "early_warning_forest", "early_warning_employees"
-    if not out.is_current(saved_forest):
-        cohort = Cohort.of(stored_employees(read_raw(spark, data_dir)))
-        out.replace(roster, cohort.employees.select(EMPLOYEE, *ATTRIBUTES))
-        out.commit(saved_forest, cohort.scorer(fit_forest(cohort.training_set(), seed)).save)
-    forest, employees = load_model(out, saved_forest), out.read(roster)
+    run = Run.start(spark, data_dir, out.folder.path)
+    employees = cache(partial(stored_employees, run.raw))
+    if not out.is_current(EARLY_WARNING_FOREST):
+        cohort = Cohort.of(employees())
+        fitted = MODELS[FOREST](cohort.training_set(), seed, settings)
+        out.commit(EARLY_WARNING_FOREST, cohort.scorer(fitted).save)
+    forest = load_model(out, EARLY_WARNING_FOREST)
 
     answers = ["checkin_id", EMPLOYEE, WORKLOAD, FATIGUE]
     arriving = read_stream(spark, data_dir, "checkins", files_per_batch).select(answers)
-    layout = [CHECKINS["checkin_id"], *(PREDICTIONS[c] for c in (EMPLOYEE, PREDICTED, PROBABILITY))]
-    scores = AppendTable(out, name, StructType(layout))
+    layout = StructType(
+        [CHECKINS["checkin_id"], *(PREDICTIONS[c] for c in (EMPLOYEE, PREDICTED, PROBABILITY))]
+    )
+    scores = AppendTable(out, name, layout)
+    unmatched = AppendTable(out, "unmatched_checkins", arriving.schema)
     seen = SeenIds(out, f"{name}_seen_ids", "checkin_id")
+    roster = Buckets(out.result(ROSTER), F.xxhash64(EMPLOYEE))
+
+    if not run.out.is_current(ROSTER, RETRIED_SCORES):
+        attributes = forest.codes.fill_unknown(employees().select(EMPLOYEE, *ATTRIBUTES))
+        run.out.commit(ROSTER, partial(roster.write, attributes))
+        matched = lookup(unmatched.read(), roster.rows_near(unmatched.read()), [EMPLOYEE])
+        run.out.replace(RETRIED_SCORES, with_prediction(forest, matched).select(layout.names))
 
     def score(batch: DataFrame, batch_id: int) -> None:
         with seen.first_arrivals(batch, batch_id) as new:
-            # Picking out the batch's employees first keeps the whole roster out of the shuffle.
-            ids = materialize(new.select(EMPLOYEE).distinct())
-            respondents = materialize(lookup(employees, ids, [EMPLOYEE], "left_semi"))
-            scores.append(with_prediction(forest, lookup(new, respondents, [EMPLOYEE])), batch_id)
+            joined = materialize(lookup(new, roster.rows_near(new), [EMPLOYEE], "left"))
+            scores.append(with_prediction(forest, joined.where(~any_missing(ATTRIBUTES))), batch_id)
+            unmatched.append(joined.where(any_missing(ATTRIBUTES)), batch_id)
 
     catch_up(for_each_batch(complete_cases(arriving, answers), score), out, name)
-    return scores.read()
+    on_arrival = lookup(scores.read(), out.read(ROSTER).select(EMPLOYEE), [EMPLOYEE], "left_semi")
+    return out.read(RETRIED_SCORES).unionByName(on_arrival)

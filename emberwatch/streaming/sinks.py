@@ -4,21 +4,31 @@ Batch n becomes version n + 1 of the table. After a stop, Spark replays the last
 version was already committed, the replay alters nothing.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberwatch.operators.frames import stack_results
 from emberwatch.operators.joins import lookup
 from emberwatch.operators.ordering import latest_per_key
+from emberwatch.sources.files import Location
 from emberwatch.sources.scratch import materialize
-from emberwatch.sources.store import APPENDED, UPSERTED, WHOLE, Workspace, write_parquet
+from emberwatch.sources.store import (
+    APPENDED,
+    UPSERTED,
+    WHOLE,
+    Layer,
+    Workspace,
+    absorb,
+    write_parquet,
+)
+from emberwatch.streaming.buckets import Buckets
 
-# After this many batches, a table that readers must piece together is rewritten whole.
-COMPACT_EVERY = 20
+_BATCH = "_batch"
 
 
 class BatchTable:
@@ -35,25 +45,17 @@ class BatchTable:
         newest = self._result.newest()
         return newest is not None and newest.number > batch_id
 
-    def _is_due_for_compaction(self) -> bool:
-        return len(self._result.live()) >= COMPACT_EVERY
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
 
-    def _commit(self, rows: DataFrame, batch_id: int, tag: str) -> None:
+    def _commit(self, write: Callable, batch_id: int, tag: str) -> None:
         if self.has_batch(batch_id):
             return
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        replaced = self._result.live() if tag == WHOLE else []
-        self._result.commit(lambda folder: write_parquet(rows, folder), tag, batch_id + 1)
+        replaced = self._result.newest()
+        committed = self._result.commit(write, tag, batch_id + 1)
         if replaced:
             # Readers may still be on the state just replaced, but not on the one before it.
-            self._result.discard_own_versions(before=replaced[0].number)
-
-
-class AppendTable(BatchTable):
-    """A table that every batch adds rows to."""
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._commit(rows, batch_id, APPENDED)
+            self._result.discard_own_versions(committed, replaced)
 
 
 class ReportTable(BatchTable):
@@ -63,67 +65,110 @@ class ReportTable(BatchTable):
         if self.has_batch(batch_id):
             # A streaming aggregation saves its state only if the replayed batch is consumed.
             rows.write.format("noop").mode("append").save()
-        self._commit(rows, batch_id, WHOLE)
+        self._commit(partial(write_parquet, self._typed(rows)), batch_id, WHOLE)
 
 
-class UpsertTable(BatchTable):
-    """A large table in which a batch replaces the rows of some keys.
+class LayeredTable(BatchTable):
+    """A large table to which a batch adds a layer in just the buckets that it has rows for.
 
-    A batch writes only its own rows, and readers let them override the earlier ones.
+    The new layer takes in the small ones below it, so the work follows the volume of the batches.
     """
 
-    def __init__(self, out: Workspace, name: str, key: str, schema: StructType | None = None):
+    def __init__(self, out: Workspace, name: str, schema: StructType | None, bucket_by: Column):
         super().__init__(out, name, schema)
+        self._buckets = Buckets(self._result, bucket_by)
+
+    def _read(self, layers: Sequence[Layer]) -> DataFrame:
+        return self._result.read_layers(layers, self._schema)
+
+    def _read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        return self._read([layer for layer in self._result.layers() if layer.bucket in buckets])
+
+    def _merge(self, layers: Sequence[Layer], rows: DataFrame) -> DataFrame:
+        return self._read(layers).union(rows)
+
+    def _add(self, rows: DataFrame, batch_id: int, tag: str) -> None:
+        self._commit(partial(self._write_layers, self._typed(rows)), batch_id, tag)
+
+    def _write_layers(self, rows: DataFrame, folder: Location) -> list[Layer]:
+        stacks, rewritten = defaultdict(list), []
+        for layer in self._result.layers():
+            stacks[layer.bucket].append(layer)
+        for bucket, new_rows in self._buckets.sizes(rows).items():
+            staying, absorbed, total = absorb(stacks[bucket], new_rows)
+            stacks[bucket] = [*staying, Layer(Buckets.path(folder, bucket), total, bucket)]
+            rewritten += absorbed
+        self._buckets.write(self._merge(rewritten, rows) if rewritten else rows, folder)
+        return [layer for stack in stacks.values() for layer in stack]
+
+
+class AppendTable(LayeredTable):
+    """A table that every batch adds rows to."""
+
+    def __init__(self, out: Workspace, name: str, schema: StructType | None = None):
+        super().__init__(out, name, schema, bucket_by=F.lit(0))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        self._add(rows, batch_id, APPENDED)
+
+
+class UpsertTable(LayeredTable):
+    """A table, bucketed by a hash of its key, in which a batch replaces the rows of some keys."""
+
+    def __init__(self, out: Workspace, name: str, key: str, schema: StructType | None = None):
+        stored = schema and StructType(list(schema)).add(_BATCH, "long")
+        super().__init__(out, name, stored, bucket_by=F.xxhash64(key))
         self._key = key
 
     def start_from(self, rows: DataFrame) -> None:
-        """Store the rows that precede the first batch, unless the table already exists."""
-        self._commit(rows, -1, WHOLE)
+        """Store the rows that precede the first batch, unless the table already exists.
+
+        Only these rows may repeat a key or lack one.
+        """
+        self.upsert(rows, -1)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace all rows of the keys in ``rows``, which has one row per key and no null key."""
-        if self._is_due_for_compaction():
-            self._commit(self._overlay([*self._layers(), materialize(rows)]), batch_id, WHOLE)
-        else:
-            self._commit(rows, batch_id, UPSERTED)
+        self._add(rows.withColumn(_BATCH, F.lit(batch_id)), batch_id, UPSERTED)
 
     def read(self) -> DataFrame:
-        return self._overlay(self._layers())
+        return self._merge(self._result.layers(), None).drop(_BATCH)
 
     def last_written(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
-        """For each key of a stored frame, the last row written; optionally, the last such row.
-
-        The keys are picked out first, so only their rows have to be resolved across versions.
-        """
-        written = stack_results(dict(enumerate(self._layers())), "_layer")
+        """For each key of a stored frame, the last row written; optionally, the last such row."""
+        written = self._read_buckets(self._buckets.sizes(keys))
         if where is not None:
             written = written.where(where)
         wanted = lookup(written, keys.select(self._key), [self._key], "left_semi")
-        return latest_per_key(wanted, [self._key], ["_layer"]).drop("_layer")
-
-    def _layers(self) -> list[DataFrame]:
-        return [version.read() for version in self._result.live()] or [super().read()]
-
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        base, *upserts = layers
-        if not upserts:
+        return latest_per_key(wanted, [self._key], [_BATCH]).drop(_BATCH)
+
+    def _merge(self, layers: Sequence[Layer], rows: DataFrame | None) -> DataFrame:
+        """Each bucket's oldest layer is its largest. It is filtered, but never aggregated."""
+        oldest = {layer.bucket: layer for layer in reversed(layers)}
+        base = self._read(list(oldest.values()))
+        newer = [layer for layer in layers if layer != oldest[layer.bucket]]
+        if rows is None and not newer:
             return base
-        changes = stack_results(dict(enumerate(upserts)), "_layer")
+        changes = self._read(newer) if rows is None else self._read(newer).union(materialize(rows))
         untouched = lookup(base, changes.select(self._key), [self._key], "left_anti")
-        newest = latest_per_key(changes, [self._key], ["_layer"])
-        return untouched.unionByName(newest.drop("_layer")).select(self._schema.names)
+        newest = latest_per_key(changes, [self._key], [_BATCH])
+        return untouched.unionByName(newest).select(self._schema.names)
 
 
-class SeenIds(BatchTable):
+class SeenIds(LayeredTable):
     """The ids that a stream has delivered, so that a redelivery is recognized however late it is.
 
     Without a watermark, ``dropDuplicates`` would hold an entry per row on the executors forever,
     and send all copies of a row to one task. Here an id is one bit of a 64-bit mask in a stored
     table. Ids that are given out in sequence fill their masks, and need well under a byte each.
+    Long stretches of ids share a bucket, so an old redelivery costs a batch one more bucket.
     """
 
+    _STRETCH_BITS = 18
+
     def __init__(self, out: Workspace, name: str, id_column: str):
-        super().__init__(out, name, StructType.fromDDL("id_block bigint, id_mask bigint"))
+        schema = StructType.fromDDL("id_block bigint, id_mask bigint")
+        super().__init__(out, name, schema, bucket_by=F.shiftright("id_block", self._STRETCH_BITS))
         self._block = F.shiftright(id_column, 6).alias("id_block")
         place = F.col(id_column).bitwiseAND(63).cast("int")
         self._bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
@@ -138,24 +183,21 @@ class SeenIds(BatchTable):
         new = materialize(self._unseen(batch).distinct())
         yield new
         bits = new.select(self._block, self._bit.alias("id_mask"))
-        if self._is_due_for_compaction():
-            everything = self._merged(bits.unionByName(self.read()))
-            self._commit(everything.orderBy("id_block"), batch_id, WHOLE)
-        else:
-            self._commit(self._merged(bits), batch_id, APPENDED)
+        self._add(self._combined(bits), batch_id, APPENDED)
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
         if self._result.newest() is None:
             return batch
         blocks = materialize(batch.select(self._block).distinct())
-        # The range lets the scan skip the files of older ids by their statistics.
-        lowest, highest = blocks.agg(F.min("id_block"), F.max("id_block")).first()
-        in_range = self.read().where(F.col("id_block").between(lowest, highest))
-        seen = materialize(self._merged(lookup(in_range, blocks, ["id_block"], "left_semi")))
+        nearby = self._read_buckets(self._buckets.sizes(blocks))
+        seen = materialize(self._combined(lookup(nearby, blocks, ["id_block"], "left_semi")))
         marked = lookup(batch.select("*", self._block), seen, ["id_block"], "left")
         is_new = F.coalesce("id_mask", F.lit(0)).bitwiseAND(self._bit) == 0
         return marked.where(is_new).select(batch.columns)
 
+    def _merge(self, layers: Sequence[Layer], rows: DataFrame) -> DataFrame:
+        return self._combined(super()._merge(layers, rows))
+
     @staticmethod
-    def _merged(masks: DataFrame) -> DataFrame:
+    def _combined(masks: DataFrame) -> DataFrame:
         return masks.groupBy("id_block").agg(F.bit_or("id_mask").alias("id_mask"))

@@ -13,7 +13,7 @@ from emberwatch.plans.dashboard import burnout_sums, with_burnout_rates
 from emberwatch.plans.intake import CHANGE_ORDER
 from emberwatch.plans.rules import any_missing, clean_rows, read_clean, with_derived_columns
 from emberwatch.schema import DESIGNATION, EMPLOYEE, MEASURES, WORKFORCE_CLEAN
-from emberwatch.sources.inputs import read_stream
+from emberwatch.sources.inputs import Data, read_stream
 from emberwatch.sources.scratch import materialize
 from emberwatch.sources.store import Workspace
 from emberwatch.streaming.runner import catch_up, for_each_batch
@@ -24,7 +24,7 @@ LIVE_CLEAN_TABLE = "live_clean_table"
 
 def stream_clean_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -38,7 +38,7 @@ def stream_clean_table(
 
 def stream_overview_kpis(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_overview_kpis(
 
 def stream_apply_changes(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:

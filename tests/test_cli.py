@@ -27,6 +27,13 @@ def test_options_reach_the_job(spark, small_data, tmp_path):
     assert clean.where("(burn_rate >= 0.5) <> (risk = 'High Risk')").count() == 0
 
 
+def test_model_settings_and_sources_reach_the_job(spark, small_data, tmp_path):
+    source = f"workforce_raw={small_data}/workforce_raw.parquet"
+    options = ["--input", source, "--output-dir", str(tmp_path), "--tree-depth", "1"]
+    assert cli.main(["tree_rules", "nowhere", *options, "--max-training-rows", "all"]) == 0
+    assert Workspace(spark, str(tmp_path)).read("tree_rules").count() == 2
+
+
 def test_a_failed_gate_is_an_error_exit(awkward_data, caplog):
     assert cli.main(["validation_gates", awkward_data]) == 0
     assert cli.main(["validation_gates", awkward_data, "--strict"]) == 1

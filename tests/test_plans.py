@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from emberwatch.operators import curves
+from emberwatch.operators.ordering import with_row_number
 from emberwatch.plans import charts, dashboard, followup, logged_scores, quality, questions, trends
+from emberwatch.plans.rules import read_eligible, read_raw
+from emberwatch.sources import deliveries
 from emberwatch.sources.inputs import read_table
+from emberwatch.sources.scratch import materialize
 from emberwatch.streaming.checkins import _most_recent
 from tests.support import assert_matches_statement
 
@@ -49,6 +54,41 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_data):
     assert "TakeOrderedAndProject" in final_plan(questions.top_fatigue(spark, small_data))
     recent = _most_recent(read_table(spark, small_data, "checkins"))
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(recent))
+    assert final_plan(recent).count("Exchange") == 1
+
+
+def test_eligible_rows_and_file_headers_need_no_sort(spark, small_data):
+    lines = read_table(spark, small_data, "source_lines")
+    files = deliveries.list_files(lines)
+    assert "Sort" not in final_plan(files)
+    headers = deliveries.with_headers(materialize(files), lines)
+    for wide in (headers, read_eligible(spark, small_data)):
+        assert not re.search("Sort|hashpartitioning", final_plan(wide))
+
+
+@pytest.mark.parametrize("job", [charts.scatter_sample, quality.duplicate_keys])
+def test_rows_are_picked_out_before_their_first_shuffle(spark, small_data, job):
+    before_shuffle = final_plan(job(spark, small_data)).rpartition("hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin.*FileScan", before_shuffle, re.DOTALL)
+
+
+def test_the_quality_report_reads_the_table_twice_beside_its_tally(spark, small_data):
+    plan = final_plan(quality.quality_report(read_raw(spark, small_data)))
+    assert len(re.findall(r"FileScan parquet \[employee_id", plan)) == 2
+    assert len(re.findall(r"FileScan parquet \[[^\]]*burn_rate", plan)) == 1
+
+
+def test_gains_rank_only_the_cases_tied_at_a_cut(spark, monkeypatch):
+    ranked = []
+
+    def recording(df, *order):
+        ranked.append(df.count())
+        return with_row_number(df, *order)
+
+    monkeypatch.setattr(curves, "with_row_number", recording)
+    cases = spark.range(1000).selectExpr("id", "int(id % 2) AS label", "id div 4 / 250 AS p")
+    (gain,) = curves.gains(cases, "label", "p", "id", [5]).collect()
+    assert (ranked, gain.reviewed, gain.reached) == ([4], 50, 25)
 
 
 def test_peers_are_ranked_without_sorting_employees(spark, small_data):

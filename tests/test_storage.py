@@ -160,8 +160,9 @@ def test_real_files_load_and_keep_the_text_of_bad_records(spark, tmp_path):
     lines = deliveries.read_lines(spark, str(tmp_path / "in"))
     raw, quarantine = intake.load_lines(lines, Workspace(spark, str(tmp_path / "out")))
     values = ("EMP1", date(2020, 1, 31), None, note, "No", 3, 4, Decimal("5.5"), Decimal("0.4"))
-    assert tuples(raw) == [("a.csv", 2, "loaded", *values)]
-    assert tuples(quarantine) == [("a.csv", 4, "bad_value", bad)]
+    file_name = f"file:{tmp_path}/in/a.csv"
+    assert tuples(raw) == [(file_name, 2, "loaded", *values)]
+    assert tuples(quarantine) == [(file_name, 4, "bad_value", bad)]
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -1,6 +1,7 @@
 """Streams end with the same tables however their input is batched, stopped and resumed."""
 
 from collections import Counter
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -8,11 +9,12 @@ import pytest
 from pyspark.sql.types import StructType
 
 from emberwatch.operators.frames import small_frame
+from emberwatch.plans.rules import ModelSettings
 from emberwatch.schema import FATIGUE, PROBABILITY, WORKLOAD
-from emberwatch.sources.store import Workspace
-from emberwatch.streaming import checkins, sinks, workforce
-from emberwatch.streaming.sinks import ReportTable, SeenIds, UpsertTable
-from tests.datasets import add_file, awkward_tables, write_tables
+from emberwatch.sources.store import Layer, StoredResult, Workspace, absorb
+from emberwatch.streaming import checkins, workforce
+from emberwatch.streaming.sinks import AppendTable, ReportTable, SeenIds, UpsertTable
+from tests.datasets import add_file, awkward_tables, employee, write_tables
 from tests.support import assert_matches_statement, auc, eligible, rows, table_rows, tuples
 
 STREAMED_TABLES = {
@@ -90,8 +92,84 @@ def test_risk_scores_foretell_the_checkins_own_class(spark, sample_data):
     assert by_forest > auc(zip(outcomes, (r[FATIGUE] for r in known))) - 0.02
 
 
-def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+def test_risk_scores_follow_the_workforce_without_training_again(spark, tmp_path):
+    def staff(key: str, **values) -> dict:
+        return employee(key, **values) | {"received_at": datetime(2025, 1, 1, tzinfo=UTC)}
+
+    def deliver(employees: list[dict], **checkin_ids: int) -> None:
+        add_file(data, "workforce_raw", employees)
+        add_file(data, "checkins", [staff(key, checkin_id=i) for key, i in checkin_ids.items()])
+
+    def scored(folder: str) -> list[tuple]:
+        arguments = spark, data, str(tmp_path / folder)
+        scores = checkins.stream_risk_scores(*arguments, settings=ModelSettings(trees=5))
+        return sorted(tuples(scores.select("checkin_id", PROBABILITY)))
+
+    data = write_tables(tmp_path / "data")
+    deliver([staff("STAYS", burn_rate=0.9), staff("DOUBLED")], STAYS=1, HIRED_LATE=2, DOUBLED=3)
+    assert list(dict(scored("out"))) == [1, 3]
+    deliver([staff("HIRED_LATE"), staff("HIRED", gender="never seen"), staff("DOUBLED")], HIRED=4)
+    resumed = scored("out")
+    assert [key for key, _ in resumed] == list(dict(scored("fresh"))) == [1, 2, 4]
+    assert len({probability for _, probability in resumed}) == 1
+    saved = Workspace(spark, str(tmp_path / "out")).result(checkins.EARLY_WARNING_FOREST)
+    assert saved.current().number == 1
+
+
+@pytest.fixture
+def layers_read(monkeypatch) -> list[Layer]:
+    read, read_layers = [], StoredResult.read_layers
+
+    def recording(self, layers, schema):
+        read.extend(layers)
+        return read_layers(self, layers, schema)
+
+    monkeypatch.setattr(StoredResult, "read_layers", recording)
+    return read
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path, layers_read):
+    out, start = Workspace(spark, str(tmp_path)), spark.range(800).selectExpr("id", "0 AS value")
+    table = UpsertTable(out, "table", "id", start.schema)
+    table.start_from(start)
+    base = out.result("table").layers()
+    for batch_id in range(3):
+        batch = small_frame(spark, [(7, batch_id + 1)], "id long, value int")
+        assert tuples(table.last_written(batch)) == [(7, batch_id)]
+        table.upsert(batch, batch_id)
+
+    (added,) = set(out.result("table").layers()) ^ set(base)
+    assert len(base) == 8 and {layer.bucket for layer in layers_read} == {added.bucket}
+    assert spark.read.parquet(f"{tmp_path}/table/{added.path}").count() == 1
+    assert dict(tuples(table.read())) == dict.fromkeys(range(800), 0) | {7: 3}
+
+
+def test_an_old_redelivery_does_not_open_all_of_history(spark, tmp_path, layers_read):
+    seen, stretch = SeenIds(Workspace(spark, str(tmp_path)), "seen", "id"), 2**24
+    with seen.first_arrivals(spark.range(0, 8 * stretch, stretch), 0):
+        pass
+    with seen.first_arrivals(small_frame(spark, [(0,), (7 * stretch + 1,)], "id long"), 1) as new:
+        assert tuples(new) == [(7 * stretch + 1,)]
+    assert {layer.bucket for layer in layers_read} == {0, 7}
+
+
+def test_appended_layers_stay_few_and_are_rarely_rewritten(spark, tmp_path):
+    layers, written = [], 0
+    for _ in range(10_000):
+        staying, _, total = absorb(layers, 1)
+        layers, written = [*staying, Layer("", total)], written + total
+        assert len(layers) <= 14
+    assert written < 14 * 10_000
+
+    out = Workspace(spark, str(tmp_path))
+    table = AppendTable(out, "table", spark.range(1).schema)
+    for batch_id in range(5):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(tuples(out.read("table"))) == list(zip(range(5)))
+    assert len(out.result("table").layers()) == 1
+
+
+def test_upserts_survive_compaction_and_replay(spark, tmp_path):
     layout = "key string, value int"
     out = Workspace(spark, str(tmp_path))
     table = UpsertTable(out, "table", "key", StructType.fromDDL(layout))
@@ -107,8 +185,7 @@ def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch):
         out.read("table")
 
 
-def test_an_id_arrives_first_only_once(spark, tmp_path, monkeypatch, large_scale_paths):
-    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+def test_an_id_arrives_first_only_once(spark, tmp_path, large_scale_paths):
     seen = SeenIds(Workspace(spark, str(tmp_path)), "seen", "id")
     lowest, highest = -(2**63), 2**63 - 1
     batches = [[0, 63, 63, -1], [], [64, 63, lowest, 31], [highest, -1, -64, 1], [highest, 64, 32]]
