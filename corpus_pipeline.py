@@ -5,6 +5,8 @@ All but the last return their input's columns unchanged, extra ones included. Ea
 texts, lets nulls in other columns pass, and gives no rows for an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberwatch.llm import jobs
@@ -12,6 +14,7 @@ from emberwatch.llm.decontamination import drop_contaminated
 from emberwatch.llm.exact_dedup import drop_exact_copies
 from emberwatch.llm.language_id import fit_profiles, keep_languages
 from emberwatch.llm.near_dedup import drop_near_duplicates
+from emberwatch.session import start_session
 from emberwatch.sources.scratch import scratch_scope
 from emberwatch.sources.store import Workspace
 
@@ -71,3 +74,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         with scratch_scope():
             docs = out.replace(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    spark = start_session()
+    run(spark, arguments.data_dir, arguments.output_dir)
+    out = Workspace(spark, arguments.output_dir)
+    for name, _ in STAGES:
+        print(f"{name}: {out.read(name).count()} documents in {out.path(name)}")
+
+
+if __name__ == "__main__":
+    main()
