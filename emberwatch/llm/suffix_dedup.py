@@ -7,10 +7,12 @@ as one *piece* of text. Spark counts the buckets, drops those with a single piec
 the rest, which tasks sort by bucket-pointer refinement on the bytes themselves. Hashes only
 route the work, so the result is exact.
 
-A bucket too large for a task, as for a passage in a third of the corpus, is salted instead. Its
-identical pieces settle each other, and the distinct ones are bucketed again by a longer q-gram.
+Identical pieces settle each other, before the shuffle and again after it, and only one goes on.
+A bucket too large for a task, as for a passage in a third of the corpus, is salted instead of
+sorted, and its distinct pieces are bucketed again by a longer q-gram.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import chain, groupby
@@ -30,7 +32,9 @@ from emberwatch.sources.scratch import materialize
 MAX_BUCKET_PIECES = 512
 
 _NARROWING = 7
+_CUT_BYTES = 2**22
 _SORT_BYTES = 48 * 2**10
+_OUTCOMES_PER_BATCH = 10_000
 
 _SOURCE = (*KEYS, "offset")
 _RUNS = f"{KEYS_SCHEMA}, offset int, start int, end int, bucket long"
@@ -82,17 +86,20 @@ def _shared_pieces(sources: DataFrame, length: int, gram: int) -> DataFrame:
     listed = F.collect_set(F.struct("start", "end", "bucket", "size"))
     wanted = materialize(shared.groupBy(*_SOURCE).agg(listed.alias("runs")))
     likely, _ = sieve(sources, wanted, _SOURCE)
-    schema = f"bucket long, size long, {_OUTCOMES}"
+    schema = f"bucket long, size long, is_repeated boolean, {_OUTCOMES}"
     return map_batches(likely.join(wanted, list(_SOURCE)), _cut_pieces, schema)
 
 
 def _sort_buckets(pieces: DataFrame, length: int, max_pieces: int) -> DataFrame:
-    salt = F.pmod(F.xxhash64(*KEYS, "start", "size"), F.ceil(F.col("size") / max_pieces))
+    place = F.xxhash64(*KEYS, "start", "size")
+    part = F.xxhash64("bucket", F.pmod(place, F.ceil(F.col("size") / max_pieces)))
     dealt = pieces.select(
-        F.xxhash64("bucket", salt).alias("group"),
+        F.when(F.isnull("text"), place).otherwise(part).alias("group"),
         (F.col("size") <= max_pieces).alias("is_whole"),
+        "is_repeated",
         *KEYS,
         "start",
+        "end",
         "text",
     )
     in_order = dealt.repartition("group").sortWithinPartitions("group", "is_whole")
@@ -106,16 +113,20 @@ def _find_runs(batches: Batches, length: int, gram: int) -> Iterator[list]:
 
 
 def _cut_pieces(batches: Batches) -> Iterator[list]:
+    """A row per piece. Of identical pieces that are cut together, only the first has its text."""
     for batch in batches:
-        for stretch in stretches(batch["text"], 2**21):
+        for stretch in stretches(batch["text"], _CUT_BYTES):
             chunk = batch[stretch]
             rows = np.repeat(np.arange(len(chunk)), chunk["runs"].value_lengths())
             start, end, bucket, size = (f.to_numpy() for f in chunk["runs"].flatten().flatten())
             texts, offset = chunk["text"].to_pylist(), chunk["offset"].to_numpy()[rows]
             places = zip(rows.tolist(), start.tolist(), end.tolist())
             pieces = [texts[row][first:stop] for row, first, stop in places]
+            copies = Counter(pieces)
+            is_repeated = [copies[piece] > 1 for piece in pieces]
+            firsts = [piece if copies.pop(piece, 0) else None for piece in pieces]
             keys = [chunk[key].take(rows) for key in KEYS]
-            yield [bucket, size, *keys, offset + start, offset + end, pieces]
+            yield [bucket, size, is_repeated, *keys, offset + start, offset + end, firsts]
 
 
 def _settle_groups(batches: Batches, length: int) -> Iterator[list]:
@@ -124,14 +135,16 @@ def _settle_groups(batches: Batches, length: int) -> Iterator[list]:
     rows = chain.from_iterable(map(as_rows, batches))
     for (_, is_whole), group in groupby(rows, itemgetter(0, 1)):
         first_place, twinned = {}, set()
-        for _, _, doc_key, text_key, start, text in group:
-            place = (doc_key, text_key, start, start + len(text))
-            if first_place.setdefault(text, place) is not place:
+        for _, _, is_repeated, *place, text in group:
+            is_first = text is not None and first_place.setdefault(text, place) is place
+            if is_repeated or not is_first:
                 twinned.add(text)
+            if not is_first:
                 outcomes.append((*place, None))
-            if len(outcomes) >= 10_000:
+            if len(outcomes) >= _OUTCOMES_PER_BATCH:
                 yield as_columns(outcomes)
                 outcomes = []
+        twinned.discard(None)
         outcomes += [(*first_place[text], None) for text in twinned]
         distinct = [(*place, text) for text, place in first_place.items()]
         if not is_whole:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.operators.features import ROWS, Scaler, balanced_weights, count_cells, weight_of
+from emberwatch.session import shuffle_partitions
 from emberwatch.sources.scratch import materialize
 
 # Enough for a split point between any two steps of a score from 0.0 to 10.0.
@@ -217,8 +218,8 @@ def _single_rows(cells: DataFrame) -> DataFrame:
     firsts = F.sequence(F.lit(0), last, F.lit(_ROWS_PER_BLOCK))
     blocks = cells.withColumn("_first", F.explode(firsts))
     copies = F.sequence(first, F.least(first + _ROWS_PER_BLOCK - 1, last))
-    rows = blocks.repartition(*blocks.columns).withColumn("_copy", F.explode(copies))
-    return rows.drop("_first").withColumn(ROWS, F.lit(1))
+    dealt = blocks.repartition(shuffle_partitions(cells.sparkSession), *blocks.columns)
+    return dealt.withColumn("_copy", F.explode(copies)).drop("_first").withColumn(ROWS, F.lit(1))
 
 
 def _weighted(training: TrainingSet, cells: DataFrame, balanced: bool = True) -> DataFrame:
