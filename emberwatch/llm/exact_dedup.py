@@ -1,10 +1,10 @@
 """Exact deduplication by progressive refinement: length, then prefix hash, then full hash.
 
 Only built-in functions are used. A text that is alone in its length, or in its length and prefix,
-is settled where it is read: it is neither hashed in full nor shuffled.
+is settled where it is read: it needs neither a full hash nor a shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.llm.corpus import KEYS, Corpus
@@ -14,21 +14,29 @@ from emberwatch.sources.scratch import materialize
 PREFIX_BYTES = 256
 
 
-def mark_exact_copies(
+def exact_copy_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
     prefix_bytes: int = PREFIX_BYTES,
 ) -> DataFrame:
-    """Add ``keep_id``, ``group_size`` and ``kept``: of identical texts, the largest id stays.
+    """Per row: its id, ``keep_id``, ``group_size``, ``kept`` and ``digest``, its text's SHA-256.
 
-    A null text equals the empty one, and long texts are compared whole, by SHA-256. A null id
-    loses to any other. Every row counts in ``group_size`` and exactly one per group is kept, even
-    among repeated rows or tied ids. An empty table gives no rows.
+    Of identical texts, the largest id stays. No text is stored or shuffled, and one that was
+    settled early is hashed only if its ``digest`` is selected.
+
+    A null text equals the empty one, and long texts are compared whole. A null id loses to any
+    other. Every row counts in ``group_size`` and exactly one per group is kept, even among
+    repeated rows or tied ids. Other columns are ignored, and an empty table gives no rows.
     """
-    corpus = Corpus(docs, id_column, text_column)
-    verdict = {name: F.col(name) for name in ("keep_id", "group_size", "kept")}
-    return corpus.restore(_judged(corpus, prefix_bytes), verdict)
+    suspects, unique = _refined(Corpus(docs, id_column, text_column), prefix_bytes)
+    hashed = materialize(suspects.select("doc", "digest", "row"))
+    totals = {"winner": _winner(), "group_size": F.count("*")}
+    grouped = with_group_totals(hashed, ["digest"], totals, spread_by=["row"]).selectExpr(
+        "doc", "winner.doc AS keep_id", "group_size", "row = winner.row AS kept", "digest"
+    )
+    alone = unique.selectExpr("doc", "doc AS keep_id", "1L AS group_size", "true AS kept", "digest")
+    return grouped.union(alone).withColumnRenamed("doc", id_column)
 
 
 def drop_exact_copies(
@@ -37,30 +45,32 @@ def drop_exact_copies(
     text_column: str = "text",
     prefix_bytes: int = PREFIX_BYTES,
 ) -> DataFrame:
-    """The rows that ``mark_exact_copies`` keeps, with their columns unchanged."""
+    """The rows that ``exact_copy_groups`` keeps, with their columns unchanged.
+
+    The copies that lose are sieved out before any text is shuffled.
+    """
     corpus = Corpus(docs, id_column, text_column)
-    return corpus.restore(_judged(corpus, prefix_bytes).where("kept"))
+    suspects, unique = _refined(corpus, prefix_bytes)
+    hashed = materialize(suspects)
+    winners = materialize(hashed.groupBy("digest").agg(_winner().alias("best")).select("best.row"))
+    likely, _ = sieve(hashed, winners, ["row"])
+    return corpus.restore(likely.join(winners, "row", "semi")).union(corpus.restore(unique))
 
 
-def _judged(corpus: Corpus, prefix_bytes: int) -> DataFrame:
+def _refined(corpus: Corpus, prefix_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a copy, each with a ``row`` number once stored, and the others."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     rows = corpus.rows.drop(*KEYS).withColumns(
-        {"length": F.length(content), "prefix": F.xxhash64(F.substring(content, 1, prefix_bytes))}
+        {
+            "length": F.length(content),
+            "prefix": F.xxhash64(F.substring(content, 1, prefix_bytes)),
+        }
     )
-    suspects, unique = sieve(rows, _surviving_groups(rows), ["length", "prefix"])
-    hashed = materialize(
-        suspects.withColumns(
-            {"digest": F.unhex(F.sha2(content, 256)), "row": F.monotonically_increasing_id()}
-        )
+    suspects, unique = (
+        part.withColumn("digest", F.unhex(F.sha2(content, 256)))
+        for part in sieve(rows, _surviving_groups(rows), ["length", "prefix"])
     )
-    totals = {"winner": F.max(F.struct("doc", "row")), "group_size": F.count("*")}
-    grouped = with_group_totals(hashed, ["digest"], totals, spread_by=["row"]).withColumns(
-        {"keep_id": F.col("winner.doc"), "kept": F.col("row") == F.col("winner.row")}
-    )
-    alone = unique.withColumns(
-        {"keep_id": F.col("doc"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
-    )
-    return grouped.select(alone.columns).union(alone)
+    return suspects.withColumn("row", F.monotonically_increasing_id()), unique
 
 
 def _surviving_groups(rows: DataFrame) -> DataFrame:
@@ -70,3 +80,7 @@ def _surviving_groups(rows: DataFrame) -> DataFrame:
     same_length, _ = sieve(probes, shared_lengths, ["length"])
     shared_prefixes = same_length.groupBy("length", "prefix").count().where("count > 1")
     return materialize(shared_prefixes.drop("count"))
+
+
+def _winner() -> Column:
+    return F.max(F.struct("doc", "row"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberwatch.llm import language_id, sentence_pieces, warc
 from emberwatch.llm.decontamination import mark_contaminated
-from emberwatch.llm.exact_dedup import mark_exact_copies
+from emberwatch.llm.exact_dedup import exact_copy_groups
 from emberwatch.llm.near_dedup import near_duplicate_components
 from emberwatch.llm.sentence_spans import remove_repeated_spans
 from emberwatch.llm.sharding import assign_shards
@@ -108,9 +108,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of all with the same text."""
-    marked = mark_exact_copies(read_table(spark, data_dir, "documents"))
-    digest = F.sha2(_bytes_of("text"), 256)
-    return marked.select("doc_id", "keep_id", "group_size", "kept", digest.alias("text_sha256"))
+    groups = exact_copy_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def find_near_copies(spark: SparkSession, data_dir: str, similarity: float = 0.85) -> DataFrame:

@@ -1,32 +1,49 @@
+import hashlib
 import random
 import re
 from collections import Counter
 
-from pyspark.sql import functions as F
+import pytest
 
 from emberwatch.llm import exact_dedup, grouping, jobs
-from emberwatch.llm.exact_dedup import drop_exact_copies, mark_exact_copies
+from emberwatch.llm.exact_dedup import drop_exact_copies, exact_copy_groups
 from emberwatch.sources.scratch import materialize
 from tests.llm.support import documents, odd_rows, prose, results
-from tests.support import assert_matches_statement, grouped
+from tests.support import assert_matches_statement, grouped, tuples
 
 
 def brute_force(pairs) -> Counter:
     expected = Counter()
-    for group in grouped(pairs, lambda pair: pair[1] or "").values():
+    for text, group in grouped(pairs, lambda pair: pair[1] or "").items():
         ids = sorted((key for key, _ in group), key=lambda key: (key is not None, key))
-        expected.update((key, ids[-1], len(ids), i == len(ids)) for i, key in enumerate(ids, 1))
+        for place, key in enumerate(ids, 1):
+            expected[key, ids[-1], len(ids), place == len(ids), digest_of(text)] += 1
     return expected
 
 
-def test_texts_part_at_length_prefix_or_tail(spark, large_scale_paths, monkeypatch):
-    monkeypatch.setattr(grouping, "SIEVE_WORDS", 1)
+def digest_of(text: str | None) -> bytes:
+    return hashlib.sha256((text or "").encode()).digest()
+
+
+@pytest.mark.parametrize("sieve_words", [1, grouping.SIEVE_WORDS])
+def test_texts_part_at_length_prefix_or_tail(spark, large_scale_paths, monkeypatch, sieve_words):
+    monkeypatch.setattr(grouping, "SIEVE_WORDS", sieve_words)
     start = "s" * 300
     texts = ["a", "b", "A", "a ", start + "x", start + "y", start + "x", *["hot"] * 200]
     pairs = [*enumerate(texts), *odd_rows()]
-    marked = mark_exact_copies(documents(spark, pairs).withColumn("KEPT", F.lit("replaced")))
-    assert results(marked, "doc_id", "keep_id", "group_size", "kept") == brute_force(pairs)
-    assert "KEPT" not in marked.columns
+    docs, expected = documents(spark, pairs), brute_force(pairs)
+    assert Counter(tuples(exact_copy_groups(docs))) == expected
+    left = results(drop_exact_copies(docs), "doc_id", "text").elements()
+    assert Counter((key, digest_of(text)) for key, text in left) == Counter(
+        (key, digest) for key, *_, kept, digest in expected if kept
+    )
+
+
+def test_listing_the_groups_stores_no_text(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(exact_dedup, "materialize", lambda df: tables.append(df) or materialize(df))
+    assert exact_copy_groups(documents(spark, enumerate("aab"))).where("kept").count() == 2
+    assert tables and not any("text" in table.columns for table in tables)
 
 
 def test_only_surviving_groups_are_hashed_in_full(spark, monkeypatch):
@@ -46,7 +63,8 @@ def test_only_surviving_groups_are_hashed_in_full(spark, monkeypatch):
 
 
 def test_empty_table(spark):
-    assert mark_exact_copies(documents(spark, [])).count() == 0
+    assert exact_copy_groups(documents(spark, [])).count() == 0
+    assert drop_exact_copies(documents(spark, [])).count() == 0
 
 
 def test_report_matches_its_statement(spark, sample_data):
