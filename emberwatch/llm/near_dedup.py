@@ -4,7 +4,7 @@
 2. A bucket proposes a star: an edge from every member to its centre. That is one candidate per
    member, however large the bucket. Candidates are confirmed on the full sets.
 3. Two members can be alike without being like the centre. Where the stars leave a bucket's
-   members apart, an exact prefix filter finds the links among them, so stars lose nothing.
+   members apart, ``set_links`` finds the links among them exactly, so stars lose nothing.
 4. The links are merged into components.
 """
 
@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -23,6 +23,7 @@ from emberwatch.llm.batches import Batches, map_batches, stretches
 from emberwatch.llm.components import connected_components
 from emberwatch.llm.corpus import KEYS, KEYS_SCHEMA, Corpus
 from emberwatch.llm.grouping import sieve, spread_join, with_group_totals
+from emberwatch.llm.set_links import is_enough, links_between_hubs
 from emberwatch.sources.scratch import materialize
 
 SIMILARITY = 0.8
@@ -144,52 +145,7 @@ def _links(stars: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
         having=F.col("is_mixed"),
     )
     unsettled = materialize(apart.select("node", "hub", "hub_rank").distinct().join(sets, "node"))
-    return star_links.select("a", "b").union(
-        _confirmed(_prefix_candidates(unsettled, threshold), sets, threshold)
-    )
-
-
-def _prefix_candidates(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of nodes with different hubs, among which is every similar such pair.
-
-    Order each set from its rarest shingle on. The overlap of two sets starts at the first shingle
-    they share, so it is at most what is ``left`` of either from there. A set therefore enters only
-    its first few shingles; one that merely quotes a common passage enters none.
-    """
-    entries = nodes.select(
-        "node",
-        "hub",
-        "hub_rank",
-        F.size("shingles").cast("long").alias("n"),
-        F.explode("shingles").alias("shingle"),
-    )
-    shared = with_group_totals(
-        entries, ["shingle"], {"sets": F.count("*")}, spread_by=["node"], having=F.col("sets") > 1
-    )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
-    left, n = F.col("left"), F.col("n")
-    prefixes = materialize(
-        shared.withColumn("left", F.row_number().over(commonest_first))
-        .where(_is_enough(left, n + left, threshold))
-        .drop("sets")
-    )
-    # The nodes of a shingle's main hub need not meet each other, and they are usually most.
-    totals = {"main_hub": F.max_by("hub", "hub_rank"), "least_n": F.min(n)}
-    hopeful = materialize(
-        with_group_totals(prefixes, ["shingle"], totals, spread_by=["node"]).where(
-            _is_enough(left, n + F.col("least_n"), threshold)
-        )
-    )
-    strays = hopeful.where("hub != main_hub").select(
-        "shingle", F.struct("node", "hub", "n", "left").alias("stray")
-    )
-    return (
-        spread_join(hopeful, strays, "shingle", spread_by=["node"])
-        .where("hub = main_hub OR hub < stray.hub")
-        .where(_is_enough(F.least(left, "stray.left"), n + F.col("stray.n"), threshold))
-        .selectExpr("least(node, stray.node) AS a", "greatest(node, stray.node) AS b")
-        .distinct()
-    )
+    return star_links.select("a", "b").union(links_between_hubs(unsettled, threshold))
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -198,17 +154,11 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     for end, other in ("ab", "ba"):
         named = sets.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}"))
         pairs = spread_join(pairs, named, end, spread_by=[other])
-    overlap = F.size(F.array_intersect("set_a", "set_b"))
-    similar = _is_enough(overlap, F.size("set_a") + F.size("set_b"), threshold)
+    overlap = F.size(F.array_intersect("set_a", "set_b")).cast("long")
+    similar = is_enough(overlap, F.size("set_a") + F.size("set_b"), threshold)
     return materialize(pairs.where(similar).select(candidates.columns))
 
 
-def _is_enough(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:
-    """Whether two sets with this overlap reach the threshold, in whole numbers."""
-    overlap = overlap.cast("long")
-    return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
-
-
 def _sketch(batches: Batches, words: int, band_width: int) -> Iterator[list]:
     probes = minhash.probe_orders()
     for chunk, sets in _with_sets(batches, words):

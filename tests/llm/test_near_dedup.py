@@ -1,12 +1,13 @@
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from emberwatch.llm import grouping, jobs, minhash
+from emberwatch.llm import grouping, jobs, minhash, set_links
 from emberwatch.llm.components import connected_components
 from emberwatch.llm.near_dedup import near_duplicate_components
 from emberwatch.operators.frames import small_frame
@@ -78,6 +79,7 @@ def test_thresholds_chains_crowds_and_odd_rows(spark, monkeypatch):
 def test_links_that_no_star_proposes_are_found(spark, monkeypatch):
     # With a single bucket for all, only the links of one centre are ever proposed.
     monkeypatch.setattr(minhash, "band_buckets", lambda signed, _: np.zeros((len(signed), 1), int))
+    monkeypatch.setattr(set_links, "BLOCK_SHINGLES", 500)
     draw = random.Random(8)
     originals = [words(draw, draw.randrange(20, 200)) for _ in range(12)]
     texts = [edited(draw, text, draw.randrange(4)) for text in originals for _ in range(8)]
@@ -86,6 +88,36 @@ def test_links_that_no_star_proposes_are_found(spark, monkeypatch):
     assert Counter(tuples(found)) == brute_force(pairs, 80)
 
 
+def uneven_crowd(size: int) -> list[tuple]:
+    """Copies of one text, cut and edited so that many pairs lie close to the threshold."""
+    draw = random.Random(9)
+    original = words(draw, 200)
+    cut = (original[: draw.randrange(170, 201)] for _ in range(size))
+    return list(enumerate(" ".join(edited(draw, text, draw.randrange(5))) for text in cut))
+
+
+def test_a_crowd_cut_into_many_blocks_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(set_links, "BLOCK_SHINGLES", 8000)
+    pairs = uneven_crowd(400)
+    found = near_duplicate_components(documents(spark, pairs), similarity=0.85)
+    assert Counter(tuples(found)) == brute_force(pairs, 85)
+
+
+def test_a_crowd_yields_a_spanning_forest_rather_than_all_its_links(spark):
+    pairs = uneven_crowd(300)
+    sets = [minhash.shingle_set(text.encode(), 5).view(np.int64).tolist() for _, text in pairs]
+    nodes = [(node, held, node, 0.0 - node) for node, held in enumerate(sets)]
+    table = small_frame(spark, nodes, "node long, shingles array<long>, hub long, hub_rank double")
+    links = tuples(set_links.links_between_hubs(table, Fraction(85, 100)))
+    similar = {
+        frozenset((i, j))
+        for (i, a), (j, b) in combinations(enumerate(map(set, sets)), 2)
+        if 100 * len(a & b) >= 85 * len(a | b)
+    }
+    assert set(map(frozenset, links)) <= similar
+    assert len(links) < 3 * len(pairs) < len(similar) / 4
+
+
 def test_empty_table(spark):
     assert near_duplicate_components(documents(spark, [])).collect() == []
 
