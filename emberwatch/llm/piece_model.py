@@ -65,13 +65,13 @@ class PieceModel:
         self._endings = remembered(self._find_endings)
         self._merges = remembered(self._replay_merges)
 
-    def segment(self, sorted_words: Iterable[str]) -> Iterator[tuple[int, ...]]:
+    def segment(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of the best path through each word.
 
         Words in sorted order are a depth-first walk of their trie. ``forward`` holds a state for
-        every node from the root to the current word: the best path's score, last piece and ids,
-        and the tail that a later piece could still reach back into. The next word backs up to the
-        prefix they share, and only its new nodes are computed.
+        every node from the root to the current word: the best path's score, its last piece with
+        that piece's ids, and the tail that a later piece could still reach back into. The next
+        word backs up to the prefix they share, and only its new nodes are computed.
         """
         forward, previous = [(0.0, "", (), "")], ""
         for word in sorted_words:
@@ -84,17 +84,17 @@ class PieceModel:
             for character in word[shared:]:
                 forward.append(self._extend(forward, character))
             previous = word
-            yield forward[-1][2]
+            yield _trace_back(forward)
 
     def _extend(self, forward: list[tuple], character: str) -> tuple:
         """The state one character further down the trie. A tie goes to the longer piece."""
         tail, endings = self._endings(forward[-1][3] + character)
         best = (-inf,)
         for piece, ids in endings:
-            score, last_piece, path, _ = forward[-len(piece)]
+            score, last_piece, _, _ = forward[-len(piece)]
             score += self._step(last_piece, piece)
             if score > best[0]:
-                best = (score, piece, path + ids, tail)
+                best = (score, piece, ids, tail)
                 if self._is_bpe:
                     break
         return best
@@ -154,6 +154,16 @@ def byte_of(piece: str) -> int:
     return int(piece[1:-1], 16)
 
 
+def _trace_back(forward: list[tuple]) -> list[int]:
+    """The ids of the best path to the last state, found by stepping back piece by piece."""
+    backwards, end = [], len(forward) - 1
+    while end:
+        _, piece, ids, _ = forward[end]
+        backwards += ids[::-1]
+        end -= len(piece)
+    return backwards[::-1]
+
+
 def _fields(message: bytes) -> dict[int, list]:
     """The values of a protocol buffer by field number: integers, or bytes for all other types."""
     fields, place = defaultdict(list), 0

@@ -55,6 +55,13 @@ def test_ids_and_texts_are_those_of_the_library(codec_and_library, texts):
     assert codec.decode(ids).to_pylist() == [library.decode(row) or "" for row in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("alphabet", ["a", " ", "etaoin"])
+def test_an_unbroken_word_of_any_length_is_encoded_whole(model_path, alphabet):
+    word = "".join(random.Random(12).choices(alphabet, k=300_000))
+    ids = PieceCodec(read_vocabulary(model_path)).encode(pa.array([word]))
+    assert ids.to_pylist() == [SentencePieceProcessor(model_file=model_path).encode(word)]
+
+
 def test_each_trie_node_is_scored_once(monkeypatch):
     model, nodes = PieceModel(unigram_model()), []
     extend = model._extend
