@@ -4,17 +4,31 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
 SPACE = ord(" ")
+BATCH_BYTES = 2**22
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python ``BATCH_BYTES`` at a time, unless it names a size of its own.
+
+    Spark's default is 64 MB. A task holds several copies of a batch outside the heap, and workers
+    keep that memory for all later tasks.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Iterable], schema: str) -> DataFrame:
     """Run ``function`` over each task's batches. It yields lists of columns in schema order."""
+    use_small_batches(df.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

@@ -32,7 +32,7 @@ _WORD_BITS = 64
 # Blocks see characters modulo this number, which can only lower a distance.
 _CHARACTER_CLASSES = 128
 _HITS_AT_ONCE = 2**13
-_CHUNK_BYTES = 2**20
+_CHUNK_BYTES = 2**19
 
 
 def mark_contaminated(

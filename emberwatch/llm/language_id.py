@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberwatch.llm.batches import Batches, fold, map_batches, stretches
+from emberwatch.llm.batches import Batches, fold, map_batches, stretches, use_small_batches
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
@@ -77,7 +77,7 @@ def identify_language(
     language first in name order. A null or empty text, one without a letter, and any text when no
     language was learned are ``und`` with score 0. An empty table gives no rows.
     """
-    verdict = _verdict(profiles, text_column)
+    verdict = _verdict(docs, profiles, text_column)
     return docs.withColumns({"lang_pred": verdict["language"], "score": verdict["score"]})
 
 
@@ -90,11 +90,13 @@ def keep_languages(
 ) -> DataFrame:
     """The rows that score ``min_score`` or more in a wanted language, by default any learned."""
     wanted = profiles.languages if languages is None else languages
-    verdict = _verdict(profiles, text_column)
+    verdict = _verdict(docs, profiles, text_column)
     return docs.where(verdict["language"].isin(*wanted) & (verdict["score"] >= min_score))
 
 
-def _verdict(profiles: LanguageProfiles, text_column: str) -> Column:
+def _verdict(docs: DataFrame, profiles: LanguageProfiles, text_column: str) -> Column:
+    use_small_batches(docs.sparkSession)
+
     @F.arrow_udf("language string, score double")
     def nearest(texts: pa.Array) -> pa.Array:
         return _nearest(texts, profiles)

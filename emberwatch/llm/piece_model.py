@@ -20,7 +20,7 @@ _ADDS_FIRST_MARK, _TRIMS_SPACES = 3, 4
 # How far an unknown character scores below the worst piece of a Unigram model.
 _UNKNOWN_PENALTY = 10.0
 
-_CACHE_ENTRIES = 2**18
+_CACHE_ENTRIES = 2**17
 
 
 class PieceModel:

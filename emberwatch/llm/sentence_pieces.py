@@ -5,7 +5,9 @@ their trie. A word is thus segmented once per batch, and a prefix once for all w
 Nothing is shuffled.
 """
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberwatch.llm.batches import bounds_of, packed, stretches, unpacked
+from emberwatch.llm.batches import bounds_of, packed, stretches, unpacked, use_small_batches
 from emberwatch.llm.piece_model import BYTE, NORMAL, UNKNOWN, WORD_MARK, PieceModel, byte_of
 from emberwatch.llm.vocabularies import read_vocabulary
 
 # What SentencePiece prints for the unknown piece.
 _UNKNOWN_SURFACE = " ⁇ "
-_CHUNK_BYTES = 2**23
+# A batch of texts shares one search. All other work goes part by part, to keep its arrays small.
+_PART_BYTES = 2**18
+_WORDS_AT_ONCE = 2**12
 
 
 def encode(
@@ -33,17 +37,18 @@ def encode(
     pieces, and otherwise unknown. A text does not survive the round trip if it holds such an
     unknown, the word mark U+2581, or anything that the model normalizes.
     """
+    use_small_batches(docs.sparkSession)
     serialized = read_vocabulary(model_path)
 
     @F.arrow_udf("token_ids array<int>, round_trip boolean")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(serialized)
-        for batch in batches:
-            for stretch in stretches(batch, _CHUNK_BYTES):
-                texts = batch[stretch]
-                ids = codec.encode(texts)
+        for batch in filter(len, batches):
+            parts = [batch[stretch] for stretch in stretches(batch, _PART_BYTES)]
+            for texts, ids in zip(parts, codec.encode_together(parts)):
                 same = pc.equal(codec.decode(ids), texts) if verify else pa.nulls(len(ids), "bool")
                 yield pa.StructArray.from_arrays([ids, same], ["token_ids", "round_trip"])
+            pa.default_memory_pool().release_unused()
 
     result = encoded(F.make_valid_utf8(text_column))
     names = ["token_ids", "round_trip"] if verify else ["token_ids"]
@@ -56,6 +61,7 @@ def decode(docs: DataFrame, model_path: str, ids_column: str = "token_ids") -> D
     Control ids print nothing. A null id or one outside the vocabulary prints as the unknown piece,
     and bytes that are not UTF-8 as U+FFFD.
     """
+    use_small_batches(docs.sparkSession)
     serialized = read_vocabulary(model_path)
 
     @F.arrow_udf("string")
@@ -84,23 +90,20 @@ class PieceCodec:
             self._parts_words[pair] = False
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        marked = [self._model.normalize(text or "") for text in texts.to_pylist()]
-        data, bounds = packed(pa.array(marked, pa.large_string()))
-        opens = np.ones(len(data) + 1, bool)
-        opens[1:-1] = self._parts_words[data[:-1], data[1:]]
-        opens[bounds] = True
-        word_bounds = np.flatnonzero(opens)
-
-        words = unpacked(data, word_bounds).dictionary_encode()
-        order = pc.sort_indices(words.dictionary)
-        in_order = words.dictionary.take(order).cast(pa.large_string()).to_pylist()
-        paths = pa.array(self._model.segment(in_order), pa.list_(pa.int32()), size=len(in_order))
-        by_word = paths.take(pc.sort_indices(order)).take(words.indices)
-
-        ids = by_word.flatten().to_numpy()
-        id_bounds = by_word.offsets.to_numpy()[np.searchsorted(word_bounds, bounds)]
-        ids, id_bounds = self._merge_unknowns(ids, id_bounds)
-        return pa.ListArray.from_arrays(pa.array(id_bounds, pa.int32()), ids, mask=texts.is_null())
+        return next(self.encode_together([texts]))
+
+    def encode_together(self, parts: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        """The id lists of each array of texts, from one search over the words of them all."""
+        split = [self._words(texts) for texts in parts]
+        vocabularies = [words.dictionary for words, _ in split]
+        distinct = pa.concat_arrays(vocabularies).dictionary_encode()
+        paths = self._paths(distinct.dictionary)
+        offsets = bounds_of([len(vocabulary) for vocabulary in vocabularies])
+        for texts, (words, bounds), offset in zip(parts, split, offsets):
+            by_word = paths.take(distinct.indices[offset:].take(words.indices))
+            ids, id_bounds = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[bounds]
+            ids, id_bounds = self._merge_unknowns(ids, id_bounds)
+            yield pa.ListArray.from_arrays(id_bounds.astype(np.int32), ids, mask=texts.is_null())
 
     def decode(self, lists: pa.Array) -> pa.Array:
         unknown = self._model.unknown_id
@@ -118,6 +121,31 @@ class PieceCodec:
         texts = [data[a:b].tobytes().decode(errors="replace") for a, b in zip(starts, ends)]
         return pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
 
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The marked words of all texts in a row, and the bounds of each text among them."""
+        marked = [self._model.normalize(text or "") for text in texts.to_pylist()]
+        data, bounds = packed(pa.array(marked, pa.large_string()))
+        opens = np.ones(len(data) + 1, bool)
+        opens[1:-1] = self._parts_words[data[:-1], data[1:]]
+        opens[bounds] = True
+        word_bounds = np.flatnonzero(opens)
+        return unpacked(data, word_bounds).dictionary_encode(), np.searchsorted(word_bounds, bounds)
+
+    def _paths(self, words: pa.Array) -> pa.Array:
+        """The ids of each distinct word. The search meets them in sorted order."""
+        order = pc.sort_indices(words)
+        in_order = words.take(order).cast(pa.large_string())
+        spelled = chain.from_iterable(
+            in_order.slice(start, _WORDS_AT_ONCE).to_pylist()
+            for start in range(0, len(words), _WORDS_AT_ONCE)
+        )
+        ids, bounds = array("i"), array("i", [0])
+        for path in self._model.segment(spelled):
+            ids.extend(path)
+            bounds.append(len(ids))
+        paths = pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
+        return paths.take(pc.sort_indices(order))
+
     def _merge_unknowns(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Let one unknown id stand for a whole run of unknown characters within a text."""
         unknowns = np.flatnonzero(ids == self._model.unknown_id)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
+from emberwatch.llm.batches import use_small_batches
 from emberwatch.llm.vocabularies import read_vocabulary
 from emberwatch.operators.frames import small_frame
 from emberwatch.sources.files import Location
@@ -73,6 +74,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text
 
     A null or empty text counts 0, and the names of special tokens are ordinary text.
     """
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("long")
     def tokens_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -55,6 +55,14 @@ def test_ids_and_texts_are_those_of_the_library(codec_and_library, texts):
     assert codec.decode(ids).to_pylist() == [library.decode(row) or "" for row in ids.to_pylist()]
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(parts=st.lists(TEXTS, min_size=1, max_size=4))
+def test_parts_that_share_a_search_get_their_own_ids(codec_and_library, parts):
+    codec, library = codec_and_library
+    found = codec.encode_together([pa.array(texts, pa.string()) for texts in parts])
+    assert [ids.to_pylist() for ids in found] == [list(map(library.encode, p)) for p in parts]
+
+
 @pytest.mark.parametrize("alphabet", ["a", " ", "etaoin"])
 def test_an_unbroken_word_of_any_length_is_encoded_whole(model_path, alphabet):
     word = "".join(random.Random(12).choices(alphabet, k=300_000))
