@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberwatch.operators.classifiers import TrainingError, fixed_layout
-from emberwatch.operators.features import ROWS, Scaler, count_cells
+from emberwatch.operators.features import ROWS, Scaler, count_cells, mean_of_cells
 from emberwatch.operators.joins import lookup
 from emberwatch.session import side_by_side
 from emberwatch.sources.scratch import materialize
@@ -38,7 +38,7 @@ def with_segments(df: DataFrame, columns: Sequence[str], k: int, seed: int) -> D
 
     axes = range(len(columns))
     point, centre = F.col("point"), F.col("centre")
-    means = F.array(*(F.sum(point[i] * F.col(ROWS)) / F.sum(ROWS) for i in axes))
+    means = F.array(*(mean_of_cells(point[i]) for i in axes))
     in_order = Window.orderBy(F.round(sum(centre[i] for i in axes), 9), "cluster")
     k_centres = (
         assigned.groupBy("cluster")

@@ -1,6 +1,6 @@
 """Turning columns into model inputs: category codes, z-scores and class weights."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -90,6 +90,11 @@ class CategoryCodes:
         return F.when(place > 0, place - 1).cast("int")
 
 
+def mean_of_cells(value: Column) -> Column:
+    """The mean per row of a value on a scale of about 1, the same in any order of the cells."""
+    return F.sum((value * F.col(ROWS)).cast("decimal(38,20)")).cast("double") / F.sum(ROWS)
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Per column, the mean and the population standard deviation (1 for a constant)."""
@@ -98,20 +103,19 @@ class Scaler:
 
     @classmethod
     def fit(cls, cells: DataFrame, columns: Sequence[str]) -> "Scaler":
-        """Measure stored ``count_cells``: one pass for the means, one for the deviations."""
+        """Measure stored ``count_cells``: a pass each for the ranges, means and deviations."""
+        values = [F.col(name).cast("double") for name in columns]
 
-        def average(value: Column) -> Column:
-            return F.sum(value * F.col(ROWS)) / F.sum(ROWS)
+        def measure(aggregates: Iterable[Column]) -> list[float]:
+            return [figure or 0.0 for figure in cells.agg(*aggregates).first()]
 
-        values = [F.col(name).cast("double") for name in columns]
-        means = cells.agg(
-            *(F.when(F.min(v) < F.max(v), average(v)).otherwise(F.min(v)) for v in values)
-        ).first()
-        means = [mean or 0.0 for mean in means]
-        deviations = cells.agg(
-            *(F.sqrt(average((value - mean) ** 2)) for value, mean in zip(values, means))
-        ).first()
-        return cls({n: (m, d or 1.0) for n, m, d in zip(columns, means, deviations)})
+        ends = measure(end(value) for value in values for end in (F.min, F.max))
+        lows, spans = ends[::2], [high - low or 1.0 for low, high in zip(ends[::2], ends[1::2])]
+        shares = [(value - low) / span for value, low, span in zip(values, lows, spans)]
+        means = measure(map(mean_of_cells, shares))
+        deviations = measure(F.sqrt(mean_of_cells((s - m) ** 2)) for s, m in zip(shares, means))
+        figures = zip(columns, lows, spans, means, deviations)
+        return cls({name: (low + span * m, span * d or 1.0) for name, low, span, m, d in figures})
 
     def formula(self, name: str) -> str:
         """A column's z-score as SQL text, which can be saved inside an ML pipeline."""

@@ -54,6 +54,12 @@ def test_scaler_uses_the_population_deviation_and_zeroes_a_constant(spark):
     np.testing.assert_allclose(scaled, [(-(0.5**0.5), 0), (-(0.5**0.5), 0), (2**0.5, 0)])
 
 
+def test_scaler_does_not_depend_on_the_order_of_the_cells(spark):
+    cells = spark.range(5000).selectExpr("sqrt(id) * 1e12 AS x", "id % 7 + 1 AS rows")
+    layouts = [cells.coalesce(1), cells.repartition(5), cells.sort(cells.x.desc()).repartition(3)]
+    assert len({Scaler.fit(layout, ["x"]).moments["x"] for layout in layouts}) == 1
+
+
 def test_balanced_classes_weigh_the_same():
     assert balanced_weights({0: 90, 1: 10}) == {0: 100 / 180, 1: 5}
     assert balanced_weights({0: 7, 1: 0}) == {0: 1}
