@@ -19,7 +19,8 @@ def _file_of(job: Callable) -> Traversable:
 
 
 def has_statement(job: Callable) -> bool:
-    return _file_of(job).is_file()
+    is_in_package = "." in job.__module__
+    return is_in_package and _file_of(job).is_file()
 
 
 def statement_of(job: Callable) -> str:
