@@ -6,6 +6,7 @@ The tables are ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, u
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_hexdigest
 
 from emberwatch.llm import language_id, sentence_pieces, warc
 from emberwatch.llm.decontamination import mark_contaminated
@@ -14,10 +15,13 @@ from emberwatch.llm.near_dedup import near_duplicate_components
 from emberwatch.llm.sentence_spans import remove_repeated_spans
 from emberwatch.llm.sharding import assign_shards
 from emberwatch.llm.suffix_dedup import remove_repeated_substrings
+from emberwatch.llm.token_counts import DIMENSIONS, Tokenizer, TokenRollup, count_tokens
 from emberwatch.llm.vocabularies import vocabulary_path
+from emberwatch.sources.inputs import files_fingerprint
 from emberwatch.sources.store import Workspace
 
 PIECE_MODEL = "piece_bpe_32k.model"
+RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -96,6 +100,32 @@ def cut_repeated_substrings(spark: SparkSession, data_dir: str, length: int = 40
     return cut.select("doc_id", *_removal_figures(), digest.alias("kept_sha256"))
 
 
+def update_token_totals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """The token totals of all data folders that have been counted into this output folder.
+
+    A folder is known by its path as given. A new one adds its documents, one whose files or
+    vocabulary have changed replaces its earlier counts, and an unchanged one is not read again.
+    """
+    tokenizer = Tokenizer.from_rank_file(vocabulary_path(RANK_FILE, tokenizer_dir))
+    path = f"{data_dir.rstrip('/')}/documents.parquet"
+    made_from = f"{files_fingerprint(spark, path)} {tokenizer.version}"
+    out = Workspace(spark, output_dir, tag=xxh3_64_hexdigest(made_from.encode()))
+    counts = f"token_counts/{xxh3_64_hexdigest(path.encode())}"
+    rollup = TokenRollup(spark, (out.folder / "token_rollup").path)
+    # An earlier run may have stopped between storing its counts and committing them.
+    rollup.follow(out.result(counts))
+    if not out.is_current(counts):
+        counted = count_tokens(spark.read.parquet(path), tokenizer)
+        out.replace(counts, counted.select("doc_id", *DIMENSIONS, "n_tokens", "n_bytes"))
+        rollup.follow(out.result(counts))
+    return rollup.totals()
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned with a quarter of them held out for evaluation."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 4

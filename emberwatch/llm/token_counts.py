@@ -10,6 +10,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cache, reduce
+from itertools import islice
 from pathlib import PurePath
 
 import pyarrow as pa
@@ -143,6 +144,15 @@ class TokenRollup:
         self._stored.commit(write)
         return True
 
+    def follow(self, counts: StoredResult) -> bool:
+        """Commit the newest version of stored counted rows as a revision of the version before.
+
+        Every version has to be followed before the next is written; following it again is harmless.
+        """
+        versions = list(islice(counts.newest_first(), 2))
+        deltas = [signed(version.read()) for signed, version in zip((inserts, deletes), versions)]
+        return bool(versions) and self.commit(versions[0].folder.name, *deltas)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         version = self._stored.newest()
         if version is None:

@@ -4,6 +4,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+from emberwatch.llm import jobs
 from emberwatch.llm.token_counts import (
     Tokenizer,
     TokenRollup,
@@ -72,3 +73,37 @@ def test_a_failed_or_late_batch_can_follow(spark, tmp_path):
     assert tuples(rollup.totals()) == [("web", "en", "v1", -1, -3, -9)]
     assert rollup.commit("insert", inserts(entry))
     assert tuples(rollup.totals()) == []
+
+
+def deliver(spark, folder, *entries: tuple) -> str:
+    """Make these sources and texts the documents of a data folder."""
+    docs = small_frame(spark, entries, "source string, text string")
+    docs = docs.withColumns({"doc_id": F.lit(1), "lang": F.lit("en")})
+    docs.write.parquet(f"{folder}/documents.parquet", mode="overwrite")
+    return str(folder)
+
+
+def updated(spark, data_dir: str, output_dir) -> set[tuple]:
+    totals = jobs.update_token_totals(spark, data_dir, str(output_dir))
+    return set(tuples(totals.select("source", "n_documents", "n_tokens")))
+
+
+def test_totals_follow_new_changed_and_unchanged_folders(spark, tmp_path, monkeypatch):
+    out = tmp_path / "out"
+    first = deliver(spark, tmp_path / "first", ("web", "one two"), ("books", "three"))
+    assert updated(spark, first, out) == {("web", 1, 2), ("books", 1, 1)}
+    second = deliver(spark, tmp_path / "second", ("web", "four"), (None, None))
+    assert updated(spark, second, out) == {("web", 2, 3), ("books", 1, 1), (None, 1, 0)}
+    deliver(spark, first, ("web", "one two five"))
+    assert updated(spark, first, out) == {("web", 2, 4), (None, 1, 0)}
+    monkeypatch.setattr(jobs, "count_tokens", lambda *_: pytest.fail("counted again"))
+    assert updated(spark, f"{first}/", out) == {("web", 2, 4), (None, 1, 0)}
+
+
+def test_counts_that_a_stopped_run_left_uncommitted_are_settled(spark, tmp_path, monkeypatch):
+    out, folder = tmp_path / "out", deliver(spark, tmp_path / "data", ("web", "one two"))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(TokenRollup, "commit", lambda *_: False)
+        assert updated(spark, folder, out) == set()
+    deliver(spark, folder, ("books", "three"))
+    assert updated(spark, folder, out) == {("books", 1, 1)}
