@@ -22,6 +22,7 @@ from emberwatch.llm.batches import Batches, fold, map_batches, stretches, use_sm
 UNDETERMINED = "und"
 DIMENSIONS = 2048
 MAX_LANGUAGES = 1000
+ROWS_PER_LANGUAGE = 1_000_000
 
 _GRAM = 3
 _CODE_BITS = 21
@@ -45,19 +46,27 @@ def fit_profiles(
     language_column: str = "lang",
     dimensions: int = DIMENSIONS,
     seed: int = 0,
+    rows_per_language: int | None = ROWS_PER_LANGUAGE,
 ) -> LanguageProfiles:
-    """Learn a prototype per language from every labelled text, each weighing about the same.
+    """Learn a prototype per language from whole labelled texts, each weighing about the same.
+
+    A language with more than ``rows_per_language`` rows is learned from a random sample of about
+    that many, so a rare one keeps all of its rows; ``None`` lifts the bound. Apart from that draw
+    the layout of the input does not matter, since the sums are whole numbers.
 
     Rows with a null label or without a letter teach nothing, and repeated rows count each time.
-    An empty table gives no languages, and more than ``MAX_LANGUAGES`` labels are an error. The
-    sums are whole numbers, so the layout of the input does not matter.
+    An empty table gives no languages, and more than ``MAX_LANGUAGES`` labels are an error.
     """
     text = F.make_valid_utf8(text_column).alias("text")
     labelled = docs.select(text, F.col(language_column).alias("language")).dropna()
-    labels = docs.select(language_column).dropna().distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(labels) > MAX_LANGUAGES:
+    labels = docs.select(F.col(language_column).alias("language")).dropna()
+    sizes = dict(labels.groupBy("language").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} holds more than {MAX_LANGUAGES} languages")
-    languages = sorted(label for (label,) in labels)
+    languages = sorted(sizes)
+    if rows_per_language is not None:
+        chances = {language: min(rows_per_language / size, 1) for language, size in sizes.items()}
+        labelled = labelled.sampleBy("language", chances, seed)
 
     bundle = partial(_bundle_by_language, languages=languages, dimensions=dimensions, seed=seed)
     shares = map_batches(labelled, bundle, "cell long, weight long")

@@ -21,9 +21,9 @@ LABELLED = [
 ]
 
 
-def fitted(spark, labelled, partitions: int = 2):
+def fitted(spark, labelled, partitions: int = 2, **options):
     table = small_frame(spark, labelled, "text string, lang string")
-    return fit_profiles(table.repartition(partitions))
+    return fit_profiles(table.repartition(partitions), **options)
 
 
 def test_a_profile_bundles_rotated_and_bound_letters(spark):
@@ -50,6 +50,18 @@ def test_predictions_and_their_filter(spark):
     assert kept.columns == docs.columns and results(kept, "doc_id") == {(0,): 1, (2,): 1}
 
 
+def test_only_a_language_beyond_the_bound_is_sampled(spark):
+    english, german = LABELLED[:2]
+    one_text = np.abs(fitted(spark, [english, german]).prototypes).sum(axis=1)
+
+    def texts_learned(bound: int | None) -> list[float]:
+        profiles = fitted(spark, [english] * 2000 + [german] * 30, rows_per_language=bound)
+        return (np.abs(profiles.prototypes).sum(axis=1) / one_text).tolist()
+
+    assert texts_learned(None) == texts_learned(2000) == [30, 2000]
+    assert texts_learned(200) == [30, pytest.approx(200, abs=50)]
+
+
 def test_odd_rows_and_ties(spark):
     profiles = fitted(spark, [("baceki lomu", "second"), ("baceki lomu", "first")])
     docs = documents(spark, odd_rows()).withColumn("score", F.lit("replaced"))
