@@ -26,7 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop texts that resemble none.
 
     A null, empty or letterless text goes. A document without a label is judged like any other,
-    and repeated rows alike. If no document has a label, no language is known and all go.
+    and repeated rows alike. If no document has a label, no language is known and all go. Every
+    document is judged, but ``fit_profiles`` bounds how many of a language it learns from.
     """
     return keep_languages(docs, fit_profiles(docs), MIN_LANGUAGE_SCORE)
 
