@@ -14,7 +14,7 @@ from emberwatch.operators.features import ROWS, balanced_weights, weight_of
 from emberwatch.operators.frames import small_frame
 from emberwatch.plans import release, training
 from emberwatch.plans.predictions import load_model
-from emberwatch.plans.rules import ModelSettings
+from emberwatch.plans.rules import FOREST, ModelSettings
 from emberwatch.schema import PREDICTIONS
 from emberwatch.sources.csv_files import read_csv
 from emberwatch.sources.store import Workspace
@@ -131,3 +131,12 @@ def test_a_release_unpacks_no_rows(spark, small_data, tmp_path, on_cells, monkey
     assert (len(saved), max(tree.depth for tree in saved)) == (20, tuned.max_depth)
     exported = rows(read_csv(spark, out.path("test_predictions"), PREDICTIONS))
     assert sum(r["predicted_risk"] for r in exported) == tuned.tp + tuned.fp
+
+
+def test_cross_validation_unpacks_no_rows(spark, small_data, on_cells):
+    settings = ModelSettings(trees=20, max_depth=4)
+    results = rows(training.cross_validate_models(spark, small_data, settings=settings))
+    folds = [r for r in results if r["model"] == FOREST]
+    assert sorted(r["fold"] for r in folds) == [1, 2, 3, 4, 5]
+    assert sum(r["test_rows"] for r in folds) == len(eligible(small_data))
+    assert np.mean([r["roc_auc"] for r in folds]) > 0.9
