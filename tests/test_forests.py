@@ -140,3 +140,12 @@ def test_cross_validation_unpacks_no_rows(spark, small_data, on_cells):
     assert sorted(r["fold"] for r in folds) == [1, 2, 3, 4, 5]
     assert sum(r["test_rows"] for r in folds) == len(eligible(small_data))
     assert np.mean([r["roc_auc"] for r in folds]) > 0.9
+
+
+def test_tuning_unpacks_no_rows(spark, small_data, on_cells):
+    tried = rows(training.tune_forest(spark, small_data))
+    shapes = sorted((r["max_depth"], r["trees"]) for r in tried)
+    assert shapes == [(4, 50), (4, 200), (8, 50), (8, 200), (12, 50), (12, 200)]
+    best = min(tried, key=lambda r: (-r["roc_auc"], r["trees"], r["max_depth"]))
+    assert [r for r in tried if r["is_best"]] == [best]
+    assert best["roc_auc"] > 0.9
