@@ -82,6 +82,26 @@ def test_without_chance_the_tree_is_that_of_mllib(table, monkeypatch, depth, blo
     assert grown.totalNumNodes == tree.numNodes
 
 
+def test_a_level_shuffles_one_row_per_tree_and_block(table, on_cells, monkeypatch):
+    best_splits, shuffled = forests._best_splits, []
+
+    def counting(tally, *arguments):
+        shuffled.append(tally.count())
+        return best_splits(tally, *arguments)
+
+    counted = TrainingSet.of(table, FEATURES, "y")
+    monkeypatch.setattr(forests, "_best_splits", counting)
+    monkeypatch.setattr(forests, "CELLS_PER_BLOCK", counted.cell_count // 3 + 1)
+    fit_forest(counted, seed=1, trees=5, max_depth=4)
+    assert shuffled == [5 * 3] * 4
+
+
+def test_trees_that_draw_no_row_or_end_early_stay_leaves(spark, on_cells):
+    df = small_frame(spark, [(0, 0), (1, 1)], "x int, y int")
+    forest = fit_forest(TrainingSet.of(df, ["x"], "y"), seed=1, trees=40).stages[-1]
+    assert {tree.numNodes for tree in forest.trees} == {1, 3}
+
+
 def test_the_forest_on_cells_agrees_with_the_forest_on_rows(table, request):
     counted = TrainingSet.of(table, FEATURES, "y")
     by_rows = fit_forest(counted, seed=1, trees=400, max_depth=4)
