@@ -169,3 +169,18 @@ def test_tuning_unpacks_no_rows(spark, small_data, on_cells):
     best = min(tried, key=lambda r: (-r["roc_auc"], r["trees"], r["max_depth"]))
     assert [r for r in tried if r["is_best"]] == [best]
     assert best["roc_auc"] > 0.9
+
+
+def test_tuning_shuffles_no_more_rows_at_deep_levels(spark, small_data, on_cells, monkeypatch):
+    best_splits, shuffled = forests._best_splits, []
+
+    def counting(tally, *arguments):
+        shuffled.append(tally.count())
+        return best_splits(tally, *arguments)
+
+    monkeypatch.setattr(forests, "_best_splits", counting)
+    monkeypatch.setattr(training, "TUNED_DEPTHS", (12,))
+    monkeypatch.setattr(training, "TUNED_SIZES", (50,))
+    (tried,) = rows(training.tune_forest(spark, small_data))
+    assert shuffled == [50] * 12
+    assert tried["roc_auc"] > 0.9
