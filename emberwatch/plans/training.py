@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 from itertools import product
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberwatch.functions.numbers import count_of, ratio
-from emberwatch.operators.classifiers import solve_logistic, with_probability
+from emberwatch.operators.classifiers import fit_forests, solve_logistic, with_probability
 from emberwatch.operators.curves import scorecard
 from emberwatch.operators.evaluation import CELLS, METRICS
 from emberwatch.operators.features import ROWS, balanced_weights, weight_of
@@ -217,6 +216,7 @@ def tune_forest(
 
 def tuning_trials(employees: DataFrame, seed: int, settings: ModelSettings) -> DataFrame:
     """One row per depth and size. The employees left out are those that this seed holds out."""
+    spark = employees.sparkSession
     shares = [settings.test_share, VALIDATION_SHARE]
     part = successive_holdouts(employees, TARGET, EMPLOYEE, shares, seed)
     role = F.get(F.lit(["test", "validation", "training"]), part)
@@ -225,13 +225,13 @@ def tuning_trials(employees: DataFrame, seed: int, settings: ModelSettings) -> D
     training = cohort.training_set(F.col("role") == "training")
     validation = cohort.cells.where(F.col("role") == "validation")
 
-    def trial(max_depth: int, trees: int) -> DataFrame:
-        tried = replace(settings, max_depth=max_depth, trees=trees)
-        scored = _scored_cells(MODELS[FOREST](training, seed, tried), validation)
-        return scored.withColumns({"max_depth": F.lit(max_depth), "trees": F.lit(trees)})
+    def trials(trees: int) -> DataFrame:
+        forests = fit_forests(training, seed, trees, TUNED_DEPTHS, settings.max_training_rows)
+        scoring = (partial(_scored_cells, forest, validation) for forest in forests)
+        by_depth = dict(zip(TUNED_DEPTHS, side_by_side(spark, scoring)))
+        return stack_results(by_depth, "max_depth").withColumn("trees", F.lit(trees))
 
-    trials = (partial(trial, *setting) for setting in product(TUNED_DEPTHS, TUNED_SIZES))
-    scored = union_all(side_by_side(employees.sparkSession, trials))
+    scored = union_all(side_by_side(spark, (partial(trials, trees) for trees in TUNED_SIZES)))
     best_first = Window.orderBy(F.desc_nulls_last("roc_auc"), "trees", "max_depth")
     return scorecard(scored, TARGET, PROBABILITY, ["max_depth", "trees"], weight=ROWS).select(
         "max_depth",

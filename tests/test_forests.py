@@ -184,3 +184,31 @@ def test_tuning_shuffles_no_more_rows_at_deep_levels(spark, small_data, on_cells
     (tried,) = rows(training.tune_forest(spark, small_data))
     assert shuffled == [50] * 12
     assert tried["roc_auc"] > 0.9
+
+
+def test_tuning_grows_each_level_once_per_size(spark, small_data, on_cells, monkeypatch):
+    best_splits, passes = forests._best_splits, []
+
+    def counting(tally, *arguments):
+        passes.append(tally)
+        return best_splits(tally, *arguments)
+
+    monkeypatch.setattr(forests, "_best_splits", counting)
+    monkeypatch.setattr(training, "TUNED_DEPTHS", (3, 2, 1))
+    monkeypatch.setattr(training, "TUNED_SIZES", (6, 3))
+    assert len(rows(training.tune_forest(spark, small_data))) == 6
+    assert len(passes) == 2 * 3
+
+
+@pytest.mark.parametrize("features, depths", [(FEATURES, (3, 0, 2)), (["d"], (1, 4))])
+def test_forests_grown_together_equal_those_grown_alone(table, on_cells, features, depths):
+    def described(model: PipelineModel) -> tuple:
+        forest = model.stages[-1]
+        trees = [(tree.getMaxDepth(), tree.toDebugString) for tree in forest.trees]
+        return forest.getMaxDepth(), forest.featureImportances, trees
+
+    counted = TrainingSet.of(table.withColumn("d", F.col("a") % 2), features, "y")
+    together = classifiers.fit_forests(counted, seed=1, trees=4, depths=depths)
+    alone = [fit_forest(counted, seed=1, trees=4, max_depth=depth) for depth in depths]
+    assert list(map(described, together)) == list(map(described, alone))
+    assert tuple(model.stages[-1].getMaxDepth() for model in together) == depths
