@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -105,6 +106,35 @@ def test_report_equals_brute_force(spark, small_data):
     docs = stored(small_data, "documents")
     texts = [(d["text"] or "").encode() for d in docs]
     assert sorted(tuples(jobs.cut_repeated_substrings(spark, small_data))) == sorted(
-        (d["doc_id"], len(text), len(text) - len(kept), len(cut), hashlib.sha256(kept).hexdigest())
+        (
+            d["doc_id"],
+            len(text),
+            len(text) - len(kept),
+            len(cut),
+            hashlib.sha256(kept).hexdigest(),
+            None if d["text"] is None else kept.decode(errors="replace"),
+        )
         for d, text, (cut, kept) in zip(docs, texts, brute_force(texts, 400))
     )
+
+
+def test_report_holds_the_text_that_is_left(spark, tmp_path):
+    # Made-up prose. "é" and "è" share their first byte, so the cut after `other` splits them.
+    draw = random.Random(7)
+    passage, other, clean = (prose(draw, 80) for _ in range(3))
+    cases = [
+        (f"<{passage}>", b"<>", "<>"),
+        (f"[{passage}]", b"[]", "[]"),
+        (f"{other}é", b"\xa9", "\N{REPLACEMENT CHARACTER}"),
+        (f"{other}è", b"\xa8", "\N{REPLACEMENT CHARACTER}"),
+        (passage, b"", ""),
+        (clean, clean.encode(), clean),
+        (None, b"", None),
+    ]
+    docs = [{"doc_id": key, "text": text} for key, (text, _, _) in enumerate(cases)]
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
+    cut = jobs.cut_repeated_substrings(spark, str(tmp_path))
+    assert cut.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
+    assert sorted(tuples(cut.select("doc_id", "kept_sha256", "kept_text"))) == [
+        (key, hashlib.sha256(kept).hexdigest(), shown) for key, (_, kept, shown) in enumerate(cases)
+    ]
