profile_raw_table: shuffle only rows that can have a copy

Symptom: The quality report shuffled 67 MB for a raw table of 10 MB (1.5 million rows).
Evidence: The search for repeated rows wrote 56 MB of that. It sent 1,509,241 nine-column rows to find 9,472, though the report already counts the ids and a row with a unique id has no copy.
Fix: Reuse the shuffle of the ids and drop rows with a unique id before grouping whole rows. The filter is the corpus operators' Bloom sieve, moved to operators.joins; here it broadcasts at most 2^18 rows at any table size. Rows that pass are still compared exactly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 277 -> 256 s, shuffle 0.70 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 850 -> 577 s, shuffle 4.18 -> 0.85 GB, spill 3.02 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 1007 -> 738 MB; with hot keys, at 1 GB of input CPU 266 -> 258 s, shuffle 0.70 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -13,6 +13,7 @@ from emberwatch.session import shuffle_partitions
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_SALTS = 4096
 MIN_HOT_SHARE = 1e-4
+WORD_BITS = 64
 
 _SALT = "_salt"
 _LEFT_SIDED = ("inner", "left", "left_semi", "left_anti")
@@ -64,3 +65,28 @@ def salted_join(
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return dealt.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
+def sieve(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that may be in ``wanted`` and the rest.
+
+    The test is a Bloom filter, broadcast as at most ``max_words`` rows (a power of two) however
+    large ``wanted`` is. It never misses a wanted key, null included; the fuller it is, the more
+    others it lets through.
+    """
+    hashed = F.xxhash64(*keys)
+    # With pmod, Spark would filter ``wanted`` for nulls and so stop sharing its earlier shuffles.
+    word = hashed.bitwiseAND(max_words - 1).alias("_word")
+    bits = one_bit(F.shiftright(hashed, 58)).bitwiseOR(one_bit(F.shiftright(hashed, 52)))
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+
+
+def one_bit(position: Column) -> Column:
+    """A word with one bit set, chosen by the lowest six bits of ``position``."""
+    shift = position.bitwiseAND(WORD_BITS - 1).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), shift)

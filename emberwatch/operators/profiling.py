@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from emberwatch.functions.numbers import count_of, known
 from emberwatch.functions.text import matches_whole
 from emberwatch.operators.frames import aggregate_rows, small_frame
-from emberwatch.operators.joins import lookup
+from emberwatch.operators.joins import lookup, sieve
 from emberwatch.operators.summaries import breakdown
 from emberwatch.sources.scratch import materialize
 
+# The bound on the filter of repeated keys: a broadcast of about 10 MB, whatever the table's size.
+SIEVE_WORDS = 2**18
+
 
 def describe_schema(df: DataFrame) -> DataFrame:
     """The columns' positions, names, types and nullability, without reading any rows."""
@@ -83,8 +86,16 @@ def repeated_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.groupBy(*columns).agg(F.count("*").alias("cnt")).where(F.col("cnt") > 1)
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
-    """The rows that occur more than once, each listed once with ``cnt``."""
+def duplicate_rows(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The rows that occur more than once, each listed once with ``cnt``.
+
+    ``keys`` may name columns that seldom repeat, such as an id. They are counted first, in a pass
+    of their own. A row whose key is unique has no copy, and is sieved out before the shuffle.
+    """
+    if keys:
+        # Dealt anew, so that no task holds the filter in memory on top of its counts.
+        repeats = repeated_values(df, keys).repartition(F.xxhash64(*keys))
+        df, _ = sieve(df, repeats, keys, SIEVE_WORDS)
     return repeated_values(df, df.columns)
 
 

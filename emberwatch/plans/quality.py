@@ -34,7 +34,8 @@ def quality_report(raw: DataFrame) -> DataFrame:
     """One ``figure`` per ``check_name`` and ``column_name``.
 
     The table is read three times: for repeated rows, for its ids, and into a small tally of
-    attributes and fatigue from which all other figures follow.
+    attributes and fatigue from which all other figures follow. The ids are shuffled once, both for
+    their own figures and to tell which rows can have a copy.
     """
 
     def findings(df: DataFrame, figures: dict[tuple[str, str | Column], Column]) -> DataFrame:
@@ -55,10 +56,11 @@ def quality_report(raw: DataFrame) -> DataFrame:
     tally = materialize(raw.groupBy(*ATTRIBUTES, FATIGUE).agg(F.count("*").alias(ROWS), *counted))
     totals = {check: count_of(f"count_{i}") for i, check in enumerate(counts)}
     id_figures = ("unique_ids", "min_len", "max_len", "non_conforming_ids", "repeated_keys")
+    copies = profiling.duplicate_rows(raw, [EMPLOYEE])
     return union_all(
         [
             findings(tally, {("total_columns", WHOLE_TABLE): F.lit(len(raw.columns)), **totals}),
-            findings(profiling.duplicate_rows(raw), {("repeated_rows", WHOLE_TABLE): F.count("*")}),
+            findings(copies, {("repeated_rows", WHOLE_TABLE): F.count("*")}),
             findings(
                 profiling.key_profile(raw, EMPLOYEE, ID_PATTERN),
                 {(check, EMPLOYEE): F.col(check) for check in id_figures},

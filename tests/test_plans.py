@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from emberwatch.operators import curves
+from emberwatch.operators import curves, profiling
 from emberwatch.operators.ordering import with_row_number
 from emberwatch.plans import charts, dashboard, followup, logged_scores, quality, questions, trends
 from emberwatch.plans.rules import read_eligible, read_raw
@@ -12,6 +12,7 @@ from emberwatch.sources import deliveries
 from emberwatch.sources.inputs import read_table
 from emberwatch.sources.scratch import materialize
 from emberwatch.streaming.checkins import _most_recent
+from tests.datasets import employee, write_tables
 from tests.support import assert_matches_statement
 
 
@@ -20,6 +21,28 @@ def final_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def exchanges(df, kind: str = "Exchange") -> list[tuple[list[str], int]]:
+    """The columns and the number of rows of each shuffle or broadcast that ``df`` runs."""
+    counter = {"Exchange": "shuffleRecordsWritten", "BroadcastExchange": "numOutputRows"}[kind]
+    df.collect()
+    found, nodes = [], [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == kind:
+            found.append((list(node.schema().names()), node.metrics().apply(counter).value()))
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(i) for i in range(node.children().size()))
+    return found
+
+
+@pytest.fixture(scope="module")
+def few_copies(tmp_path_factory) -> str:
+    """A thousand made-up employees, ten of whom were loaded twice."""
+    raw = [employee(f"EMP{number}") for number in range(1000)]
+    return write_tables(tmp_path_factory.mktemp("few_copies"), workforce_raw=raw + raw[:10])
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_data, capsys):
     questions.burn_rate_by_designation(spark, small_data).explain("formatted")
     plan = capsys.readouterr().out
@@ -78,6 +101,19 @@ def test_the_quality_report_reads_the_table_twice_beside_its_tally(spark, small_
     assert len(re.findall(r"FileScan parquet \[[^\]]*burn_rate", plan)) == 1
 
 
+def test_the_quality_report_shuffles_only_the_rows_of_repeated_ids(spark, few_copies):
+    shuffles = exchanges(quality.quality_report(read_raw(spark, few_copies)))
+    assert 10 <= sum(rows for columns, rows in shuffles if "burn_rate" in columns) <= 20
+    assert [columns for columns, rows in shuffles if rows >= 1000] == [["employee_id", "count"]]
+
+
+def test_repeated_keys_are_broadcast_in_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "SIEVE_WORDS", 16)
+    copies = profiling.duplicate_rows(spark.range(9000).union(spark.range(5000)), ["id"])
+    assert [rows for _, rows in exchanges(copies, "BroadcastExchange")] == [16]
+    assert copies.count() == 5000
+
+
 def test_gains_rank_only_the_cases_tied_at_a_cut(spark, monkeypatch):
     ranked = []
 

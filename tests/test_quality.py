@@ -12,7 +12,7 @@ from emberwatch.operators.frames import small_frame
 from emberwatch.plans import quality, questions, rules
 from emberwatch.schema import WORKFORCE_CLEAN, WORKFORCE_RAW
 from tests.datasets import employee, write_tables
-from tests.support import tuples
+from tests.support import assert_matches_statement, tuples
 
 
 def person(employee_id, workload, fatigue, burn_rate, **others) -> dict:
@@ -69,6 +69,26 @@ def test_repeats_are_told_from_conflicts(spark, data):
     assert tuples(copies) == [("EMP000002", 2)]
 
 
+# Made-up tables on which the repeated ids alone would give a wrong idea of the copies.
+ODD_REPEATS = {
+    "no_repeats": [employee("EMP1"), employee("EMP22"), employee(""), employee(None)],
+    "only_repeats": [employee("EMP1"), employee("x"), employee("")] * 3,
+    "only_null_ids": [employee(None), employee(None), employee(None, gender=None)],
+    "null_rows": [dict.fromkeys(WORKFORCE_RAW.names)] * 2 + [employee("EMP1")],
+    "conflicts": [employee("EMP1", gender=text) for text in (None, "", "Male", "male", "Male ")],
+    "shared_id": [employee("EMP1", designation=number // 2) for number in range(9)],
+}
+
+
+@pytest.mark.parametrize("sieve_words", [1, profiling.SIEVE_WORDS])
+@pytest.mark.parametrize("table", ODD_REPEATS)
+@pytest.mark.parametrize("job", [quality.profile_raw_table])
+def test_copies_are_found_among_odd_ids(spark, tmp_path, monkeypatch, job, table, sieve_words):
+    monkeypatch.setattr(profiling, "SIEVE_WORDS", sieve_words)
+    data = write_tables(tmp_path, workforce_raw=ODD_REPEATS[table])
+    assert_matches_statement(job, job(spark, data), data)
+
+
 def test_value_counts_put_null_last(spark, data):
     counts = summaries.value_counts(rules.read_raw(spark, data), "wfh_setup_available")
     assert tuples(counts) == [("Yes", 11), (None, 1)]
