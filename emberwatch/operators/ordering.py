model_agreement: gather an employee's scores in one shuffle

Symptom: Comparing the models wrote 53 MB and read 69 MB of shuffle for a score log of 11 MB (1.2 million rows).
Evidence: The scores were shuffled by employee and model to find the latest (36 MB), then again by employee (17 MB) for a self-join that read that shuffle twice.
Fix: List the models, pivot their latest scores into one row per employee and form the pairs from that row. A shared id is still combined before the shuffle, and nothing is broadcast. Logs with more than eight models, or with a null or unreadable model name, keep the self-join.
Effect: at 1 GB of input CPU 218 -> 182 s, shuffle 0.57 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 202 -> 134 MB; at 6 GB of input CPU 717 -> 450 s, shuffle 3.50 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.53 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 219 -> 186 s, shuffle 0.48 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.25 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -1,6 +1,6 @@
 """Top-k, latest-per-key and row numbers, none of which sorts a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +22,21 @@ def top_k(df: DataFrame, by: str, ties: Sequence[str], k: int) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that comes last by ``order``. Each task sends on one row per key."""
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], pivot: Mapping | None = None
+) -> DataFrame:
+    """Per key, the row that comes last by ``order``. Each task sends on one row per key.
+
+    ``pivot`` maps new column names to values of the last key column. Their latest rows then stand
+    side by side in one row per value of the other keys, each as a struct or as null.
+    """
     others = [column for column in df.columns if column not in (*keys, *order)]
+    last = F.max(F.struct(*order, *others))
+    if pivot:
+        *group, kind = keys
+        return df.groupBy(*group).pivot(kind, list(pivot.values())).agg(last).toDF(*group, *pivot)
     # This aggregation sorts by its keys. Ids share long prefixes, so a leading hash sorts faster.
-    latest = df.groupBy(F.hash(*keys), *keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
+    latest = df.groupBy(F.hash(*keys), *keys).agg(last.alias("_latest"))
     return latest.select(*keys, "_latest.*").select(df.columns)
 
 

@@ -4,12 +4,14 @@ A *case* is a valid score of an eligible employee, who is *positive* if at high
 who was scored several times is several cases, except where only *latest* scores count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberwatch.operators import calibration, curves, evaluation
+from emberwatch.operators.frames import rows_of
 from emberwatch.operators.joins import salted_join
 from emberwatch.operators.ordering import latest_per_key, with_row_number
 from emberwatch.operators.scoring import is_flagged
@@ -32,6 +34,8 @@ SCORE = "probability"
 RECALL_TARGETS = (90, 95, 99)
 REVIEW_CAPACITIES = (1, 5, 10, 20, 50)
 
+MAX_MODELS_SIDE_BY_SIDE = 8
+
 
 def _identified_scores(spark: SparkSession, data_dir: Data) -> DataFrame:
     return valid_scores(read_table(spark, data_dir, "score_log")).where(F.isnotnull(EMPLOYEE))
@@ -49,11 +53,40 @@ def read_cases(
     return cases.withColumn(PREDICTED, is_flagged(SCORE).cast("int"))
 
 
-def _latest_scores(spark: SparkSession, data_dir: Data) -> DataFrame:
-    """One row per employee and model, so that a shared account is no longer a hot key."""
-    scores = _identified_scores(spark, data_dir)
-    latest = latest_per_key(scores, [EMPLOYEE, MODEL], ["scored_at", "score_id"])
-    return latest.select(EMPLOYEE, MODEL, SCORE)
+def _latest_scores(scores: DataFrame, pivot: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per employee and model, so that a shared account is no longer a hot key.
+
+    With ``pivot``, which maps column names to models, one row per employee.
+    """
+    latest = latest_per_key(scores, [EMPLOYEE, MODEL], ["scored_at", "score_id"], pivot)
+    return latest if pivot else latest.select(EMPLOYEE, MODEL, SCORE)
+
+
+def _score_pairs(scores: DataFrame) -> DataFrame:
+    """A row for each two latest scores of one employee, with ``model_a`` before ``model_b``.
+
+    The models are listed first. A few of them get a column each, which brings an employee's
+    scores together in one shuffle. Otherwise the latest scores are joined with themselves.
+    """
+    # A name that is not valid text could not be matched once collected, so it is listed as null.
+    names = scores.select(F.try_validate_utf8(MODEL)).distinct()
+    models = [name for (name,) in names.limit(MAX_MODELS_SIDE_BY_SIDE + 1).collect()]
+    if None in models or not 2 <= len(models) <= MAX_MODELS_SIDE_BY_SIDE:
+        latest = _latest_scores(scores)
+        a, b = (latest.toDF(EMPLOYEE, f"model_{side}", f"score_{side}") for side in "ab")
+        return a.join(b, EMPLOYEE).where(F.col("model_a") < F.col("model_b")).drop(EMPLOYEE)
+
+    model_in = {f"latest_{i}": model for i, model in enumerate(sorted(models))}
+    pairs = rows_of(
+        {
+            "model_a": model_in[a],
+            "score_a": F.col(a)[SCORE],
+            "model_b": model_in[b],
+            "score_b": F.col(b)[SCORE],
+        }
+        for a, b in combinations(model_in, 2)
+    )
+    return _latest_scores(scores, model_in).select(pairs).dropna()
 
 
 def model_scorecard(spark: SparkSession, data_dir: Data) -> DataFrame:
@@ -106,7 +139,7 @@ def recalibrate_scores(spark: SparkSession, data_dir: Data) -> DataFrame:
 
 def logged_watchlist(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Rank, per logged model, the eligible employees whom its latest score flags."""
-    alerts = _latest_scores(spark, data_dir).where(is_flagged(SCORE))
+    alerts = _latest_scores(_identified_scores(spark, data_dir)).where(is_flagged(SCORE))
     listed = alerts.join(read_eligible(spark, data_dir), EMPLOYEE).select(
         MODEL,
         EMPLOYEE,
@@ -124,7 +157,7 @@ def missed_high_risk(spark: SparkSession, data_dir: Data) -> DataFrame:
     at_risk = read_eligible(spark, data_dir).where(is_high_risk())
     caught_by = F.count_if(is_flagged(SCORE)).over(Window.partitionBy(EMPLOYEE)).cast("int")
     return (
-        _latest_scores(spark, data_dir)
+        _latest_scores(_identified_scores(spark, data_dir))
         .join(at_risk, EMPLOYEE)
         .select(MODEL, EMPLOYEE, DESIGNATION, *MEASURES, SCORE, caught_by.alias("caught_by"))
         .where(~is_flagged(SCORE))
@@ -136,12 +169,9 @@ def model_agreement(spark: SparkSession, data_dir: Data) -> DataFrame:
 
     An employee enters with one latest score per model, however often they were scored.
     """
-    latest = _latest_scores(spark, data_dir)
-    a, b = (latest.toDF(EMPLOYEE, f"model_{side}", f"score_{side}") for side in "ab")
     a_flags, b_flags = is_flagged("score_a"), is_flagged("score_b")
     return (
-        a.join(b, EMPLOYEE)
-        .where(F.col("model_a") < F.col("model_b"))
+        _score_pairs(_identified_scores(spark, data_dir))
         .groupBy("model_a", "model_b")
         .agg(
             F.count("*").alias("employees"),

@@ -66,6 +66,17 @@ def employee(employee_id: str | None, **values) -> dict:
     return row | {name: Decimal(str(row[name])) for name in MEASURES if row[name] is not None}
 
 
+def logged_score(score_id: int, employee_id, model_name, probability, day: int | None = 1) -> dict:
+    """A row of the score log, from a run on this day of January."""
+    return {
+        "score_id": score_id,
+        "model_name": model_name,
+        "employee_id": employee_id,
+        "scored_at": day and datetime(2025, 1, day, tzinfo=UTC),
+        "probability": probability,
+    }
+
+
 def lines_of(file_name: str, *lines: str, first: int = 1) -> list[dict]:
     return [
         {"file_name": file_name, "line_no": number, "line_text": text}

@@ -9,8 +9,10 @@ from emberwatch.operators import curves, evaluation
 from emberwatch.operators.calibration import isotonic_calibration
 from emberwatch.operators.features import count_cells
 from emberwatch.operators.frames import small_frame
-from emberwatch.plans.logged_scores import recalibrate_scores
-from tests.support import auc, cases, grouped, tuples
+from emberwatch.plans import logged_scores
+from emberwatch.plans.logged_scores import model_agreement, recalibrate_scores
+from tests.datasets import logged_score, write_tables
+from tests.support import assert_matches_statement, auc, cases, grouped, tuples
 
 CELLS = "label int, prediction int, rows long"
 
@@ -96,3 +98,55 @@ def test_one_heavy_violator_pools_across_all_slices(spark, large_scale_paths):
     scored = small_frame(spark, pairs, "label int, score double")
     fitted = isotonic_calibration(scored, "label", "score")
     assert {r.score: r.calibrated for r in fitted.collect()} == isotonic(pairs)
+
+
+@pytest.mark.parametrize("most_models", [1, logged_scores.MAX_MODELS_SIDE_BY_SIDE])
+def test_agreement_compares_the_latest_valid_scores(spark, tmp_path, monkeypatch, most_models):
+    monkeypatch.setattr(logged_scores, "MAX_MODELS_SIDE_BY_SIDE", most_models)
+    log = [
+        logged_score(1, "EMP1", "m", 1.0, day=2),
+        logged_score(2, "EMP1", "m", 0.5, day=2),
+        logged_score(3, "EMP1", "m", 1.0, day=1),
+        logged_score(4, "EMP1", "m", 1.0, day=None),
+        logged_score(5, "EMP1", "n", 0.75, day=None),
+        logged_score(6, "EMP1", "n", 73.0, day=3),
+        logged_score(7, "EMP1", "n", None, day=3),
+        logged_score(8, "", "m", 0.0),
+        logged_score(9, "", "n", 0.25),
+        logged_score(10, None, "m", 1.0),
+        logged_score(11, None, "n", 1.0),
+        logged_score(12, "EMP2", "m", 1.0),
+        logged_score(13, "EMP3", "alone", 1.0),
+    ]
+    data = write_tables(tmp_path, score_log=log + log[:2])
+    assert tuples(model_agreement(spark, data)) == [("m", "n", 2, 0, 0, 1, 1, 0.25)]
+
+
+@pytest.mark.parametrize(
+    "models",
+    [
+        ["m"],
+        ["m", "n", None],
+        ["m", "M", "m ", "", "a.`b", "employee_id", "\N{GRINNING FACE}", "\N{FULLWIDTH DIGIT ONE}"],
+        [f"model {number}" for number in range(logged_scores.MAX_MODELS_SIDE_BY_SIDE + 3)],
+    ],
+    ids=["one", "null", "odd", "many"],
+)
+def test_agreement_pairs_models_of_any_name_and_number(spark, tmp_path, models):
+    draw = random.Random(5)
+    log = [logged_score(n, f"EMP{n % 20}", draw.choice(models), draw.random()) for n in range(200)]
+    data = write_tables(tmp_path, score_log=log)
+    assert_matches_statement(model_agreement, model_agreement(spark, data), data)
+
+
+def test_agreement_keeps_a_model_whose_name_is_not_valid_text(spark, tmp_path):
+    # The broken name is made up for the test.
+    spark.range(2).selectExpr(
+        "id AS score_id",
+        "if(id = 0, 'm', string(X'FF')) AS model_name",
+        "'EMP1' AS employee_id",
+        "timestamp_seconds(id) AS scored_at",
+        "double(id) AS probability",
+    ).write.parquet(str(tmp_path / "score_log.parquet"))
+    agreement = model_agreement(spark, str(tmp_path))
+    assert tuples(agreement.selectExpr("model_a", "hex(model_b)", "only_b")) == [("m", "FF", 1)]

@@ -12,7 +12,7 @@ from emberwatch.sources import deliveries
 from emberwatch.sources.inputs import read_table
 from emberwatch.sources.scratch import materialize
 from emberwatch.streaming.checkins import _most_recent
-from tests.datasets import employee, write_tables
+from tests.datasets import employee, logged_score, write_tables
 from tests.support import assert_matches_statement
 
 
@@ -114,6 +114,18 @@ def test_repeated_keys_are_broadcast_in_bounded_size(spark, monkeypatch):
     assert copies.count() == 5000
 
 
+def test_model_agreement_shuffles_the_scores_once(spark, small_data):
+    agreement = logged_scores.model_agreement(spark, small_data)
+    assert sum("employee_id" in columns for columns, _ in exchanges(agreement)) == 1
+    assert not re.search("Join|ReusedExchange", final_plan(agreement))
+
+
+def test_the_scores_of_a_shared_id_are_combined_before_the_shuffle(spark, tmp_path):
+    log = [logged_score(number, "EMP1", f"model {number % 4}", 0.5) for number in range(600)]
+    agreement = logged_scores.model_agreement(spark, write_tables(tmp_path, files=3, score_log=log))
+    assert sum(rows for columns, rows in exchanges(agreement) if "employee_id" in columns) <= 3
+
+
 def test_gains_rank_only_the_cases_tied_at_a_cut(spark, monkeypatch):
     ranked = []
 
