duplicate_rows: count row hashes before shuffling rows

Symptom: Listing repeated records wrote and read 56 MB of shuffle for a raw table of 10 MB (1.5 million rows).
Evidence: Grouping by all nine columns combined almost nothing: 1,509,241 of 1,516,542 rows crossed the shuffle to find 9,472.
Fix: Count a hash of each row first and sieve out the rows whose hash is unique, with a Bloom filter that broadcasts at most 2^18 rows at any table size. The rest are still grouped by all columns, so a collision cannot change the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 168 -> 196 s, shuffle 0.58 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 576 -> 472 s, shuffle 3.47 -> 1.10 GB, spill 2.68 -> 0.00 GB, read 0.59 -> 1.19 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 1007 -> 537 MB; with hot keys, at 1 GB of input CPU 155 -> 177 s, shuffle 0.58 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.20 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -1,5 +1,6 @@
 """Describing a table's quality. These operators only report; they never change or reject rows."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -89,14 +90,19 @@ def repeated_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def duplicate_rows(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The rows that occur more than once, each listed once with ``cnt``.
 
-    ``keys`` may name columns that seldom repeat, such as an id. They are counted first, in a pass
-    of their own. A row whose key is unique has no copy, and is sieved out before the shuffle.
+    Hashes of the rows are counted first, so ``df`` is read twice. A row whose hash is unique has
+    no copy, and is sieved out before the shuffle. ``keys`` may name columns to count instead, such
+    as an id; a query that counts them anyway then shares that shuffle.
     """
-    if keys:
-        # Dealt anew, so that no task holds the filter in memory on top of its counts.
-        repeats = repeated_values(df, keys).repartition(F.xxhash64(*keys))
-        df, _ = sieve(df, repeats, keys, SIEVE_WORDS)
-    return repeated_values(df, df.columns)
+    keyed = df
+    if not keys:
+        # Maps cannot be hashed, and texts that are equal under a collation may hash differently.
+        hashable = [name for name, kind in df.dtypes if not re.search("map<| collate ", kind)]
+        keyed, keys = df.withColumn("_key", F.xxhash64(F.struct(*hashable))), ["_key"]
+    # Dealt anew, so that no task holds the filter in memory on top of its counts.
+    repeats = repeated_values(keyed, keys).repartition(F.xxhash64(*keys))
+    suspects, _ = sieve(keyed, repeats, keys, SIEVE_WORDS)
+    return repeated_values(suspects, df.columns)
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -107,6 +107,11 @@ def test_the_quality_report_shuffles_only_the_rows_of_repeated_ids(spark, few_co
     assert [columns for columns, rows in shuffles if rows >= 1000] == [["employee_id", "count"]]
 
 
+def test_the_list_of_copies_shuffles_only_the_rows_of_repeated_hashes(spark, few_copies):
+    shuffles = exchanges(quality.duplicate_rows(spark, few_copies))
+    assert 10 <= sum(rows for columns, rows in shuffles if "burn_rate" in columns) <= 20
+
+
 def test_repeated_keys_are_broadcast_in_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(profiling, "SIEVE_WORDS", 16)
     copies = profiling.duplicate_rows(spark.range(9000).union(spark.range(5000)), ["id"])

@@ -69,26 +69,44 @@ def test_repeats_are_told_from_conflicts(spark, data):
     assert tuples(copies) == [("EMP000002", 2)]
 
 
-# Made-up tables on which the repeated ids alone would give a wrong idea of the copies.
+# Made-up tables on which repeated ids or hashes alone would give a wrong idea of the copies.
 ODD_REPEATS = {
     "no_repeats": [employee("EMP1"), employee("EMP22"), employee(""), employee(None)],
     "only_repeats": [employee("EMP1"), employee("x"), employee("")] * 3,
     "only_null_ids": [employee(None), employee(None), employee(None, gender=None)],
     "null_rows": [dict.fromkeys(WORKFORCE_RAW.names)] * 2 + [employee("EMP1")],
     "conflicts": [employee("EMP1", gender=text) for text in (None, "", "Male", "male", "Male ")],
+    "equal_hashes": [
+        employee("EMP1", gender=None, company_type="x"),
+        employee("EMP1", gender="x", company_type=None),
+    ],
     "shared_id": [employee("EMP1", designation=number // 2) for number in range(9)],
 }
 
 
 @pytest.mark.parametrize("sieve_words", [1, profiling.SIEVE_WORDS])
 @pytest.mark.parametrize("table", ODD_REPEATS)
-@pytest.mark.parametrize("job", [quality.profile_raw_table])
+@pytest.mark.parametrize("job", [quality.profile_raw_table, quality.duplicate_rows])
 def test_copies_are_found_among_odd_ids(spark, tmp_path, monkeypatch, job, table, sieve_words):
     monkeypatch.setattr(profiling, "SIEVE_WORDS", sieve_words)
     data = write_tables(tmp_path, workforce_raw=ODD_REPEATS[table])
     assert_matches_statement(job, job(spark, data), data)
 
 
+@pytest.mark.parametrize(
+    "one, other",
+    [
+        ("double('0.0')", "double('-0.0')"),
+        ("array(double('NaN'), double('0.0'))", "array(-double('NaN'), double('-0.0'))"),
+        ("map(1, 'a', 2, 'b')", "map(2, 'b', 1, 'a')"),
+        ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE"),
+    ],
+)
+def test_equal_values_in_different_forms_are_copies(spark, one, other):
+    df = spark.range(2).selectExpr(f"if(id = 0, {one}, {other}) AS value")
+    assert [row.cnt for row in profiling.duplicate_rows(df).collect()] == [2]
+
+
 def test_value_counts_put_null_last(spark, data):
     counts = summaries.value_counts(rules.read_raw(spark, data), "wfh_setup_available")
     assert tuples(counts) == [("Yes", 11), (None, 1)]
